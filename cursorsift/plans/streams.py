@@ -9,21 +9,17 @@ from cursorsift.operators.features import extract_features
 from cursorsift.plans.inputs import archived_records
 from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.storage import scratch_folder
-from cursorsift.sources.tables import read_table, stream_table
-from cursorsift.sources.text import stream_deliveries, write_deliveries
-from cursorsift.streaming.attempts import LiveFeatures, LiveVerdicts
-from cursorsift.streaming.challenges import LiveOutcomes
-from cursorsift.streaming.detectors import LiveFlagRates, LiveStandings
-from cursorsift.streaming.lines import IngestedLines
-from cursorsift.streaming.sessions import LiveSessions
+from cursorsift.sources.tables import read_table
+from cursorsift.sources.text import write_deliveries
+from cursorsift.streaming import jobs
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each new valid record of the arriving test files once; describe the stored records."""
     inbox = scratch_folder(spark, "inbox")
     write_deliveries(read_table(spark, sf_dir, "test_lines"), inbox)
-    ingested = IngestedLines(spark, scratch_folder(spark, "ingested"))
-    return ingested.catch_up(stream_deliveries(spark, inbox)).selectExpr(
+    stored = jobs.ingest_lines(spark, inbox, scratch_folder(spark, "ingested")).run()
+    return stored.selectExpr(
         "dataset",
         "traj_id",
         "bigint(size(points.t)) AS n_points",
@@ -35,42 +31,32 @@ def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_attempt_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live attempt's motion features, kept current as its points arrive."""
-    features = LiveFeatures(spark, scratch_folder(spark, "live-features"))
-    return features.catch_up(stream_table(spark, sf_dir, "pointer_log"))
+    return jobs.attempt_features(spark, sf_dir, scratch_folder(spark, "live-features")).run()
 
 
 def stream_score_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved forest's verdict on each live attempt, revised as its points arrive."""
+    folder = scratch_folder(spark, "live-verdicts")
     labeled = archived_records(spark, sf_dir, TRAINING_SET)
-    model = scratch_folder(spark, "forest-model")
-    train(extract_features(labeled, FOREST.features), FOREST).save(spark, model)
-    verdicts = LiveVerdicts(spark, scratch_folder(spark, "live-verdicts"), model)
-    return verdicts.catch_up(stream_table(spark, sf_dir, "pointer_log"))
+    train(extract_features(labeled, FOREST.features), FOREST).save(spark, f"{folder}/model")
+    return jobs.score_attempts(spark, sf_dir, folder).run()
 
 
 def stream_challenge_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which challenges were answered within two minutes."""
-    outcomes = LiveOutcomes(spark, scratch_folder(spark, "live-outcomes"))
-    challenges = stream_table(spark, sf_dir, "challenges")
-    return outcomes.catch_up(challenges, stream_table(spark, sf_dir, "pointer_log"))
+    return jobs.challenge_outcomes(spark, sf_dir, scratch_folder(spark, "live-outcomes")).run()
 
 
 def stream_device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each device's activity, grouped into sessions at silences of over five minutes."""
-    sessions = LiveSessions(spark, scratch_folder(spark, "live-sessions"))
-    return sessions.catch_up(stream_table(spark, sf_dir, "pointer_log"))
+    return jobs.device_sessions(spark, sf_dir, scratch_folder(spark, "live-sessions")).run()
 
 
 def stream_flag_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of scores that each detector flags, over sliding one-hour windows."""
-    detectors = read_table(spark, sf_dir, "detectors")
-    rates = LiveFlagRates(spark, scratch_folder(spark, "live-flag-rates"), detectors)
-    return rates.catch_up(stream_table(spark, sf_dir, "detector_scores"))
+    return jobs.flag_rate(spark, sf_dir, scratch_folder(spark, "live-flag-rates")).run()
 
 
 def stream_review_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each detector's score, kept current as scores and label reviews revise earlier ones."""
-    detectors = read_table(spark, sf_dir, "detectors")
-    standings = LiveStandings(spark, scratch_folder(spark, "live-standings"), detectors)
-    scores = stream_table(spark, sf_dir, "detector_scores")
-    return standings.catch_up(scores, stream_table(spark, sf_dir, "label_reviews"))
+    return jobs.review_score(spark, sf_dir, scratch_folder(spark, "live-standings")).run()

@@ -10,14 +10,14 @@ from cursorsift.plans.shared_sql import (
     query,
 )
 
-INGESTED_LINES = query(
+STREAM_INGEST_LINES = query(
     CHECKED_LINES,
     """SELECT DISTINCT ON (dataset, line) dataset, traj_id, len(points) AS n_points,
               points[-1].t - points[1].t AS duration, target_x, target_y
        FROM decoded WHERE dataset != 'train'""",
 )
 
-ATTEMPT_FEATURES = query(
+STREAM_ATTEMPT_FEATURES = query(
     LOGGED_POINTS,
     STEPS,
     """SELECT traj_id, count(*) AS n_points, arg_max(t, seq) - arg_min(t, seq) AS duration,
@@ -26,7 +26,7 @@ ATTEMPT_FEATURES = query(
        FROM pts LEFT JOIN steps USING (traj_id, seq) GROUP BY traj_id""",
 )
 
-CHALLENGE_OUTCOMES = """
+STREAM_CHALLENGE_OUTCOMES = """
 SELECT c.traj_id, issued_at, count(DISTINCT seq) AS points_in_time,
        min(received_at) AS first_received_at, if(count(seq) > 0, 'answered', 'expired') AS outcome
 FROM challenges c
@@ -34,7 +34,7 @@ LEFT JOIN pointer_log p
     ON p.traj_id = c.traj_id AND received_at BETWEEN issued_at AND issued_at + INTERVAL 2 MINUTES
 GROUP BY 1, 2"""
 
-DEVICE_SESSIONS = query(
+STREAM_DEVICE_SESSIONS = query(
     """marked AS (
         SELECT *, moved_at - lag(moved_at) OVER (PARTITION BY device_id ORDER BY moved_at)
                       > INTERVAL 5 MINUTES AS opens
@@ -47,7 +47,7 @@ DEVICE_SESSIONS = query(
        GROUP BY device_id, n""",
 )
 
-FLAG_RATES = query(
+STREAM_FLAG_RATE = query(
     """windowed AS (
         SELECT *, time_bucket(INTERVAL 15 MINUTES, scored_at)
                       - to_minutes(unnest([0, 15, 30, 45])) AS window_start
@@ -60,7 +60,7 @@ FLAG_RATES = query(
        FROM windowed GROUP BY 1, 2""",
 )
 
-REVIEW_SCORES = query(
+STREAM_REVIEW_SCORE = query(
     CURRENT_SCORES,
     """truths AS (
         SELECT DISTINCT ON (traj_id) traj_id, label FROM label_reviews

@@ -15,6 +15,7 @@ from cursorsift.sources.storage import Folder
 from cursorsift.sources.tables import MAX_BYTES_PER_TRIGGER, empty_table
 
 _DELIVERY_PARTITIONS = "dataset string, delivery int"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A folder name cannot tell an empty data set name from a missing one; names are never missing.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
@@ -59,11 +60,15 @@ def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_deliveries(lines: DataFrame, folder: str) -> None:
     """Restore archived lines (dataset, delivery, line) to a new delivery folder."""
-    # Readers swallow a byte order mark at the start of a file, so such lines go last.
-    marked = F.col("line").startswith("﻿")
-    texts = lines.selectExpr("dataset", "delivery", "coalesce(line, '') AS line")
-    ordered = texts.sortWithinPartitions("dataset", "delivery", marked)
-    ordered.write.partitionBy("dataset", "delivery").text(folder)
+    marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    plain = lines.fillna("", "line").where(~marked)
+    plain.write.partitionBy("dataset", "delivery").text(folder)
+
+    # Readers swallow a byte order mark that opens a file. The rare line that starts with one gets
+    # a file of its own, behind a second mark.
+    guarded = lines.where(marked).withColumn("line", F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+    writer = guarded.write.mode("append").option("maxRecordsPerFile", 1)
+    writer.partitionBy("dataset", "delivery").text(folder)
 
 
 def write_record_files(lines: DataFrame, folder: str) -> DataFrame:

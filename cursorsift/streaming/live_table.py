@@ -71,8 +71,3 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _defaults(self.spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
-
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Take in all that has arrived, stop, and return the current result."""
-        self.follow(*streams).awaitTermination()
-        return self.read()
