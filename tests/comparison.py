@@ -1,10 +1,13 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -28,6 +31,13 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | None)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
@@ -49,6 +59,19 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert _close(got, wanted), f"got {got}, expected {wanted}"
 
 
+def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The share of human-machine pairs in which the human scores higher, ties counting half."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    margins = scores[labels == 1, None] - scores[labels == 0]
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
+def f_score(labels: Iterable[int], verdicts: Iterable[int]) -> float:
+    """``100 * 5PR / (2P + 3R)`` for the precision and recall of machines."""
+    machines, flagged = np.array(list(labels)) == 0, np.array(list(verdicts)) == 0
+    return 500 * (machines & flagged).sum() / max(3 * flagged.sum() + 2 * machines.sum(), 1)
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     """The same columns and rows as ``sql`` gives."""
     expected = run_sql(folder, sql)
