@@ -58,9 +58,19 @@ def differences(values: str) -> str:
     return pairwise(values, "later - earlier")
 
 
-def quotients(numerators: str, denominators: str) -> str:
-    """Element-wise division by denominators known not to be 0."""
-    return f"zip_with({numerators}, {denominators}, (above, below) -> above / below)"
+def where_positive(values: str, gauges: str, term: str = "e") -> str:
+    """``term``, as a double, for each element ``e`` whose counterpart ``gauge`` is above 0.
+
+    Marking the others as NaN and removing them is much cheaper than filtering an array of structs.
+    """
+    skipped = "double('NaN')"
+    marked = f"zip_with({values}, {gauges}, (e, gauge) -> if(gauge > 0, {term}, {skipped}))"
+    return f"array_remove({marked}, {skipped})"
+
+
+def rates(changes: str, spans: str) -> str:
+    """Each change over its span, leaving out those whose span is not positive."""
+    return where_positive(changes, spans, "e / gauge")
 
 
 def any_pair(values: str, condition: str) -> str:

@@ -69,7 +69,7 @@ def speed_profile_by_class(attempts: DataFrame, phases: int = 20) -> DataFrame:
         t_least="array_min(ts)",
         t_range="array_max(ts) - array_min(ts)",
     )
-    steps = unnest(motion, ["traj_id", "label_class", "t_least", "t_range"], v="v", m="timed.t_mid")
+    steps = unnest(motion, ["traj_id", "label_class", "t_least", "t_range"], v="v", m="timed_mid")
     # Midpoints are halves, so doubling makes the division one of whole numbers.
     phase = f"int({phases} * bigint(2 * (m - t_least)) div bigint(2 * t_range))"
     group = ["label_class", "phase"]

@@ -124,10 +124,8 @@ _CATALOGUE = {
     },
     "angle": {
         "heading_abs_mean": mean("heading", "abs(e)"),
-        "heading_resultant": (
-            f"hypot({mean('moving', 'e.dx / e.dist')}, {mean('moving', 'e.dy / e.dist')})"
-        ),
-        "horizontal_ratio": f"try_divide({count_equal('moving.dy', '0L')}, size(moving))",
+        "heading_resultant": f"hypot({mean('heading', 'cos(e)')}, {mean('heading', 'sin(e)')})",
+        "horizontal_ratio": f"try_divide({count_equal('moving_dy', '0D')}, size(moving_dy))",
         "turn_abs_mean": mean("turn", "abs(e)"),
         "turn_abs_max": "greatest(abs(array_min(turn)), abs(array_max(turn)))",
         "turn_std": std("turn"),

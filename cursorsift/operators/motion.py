@@ -14,7 +14,8 @@ from cursorsift.functions.arrays import (
     differences,
     one_to,
     pairwise,
-    quotients,
+    rates,
+    where_positive,
     without_first,
 )
 from cursorsift.functions.attempts import PATH
@@ -22,8 +23,9 @@ from cursorsift.operators.columns import derive
 
 ID = ("traj_id",)
 
-# Turns use whole numbers, so that going straight on is exactly 0 and a reversal exactly pi.
-_EXACT_STEPS = "array<struct<seq:int,dx:bigint,dy:bigint,dist:double>>"
+
+def _positions(seq: str, gauges: str) -> str:
+    return f"CAST({where_positive(seq, gauges)} AS array<int>)"
 
 
 def with_steps(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
@@ -42,45 +44,42 @@ def with_steps(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
         dx=differences("xs"),
         dy=differences("ys"),
         dt=differences("ts"),
-        t_mid=pairwise("ts", "(earlier + later) / 2D"),
+        t_mid=pairwise("ts", "(earlier + later) * 0.5D"),
     )
     return derive(deltas, dist="zip_with(dx, dy, (p, q) -> sqrt(p * p + q * q))")
 
 
 def with_motion(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """As ``with_steps``, plus arrays of velocities, accelerations, headings and turns."""
-    steps = derive(
+    first_order = derive(
         with_steps(attempts, keep),
-        timed="filter(arrays_zip(seq, dx, dy, dt, dist, t_mid), s -> s.dt > 0)",
-        moving=f"CAST(filter(arrays_zip(seq, dx, dy, dist), s -> s.dist > 0) AS {_EXACT_STEPS})",
-    )
-    rates = derive(
-        steps,
-        v=quotients("timed.dist", "timed.dt"),
-        vx=quotients("timed.dx", "timed.dt"),
-        vy=quotients("timed.dy", "timed.dt"),
-        heading="zip_with(moving.dy, moving.dx, (p, q) -> atan2(p, q))",
-        cross_product=pairwise("moving", "earlier.dx * later.dy - earlier.dy * later.dx"),
-        dot_product=pairwise("moving", "earlier.dx * later.dx + earlier.dy * later.dy"),
-    )
-    changes = derive(
-        rates,
-        later_seq=without_first("timed.seq"),
-        span=differences("timed.t_mid"),
-        dv=differences("v"),
-        dvx=differences("vx"),
-        dvy=differences("vy"),
-        turn="zip_with(cross_product, dot_product, (p, q) -> atan2(p, q))",
+        timed_seq=_positions("seq", "dt"),
+        timed_mid=where_positive("t_mid", "dt"),
+        v=rates("dist", "dt"),
+        vx=rates("dx", "dt"),
+        vy=rates("dy", "dt"),
+        moving_seq=_positions("seq", "dist"),
+        moving_dx=where_positive("dx", "dist"),
+        moving_dy=where_positive("dy", "dist"),
     )
-    advancing = derive(
-        changes, paced="filter(arrays_zip(later_seq, span, dv, dvx, dvy), s -> s.span > 0)"
+    # Turns use whole numbers, so that going straight on is exactly 0 and a reversal exactly pi.
+    between = derive(
+        first_order,
+        span=differences("timed_mid"),
+        heading="zip_with(moving_dy, moving_dx, (p, q) -> atan2(p, q))",
+        run="CAST(moving_dx AS array<bigint>)",
+        rise="CAST(moving_dy AS array<bigint>)",
     )
-    return derive(
-        advancing,
-        a=quotients("paced.dv", "paced.span"),
-        ax=quotients("paced.dvx", "paced.span"),
-        ay=quotients("paced.dvy", "paced.span"),
+    second_order = derive(
+        derive(between, moves="arrays_zip(run, rise)"),
+        paced_seq=_positions(without_first("timed_seq"), "span"),
+        a=rates(differences("v"), "span"),
+        ax=rates(differences("vx"), "span"),
+        ay=rates(differences("vy"), "span"),
+        cross_product=pairwise("moves", "earlier.run * later.rise - earlier.rise * later.run"),
+        dot_product=pairwise("moves", "earlier.run * later.run + earlier.rise * later.rise"),
     )
+    return derive(second_order, turn="zip_with(cross_product, dot_product, (p, q) -> atan2(p, q))")
 
 
 def unnest(rows: DataFrame, keep: Sequence[str], **series: str) -> DataFrame:
@@ -113,21 +112,21 @@ def step_deltas(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
 
 def step_velocity(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """Speed ``v`` and velocity ``vx``, ``vy`` of every timed step."""
-    return unnest(with_motion(attempts, keep), keep, seq="timed.seq", v="v", vx="vx", vy="vy")
+    return unnest(with_motion(attempts, keep), keep, seq="timed_seq", v="v", vx="vx", vy="vy")
 
 
 def step_acceleration(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """Change of speed and velocity from each timed step to the next, where time advances."""
-    rows = unnest(with_motion(attempts, keep), keep, seq="paced.later_seq", a="a", ax="ax", ay="ay")
+    rows = unnest(with_motion(attempts, keep), keep, seq="paced_seq", a="a", ax="ax", ay="ay")
     rates = (f"{denoise(name)} AS {name}" for name in ("a", "ax", "ay"))
     return rows.selectExpr(*keep, "seq", *rates)
 
 
 def step_heading(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """Direction of every moving step, in radians within (-pi, pi]; straight right is 0."""
-    return unnest(with_motion(attempts, keep), keep, seq="moving.seq", heading="heading")
+    return unnest(with_motion(attempts, keep), keep, seq="moving_seq", heading="heading")
 
 
 def step_turn(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """Signed angle from each moving step to the next, in radians within (-pi, pi]."""
-    return unnest(with_motion(attempts, keep), keep, seq=without_first("moving.seq"), turn="turn")
+    return unnest(with_motion(attempts, keep), keep, seq=without_first("moving_seq"), turn="turn")
