@@ -8,7 +8,7 @@ from cursorsift.operators.columns import derive
 from cursorsift.operators.features import extract_features
 from cursorsift.operators.records import latest_records, validate_records
 from cursorsift.schema import TRAINING_SET
-from cursorsift.sources.storage import Folder
+from cursorsift.sources.storage import Folder, vacate
 from cursorsift.sources.tables import empty_table
 from cursorsift.sources.text import list_deliveries, read_deliveries
 
@@ -23,7 +23,7 @@ def _marker(delivery: int) -> str:
 
 
 def _finished_deliveries(output: Folder) -> list[int]:
-    names = output.sizes("finished/deliveries")
+    names = output.names("finished/deliveries")
     return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
 
@@ -78,6 +78,6 @@ def score_deliveries(
         if not output.has(_marker(delivery)):
             # The filter reaches the scan, which then opens only this delivery's files.
             part = verdicts.where(f"delivery = {delivery}").drop("delivery")
-            part.write.mode("overwrite").parquet(f"{output.path}/verdicts/delivery={delivery}")
+            part.write.parquet(vacate(spark, f"{output.path}/verdicts/delivery={delivery}"))
             output.publish_json(_marker(delivery), {"dataset": dataset})
     return read_finished_verdicts(spark, output_folder)

@@ -16,11 +16,9 @@ from cursorsift.models.presets import Preset
 from cursorsift.models.trees import prune_small_splits
 from cursorsift.operators.columns import derive
 from cursorsift.operators.features import extract_features, feature_columns, filled_array
+from cursorsift.sources.storage import vacate
 
-# Every tree level is one pass in which each task ships a histogram per node. Tasks need this many
-# rows for the counting to outweigh the shipping.
-ROWS_PER_TASK = 50_000
-MIN_TASKS = 2
+MAX_ROWS_PER_TASK = 500_000
 
 _MODEL_TYPES = {"boosting": GBTClassificationModel, "forest": RandomForestRegressionModel}
 _VECTOR, _PREDICTION, _MARGIN, _PROBABILITY = "_vector", "_prediction", "_margin", "_probability"
@@ -83,7 +81,7 @@ class Detector:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the detector in place of an earlier one."""
-        self.model.write().overwrite().save(f"{folder}/ensemble")
+        self.model.save(vacate(spark, f"{folder}/ensemble"))
         self.preset.save(spark, folder)
 
     @classmethod
@@ -112,6 +110,15 @@ def _estimator(preset: Preset) -> GBTClassifier | RandomForestRegressor:
     return boosting.setRawPredictionCol(_MARGIN).setProbabilityCol(_PROBABILITY)
 
 
+def _training_tasks(rows: int) -> int:
+    """How many tasks should share the training rows.
+
+    For every tree level, each task counts its rows into histograms and ships them. More tasks mean
+    less counting each but more shipping in all, which balances at a multiple of the square root.
+    """
+    return math.ceil(max(2, math.sqrt(rows) / 24, rows / MAX_ROWS_PER_TASK))
+
+
 def train(features: DataFrame, preset: Preset, require_both_labels: bool = True) -> Detector:
     """Fit ``preset`` to the labelled rows of a table of ``traj_id``, ``label`` and features.
 
@@ -124,9 +131,8 @@ def train(features: DataFrame, preset: Preset, require_both_labels: bool = True)
         size, has_both = rows.selectExpr("count(*)", "min(label) < max(label)").first()
         if not size or (require_both_labels and not has_both):
             raise ValueError("training needs attempts of both labels")
-        tasks = max(math.ceil(size / ROWS_PER_TASK), MIN_TASKS)
-        laid_out = rows.repartition(tasks, "traj_id").sortWithinPartitions(*rows.columns)
-        model = _estimator(preset).fit(laid_out)
+        dealt = rows.repartition(_training_tasks(size), "traj_id")
+        model = _estimator(preset).fit(dealt.sortWithinPartitions(*rows.columns))
     finally:
         rows.unpersist()
 

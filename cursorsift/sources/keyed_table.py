@@ -12,15 +12,18 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursorsift.sources.storage import Folder
 from cursorsift.sources.tables import empty_table
 
-# Once this many small files have piled up, the next change folds them together.
-SMALL_FILE_BYTES = 8 * 2**20
-MAX_SMALL_FILES = 64
+# A smaller file is cheaper to rewrite than to search. Every change folds such files into its own,
+# so they cannot pile up.
+SMALL_FILE_BYTES = 2**20
+
+# Up to this many keys, some 20 MB, are broadcast. More are joined by shuffle.
+MAX_BROADCAST_KEYS = 500_000
 
 # Replaced files stay for this many further commits, for readers that are still using them.
 GRACE_COMMITS = 10
@@ -32,12 +35,24 @@ class _Commit:
     files: dict[str, int] = field(default_factory=dict)
     note: Any = None
 
+    @property
+    def name(self) -> str:
+        return f"commits/{self.version:012}.json"
+
+    @property
+    def small_files(self) -> set[str]:
+        return {name for name, size in self.files.items() if size < SMALL_FILE_BYTES}
+
 
-def within_range_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Narrow a scan to the span of ``column`` in ``wanted``, so Parquet can skip row groups."""
-    ends = wanted.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+def span_of(rows: DataFrame, column: str) -> tuple[Column, int]:
+    """A filter for the range of ``column`` in ``rows``, and the number of those rows.
+
+    On a scan, the filter lets Parquet skip the row groups that lie outside the range.
+    """
+    summary = rows.selectExpr(f"string(min({column}))", f"string(max({column}))", "count(*)")
+    *ends, size = summary.first()
     low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
-    return rows.where(F.col(column).between(low, high))
+    return F.col(column).between(low, high), size
 
 
 class KeyedTable:
@@ -65,42 +80,40 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that have one of ``keys``."""
-        holders = self._files_holding(self._latest(), keys)
-        return self._scan(holders).join(keys.select(*self._key), self._key, "left_semi")
-
-    def replace(self, keys: DataFrame, rows: DataFrame, note: Any = None) -> None:
-        """Drop the stored rows that have one of ``keys`` and add ``rows``."""
-        self.revise(keys, lambda _: rows, note)
+        files, keys = self._locate(self._latest(), keys)
+        return self._scan(files).join(keys, self._key, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside the stored ones."""
-        self.replace(self._empty, rows)
+        base = self._latest()
+        folded = self._scan(base.small_files).unionByName(self._conform(rows))
+        self._commit(base, base.small_files, folded.hint("rebalance"), base.note)
 
     def upsert(self, rows: DataFrame, note: Any = None) -> None:
         """Store ``rows`` in place of those with the same keys."""
         self.replace(rows, rows, note)
 
+    def replace(self, keys: DataFrame, rows: DataFrame, note: Any = None) -> None:
+        """Drop the stored rows that have one of ``keys`` and add ``rows``."""
+        self.revise(keys, lambda _: rows, note)
+
     def revise(
         self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame], note: Any = None
     ) -> None:
         """Hand the stored rows with one of ``keys`` to ``revision`` and store its result instead."""
         base = self._latest()
-        holders = self._files_holding(base, keys)
-        small = {name for name, size in base.files.items() if size < SMALL_FILE_BYTES}
-        rewritten = holders | small if len(small) > MAX_SMALL_FILES else holders
-
-        keys = keys.select(*self._key)
-        revised = revision(self._scan(holders).join(keys, self._key, "left_semi"))
-        untouched = self._scan(rewritten).join(keys, self._key, "left_anti")
-        added = self._write(untouched.unionByName(revised))
-
-        kept = {name: size for name, size in base.files.items() if name not in rewritten}
-        commit = _Commit(base.version + 1, kept | added, base.note if note is None else note)
-        self._folder.publish_json(f"commits/{commit.version:012}.json", asdict(commit))
-        self._retire(rewritten)
+        files, keys = self._locate(base, keys)
+        revised = self._conform(revision(self._scan(files).join(keys, self._key, "left_semi")))
+        of_small, of_large = (
+            self._scan(some).join(keys, self._key, "left_anti")
+            for some in (base.small_files, files - base.small_files)
+        )
+        # The other rows of a large file go straight into its successor, without a shuffle.
+        rows = revised.unionByName(of_small).hint("rebalance").unionByName(of_large)
+        self._commit(base, files, rows, base.note if note is None else note)
 
     def _latest(self) -> _Commit:
-        names = [name for name in self._folder.sizes("commits") if name.endswith(".json")]
+        names = [name for name in self._folder.names("commits") if name.endswith(".json")]
         return _Commit(**self._folder.read_json(f"commits/{max(names)}")) if names else _Commit()
 
     def _scan(self, files: Collection[str]) -> DataFrame:
@@ -109,23 +122,36 @@ class KeyedTable:
         paths = [f"{self._folder.path}/{name}" for name in sorted(files)]
         return self._spark.read.schema(self._empty.schema).parquet(*paths)
 
-    def _files_holding(self, commit: _Commit, keys: DataFrame) -> set[str]:
-        if not commit.files or keys is self._empty:
-            return set()
-        stored = self._scan(commit.files).select(*self._key, "_metadata.file_name")
-        nearby = within_range_of(stored, keys, self._key[0])
-        hits = nearby.join(keys.select(*self._key), self._key, "left_semi")
-        found = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        return {name for name in commit.files if posixpath.basename(name) in found}
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._empty.schema)
+
+    def _locate(self, commit: _Commit, keys: DataFrame) -> tuple[set[str], DataFrame]:
+        """The files that may hold one of ``keys``, and the keys ready to be joined with them."""
+        keys = keys.selectExpr(*self._key)
+        large = commit.files.keys() - commit.small_files
+        if not large:
+            return commit.small_files, keys
+
+        in_range, size = span_of(keys, self._key[0])
+        if size <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        stored = self._scan(large).where(in_range).select(*self._key, "_metadata.file_name")
+        hits = stored.join(keys, self._key, "left_semi").select("file_name").distinct()
+        found = {row.file_name for row in hits.collect()}
+        holders = {name for name in large if posixpath.basename(name) in found}
+        return holders | commit.small_files, keys
+
+    def _commit(self, base: _Commit, replaced: set[str], rows: DataFrame, note: Any) -> None:
         batch = f"data/{uuid.uuid4().hex}"
-        laid_out = rows.to(self._empty.schema).hint("rebalance").sortWithinPartitions(*self._key)
-        laid_out.write.parquet(f"{self._folder.path}/{batch}")
+        rows.sortWithinPartitions(*self._key).write.parquet(f"{self._folder.path}/{batch}")
         sizes = self._folder.sizes(batch)
-        files = {f"{batch}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
-        self._written_here.update(files)
-        return files
+        added = {f"{batch}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
+        kept = {name: size for name, size in base.files.items() if name not in replaced}
+
+        commit = _Commit(base.version + 1, kept | added, note)
+        self._folder.publish_json(commit.name, asdict(commit))
+        self._written_here |= {*added, commit.name}
+        self._retire({*replaced, base.name})
 
     def _retire(self, replaced: set[str]) -> None:
         """Remove files that this very object wrote, once their grace is over."""

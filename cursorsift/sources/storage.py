@@ -1,7 +1,9 @@
 """Shared scratch space and small files, on any file system that Spark can reach."""
 
 import json
+import posixpath
 import tempfile
+import time
 import uuid
 from typing import Any
 
@@ -31,6 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def vacate(spark: SparkSession, path: str) -> str:
+    """``path``, ready to be written anew. What was there is set aside, never deleted."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    Folder(spark, parent or ".").set_aside(name)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -42,9 +51,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._files = self._hadoop_path(path).getFileSystem(settings)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -60,6 +69,10 @@ class Folder:
         entries = self._files.listStatus(self._at(name))
         return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
+    def names(self, name: str = "") -> list[str]:
+        """The names of the entries directly inside a folder; none if it is absent."""
+        return list(self.sizes(name))
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._files.open(self._at(name))
@@ -69,8 +82,9 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Write a small JSON file, over an earlier one if there is one."""
-        stream = self._files.create(self._at(name), True)
+        """Write a small JSON file, in place of an earlier one if there is one."""
+        self.set_aside(name)
+        stream = self._files.create(self._at(name), False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
@@ -87,6 +101,13 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
+    def set_aside(self, name: str) -> None:
+        """Free a name by moving what has it into ``_replaced``, which Spark's readers skip."""
+        if self.has(name):
+            archive = f"_replaced/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+            self._files.mkdirs(self._at(archive))
+            self.rename(name, f"{archive}/{posixpath.basename(name)}")
+
     def remove_file(self, name: str) -> None:
         """Remove one file. Never removes a folder that has content."""
         self._files.delete(self._at(name), False)

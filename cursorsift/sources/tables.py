@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cursorsift.schema import TABLE_SCHEMAS, TRAINING_SET
+from cursorsift.sources.storage import vacate
 
 # Splits a backlog of files into micro-batches, so a failure repeats a bounded amount of work.
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
@@ -59,5 +60,5 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return them as read back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(vacate(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursorsift.operators.records import decode_records, fail_on_fault, validate_records
-from cursorsift.sources.storage import Folder
+from cursorsift.sources.storage import Folder, vacate
 from cursorsift.sources.tables import MAX_BYTES_PER_TRIGGER, empty_table
 
 _DELIVERY_PARTITIONS = "dataset string, delivery int"
@@ -42,7 +42,7 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     files = Folder(spark, folder)
 
     def values(parent: str, prefix: str) -> list[str]:
-        return [name.removeprefix(prefix) for name in files.sizes(parent) if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in files.names(parent) if name.startswith(prefix)]
 
     return sorted(
         ("" if dataset == _UNNAMED else unquote(dataset), int(delivery))
@@ -74,7 +74,7 @@ def write_deliveries(lines: DataFrame, folder: str) -> None:
 def write_record_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write (dataset, line) rows as each data set's only delivery; return them as read back."""
     delivered = lines.selectExpr("dataset", "1 AS delivery", "line")
-    delivered.write.mode("overwrite").partitionBy("dataset", "delivery").text(folder)
+    delivered.write.partitionBy("dataset", "delivery").text(vacate(lines.sparkSession, folder))
     return read_deliveries(lines.sparkSession, folder)
 
 
@@ -82,7 +82,7 @@ def read_text_partitions(spark: SparkSession, folder: str, partition_schema: str
     """Each ``line`` below ``name=value`` folders with those columns, even if there is no file."""
     schema = f"line string, {partition_schema}"
     files = Folder(spark, folder)
-    if files.has("") and all(name.startswith(("_", ".")) for name in files.sizes()):
+    if files.has("") and all(name.startswith(("_", ".")) for name in files.names()):
         return empty_table(spark, schema)
     return spark.read.schema(schema).text(folder, lineSep="\n")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.operators.pointer_log import challenge_outcomes
-from cursorsift.sources.keyed_table import KeyedTable, within_range_of
+from cursorsift.sources.keyed_table import KeyedTable, span_of
 from cursorsift.streaming.live_table import LiveTable, cached
 
 _ARRIVALS = "traj_id bigint, seq int, received_at timestamp_ntz"
@@ -37,8 +37,9 @@ class LiveOutcomes(LiveTable):
         touched = batch.select("traj_id").distinct()
         earlier = self._outcomes.lookup(touched).select("traj_id", "issued_at")
         issued = earlier.union(batch.where("issued_at IS NOT NULL").select(earlier.columns))
-        arrivals = within_range_of(self._arrivals.read(), batch, "traj_id")
         with cached(issued.distinct()) as challenges:
+            in_range, _ = span_of(challenges, "traj_id")
+            arrivals = self._arrivals.read().where(in_range)
             self._outcomes.replace(challenges, challenge_outcomes(challenges, arrivals))
 
     def read(self) -> DataFrame:

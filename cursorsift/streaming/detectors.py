@@ -7,7 +7,7 @@ from cursorsift.functions.metrics import HAS_USABLE_SCORE, f_score, verdict
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.schema import HUMAN, MACHINE
 from cursorsift.sources.keyed_table import KeyedTable
-from cursorsift.streaming.live_table import LiveTable, cached
+from cursorsift.streaming.live_table import LiveTable, cached, first_occurrences
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
@@ -45,7 +45,7 @@ class LiveFlagRates(LiveTable):
         # The state compares bytes; adding 0 turns -0.0 into 0.0.
         usable = _usable(scores, self._detectors).withColumn("human_score", F.expr("human_score + 0"))
         windows = summarize(
-            usable.dropDuplicates(scores.columns),
+            first_occurrences(usable, scores.columns),
             ["detector_id", F.window("scored_at", WINDOW, SLIDE)],
             scored="count(*)",
             flagged="count_if(human_score < threshold)",

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from cursorsift.operators.columns import derive
 from cursorsift.operators.records import decode_records, faulty_lines, validate_records
 from cursorsift.schema import TABLE_SCHEMAS
-from cursorsift.sources.storage import Folder
+from cursorsift.sources.storage import Folder, vacate
 from cursorsift.sources.tables import empty_table
-from cursorsift.streaming.live_table import LiveTable
+from cursorsift.streaming.live_table import LiveTable, first_occurrences
 
 _FAULTY = "dataset string, delivery int, line string, error string"
 
@@ -21,12 +21,12 @@ class IngestedLines(LiveTable):
 
     def changes(self, lines: DataFrame) -> DataFrame:
         checked = derive(validate_records(lines), digest="unhex(sha2(line, 256))")
-        return checked.dropDuplicates(["dataset", "digest"]).drop("digest")
+        return first_occurrences(checked, ["dataset", "digest"]).drop("digest")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tables = {"attempts": decode_records(batch, ["dataset"]), "quarantine": faulty_lines(batch)}
         for name, rows in tables.items():
-            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
+            rows.write.parquet(vacate(self.spark, f"{self.folder}/{name}/batch={batch_id}"))
 
     def read(self) -> DataFrame:
         return self._table("attempts", TABLE_SCHEMAS["attempts"])

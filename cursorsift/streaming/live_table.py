@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +18,22 @@ _STATE_ON_DISK = {
 }
 
 
+def first_occurrences(stream: DataFrame, key: list[str]) -> DataFrame:
+    """One row per distinct ``key`` over the whole life of a stream.
+
+    Streaming deduplication has no step before its shuffle, so all copies of a hot row would meet in
+    one task. Each Arrow batch therefore sheds its own copies first.
+    """
+
+    def shed_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(shed_copies, stream.schema).dropDuplicates(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for one micro-batch. Lost blocks are recomputed; no files pile up."""

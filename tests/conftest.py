@@ -54,6 +54,12 @@ def many_partitions(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def large_files(monkeypatch):
+    """Keyed tables treat every file as a large one, which they search instead of rewriting."""
+    monkeypatch.setattr("cursorsift.sources.keyed_table.SMALL_FILE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -8,7 +8,7 @@ import pytest
 from cursorsift.sources import keyed_table
 from cursorsift.sources.keyed_table import KeyedTable
 from cursorsift.sources.storage import Folder, materialize, scratch_folder, shared_folder
-from cursorsift.sources.tables import small_table
+from cursorsift.sources.tables import small_table, write_table
 from tests.comparison import tuples
 from tests.failures import SimulatedStop, stop_before_publishing
 
@@ -37,6 +37,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_replaced_output_is_set_aside_and_not_deleted(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "notes.txt").write_text("keep me")
+    assert tuples(write_table(rows(spark, (1, "a")), str(tmp_path / "report"))) == [(1, "a")]
+    assert [file.read_text() for file in tmp_path.glob("_replaced/*/report/*")] == ["keep me"]
+
+
 def test_publishing_never_replaces_a_file(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_json("done.json", {"by": "first"})
@@ -45,7 +52,10 @@ def test_publishing_never_replaces_a_file(spark, tmp_path):
     assert folder.read_json("done.json") == {"by": "first"}
 
 
-def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+@pytest.mark.usefixtures("large_files")
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_change_rewrites_only_the_files_with_its_keys(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", broadcast_keys)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     assert tuples(table.read()) == []
     table.upsert(rows(spark, (1, "a"), (9, "i")), note=["first"])
@@ -69,8 +79,7 @@ def test_a_change_that_stops_before_its_commit_is_invisible(spark, tmp_path):
     assert (tuples(reopened.read()), reopened.note) == ([(1, "old")], 1)
 
 
-def test_small_files_are_folded_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SMALL_FILES", 2)
+def test_small_files_are_folded_together(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     for i in range(4):
         table.append(rows(spark, (i, "x")))

@@ -61,6 +61,7 @@ def forget_last_batch(output: Path) -> None:
         file.unlink()
 
 
+@pytest.mark.usefixtures("large_files")
 @pytest.mark.parametrize("case", CASES)
 def test_shuffled_arrivals_with_stops_give_the_batch_result(spark, odd_tables, tmp_path, case):
     job, sql, weak_spots = CASES[case]
