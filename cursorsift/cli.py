@@ -6,7 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cursorsift.jobs import batch_scoring, detection, ingest, label_merge, reports
+from cursorsift.jobs import (
+    batch_scoring,
+    detection,
+    ingest,
+    label_merge,
+    profiling,
+    reports,
+    training,
+)
 from cursorsift.models.presets import FOREST, PRESETS
 from cursorsift.plans.catalogue import all_queries
 from cursorsift.sources.tables import write_table
@@ -19,12 +27,26 @@ _JOBS = {
     "detect-tuned": detection.detect_with_tuned_threshold,
     "detect-self-trained": detection.detect_with_self_training,
     "detect-files": detection.detect_in_files,
+    "predict": detection.predict,
     "score-deliveries": batch_scoring.score_deliveries,
     "ingest": ingest.ingest_files,
     "upsert": ingest.upsert_deliveries,
     "merge-reviews": label_merge.merge_reviews,
+    "train": training.train_model,
+    "validate": training.validate_model,
+    "compare": training.compare_models,
+    "stack": training.stack_models,
+    "rank-features": training.rank_features,
+    "eliminate-features": training.eliminate_features,
+    "tune-boosting": training.tune_boosting,
+    "explain": training.explain_verdicts,
     "explore": reports.explore_training_set,
+    "project": profiling.project_features,
+    "score-novelty": profiling.score_novelty,
+    "cluster-styles": profiling.cluster_styles,
+    "blend": reports.blend_scores,
     "score-submissions": reports.score_submissions,
+    "export-verdicts": reports.export_detector_verdicts,
     "export-lines": reports.export_attempt_lines,
 }
 
@@ -81,5 +103,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = arguments.pop("job")
     if "preset" in arguments:
         arguments["preset"] = PRESETS[arguments["preset"]]
-    spark = SparkSession.builder.appName("cursorsift").config("spark.ui.enabled", False).getOrCreate()
-    job(spark, **arguments).show()
+    builder = SparkSession.builder.appName("cursorsift").config("spark.ui.enabled", "false")
+    job(builder.getOrCreate(), **arguments).show()

@@ -17,7 +17,9 @@ END"""
 
 IS_LABELED = f"label IN ({MACHINE}, {HUMAN})"
 
-LABEL_CLASS = f"CASE label WHEN {HUMAN} THEN 'human' WHEN {MACHINE} THEN 'machine' ELSE 'unlabelled' END"
+LABEL_CLASS = (
+    f"CASE label WHEN {HUMAN} THEN 'human' WHEN {MACHINE} THEN 'machine' ELSE 'unlabelled' END"
+)
 
 # Knuth's multiplicative hash of the id, below 2^32. Any tool with 64-bit integers can repeat it.
 ID_HASH = "pmod(pmod(traj_id, 2147483648L) * 2654435761L, 4294967296L)"

@@ -15,7 +15,10 @@ HAS_USABLE_SCORE = "human_score BETWEEN 0 AND 1"
 def verdict(threshold: float | str) -> str:
     """Machine if ``human_score`` is below ``threshold`` (a number or a column), else human."""
     cut = threshold if isinstance(threshold, str) else f"{float(threshold)!r}D"
-    return f"CASE WHEN human_score < {cut} THEN {MACHINE} WHEN human_score >= {cut} THEN {HUMAN} END"
+    return f"""CASE
+        WHEN human_score < {cut} THEN {MACHINE}
+        WHEN human_score >= {cut} THEN {HUMAN}
+    END"""
 
 
 def _share(part: str, whole: str) -> str:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cursorsift.models.detector import Detector, train
+from cursorsift.jobs.training import fit_and_save
+from cursorsift.models.detector import Detector
 from cursorsift.models.presets import FOREST, Preset
 from cursorsift.operators.columns import derive
-from cursorsift.operators.features import extract_features
 from cursorsift.operators.records import latest_records, validate_records
-from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.storage import Folder, vacate
 from cursorsift.sources.tables import empty_table
 from cursorsift.sources.text import list_deliveries, read_deliveries
@@ -30,9 +29,7 @@ def _finished_deliveries(output: Folder) -> list[int]:
 def _detector(spark: SparkSession, input_folder: str, output: Folder, preset: Preset) -> Detector:
     if output.has(_MODEL_MARKER):
         return Detector.load(spark, f"{output.path}/model")
-    labeled = latest_records(validate_records(read_deliveries(spark, input_folder, TRAINING_SET)))
-    detector = train(extract_features(labeled, preset.features), preset)
-    detector.save(spark, f"{output.path}/model")
+    detector = fit_and_save(spark, input_folder, output.path, preset)
     output.publish_json(_MODEL_MARKER, {"preset": preset.name})
     return detector
 

@@ -41,7 +41,7 @@ class ReviewedAttempts:
         self._attempts.append(derive(new, old_label="label", n_reviews="0", reviewed_at="NULL"))
 
     def apply(self, reviews: DataFrame) -> None:
-        """Record a batch of reviews and relabel their attempts; a null label withdraws the label."""
+        """Record a batch of reviews and relabel their attempts; a null label withdraws it."""
         known = self.read().selectExpr("traj_id", "true AS is_known")
         reason = f"""CASE
             WHEN is_known IS NULL THEN 'unknown_attempt'

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.functions.records import RECORD_ID
-from cursorsift.operators.evaluation import audit_submissions, rank_submissions
+from cursorsift.models.blend import fit_score_blend
+from cursorsift.operators.evaluation import (
+    audit_submissions,
+    current_scores,
+    rank_submissions,
+    threshold_classify,
+)
 from cursorsift.operators.feature_statistics import REPORT_FEATURES, class_report
 from cursorsift.operators.features import extract_features
 from cursorsift.operators.records import encode_records, latest_records, validate_records
 from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.tables import read_table, write_table
 from cursorsift.sources.text import read_deliveries, write_record_files
+from cursorsift.sources.verdicts import export_predictions, read_flagged_ids
 
 
 def explore_training_set(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -20,13 +27,33 @@ def explore_training_set(spark: SparkSession, input_folder: str, output_folder:
 
 
 def score_submissions(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Write ``audit``, each list's null, repeated and unknown ids, and ``ranking``, their scores."""
+    """Write the ``ranking`` of the lists, and an ``audit`` of null, repeated and unknown ids."""
     submissions = read_table(spark, input_folder, "submissions")
     audit = audit_submissions(submissions, read_table(spark, input_folder, "attempts"))
     ranking = rank_submissions(write_table(audit, f"{output_folder}/audit"))
     return write_table(ranking, f"{output_folder}/ranking")
 
 
+def blend_scores(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Write the ``weights`` of a logistic blend of the detectors, and all attempts' ``scores``."""
+    log, attempts, detectors = (
+        read_table(spark, input_folder, name)
+        for name in ("detector_scores", "attempts", "detectors")
+    )
+    weights, blended = fit_score_blend(current_scores(log), attempts, detectors)
+    write_table(blended, f"{output_folder}/scores")
+    return write_table(weights, f"{output_folder}/weights")
+
+
+def export_detector_verdicts(
+    spark: SparkSession, input_folder: str, output_folder: str, table_format: str = "parquet"
+) -> DataFrame:
+    """Write each detector's final ``verdicts`` and ``flagged`` ids; return the ids as read back."""
+    scores = current_scores(read_table(spark, input_folder, "detector_scores"))
+    export_predictions(threshold_classify(scores), output_folder, table_format, per_detector=True)
+    return read_flagged_ids(spark, output_folder, per_detector=True)
+
+
 def export_attempt_lines(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write the stored attempts as the delivery folder ``lines``, and ``left_out`` with reasons."""
     encoded = encode_records(read_table(spark, input_folder, "attempts"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cursorsift.functions.arrays import dot, literal
 from cursorsift.functions.attempts import IS_LABELED
-from cursorsift.operators.columns import summarize
+from cursorsift.operators.columns import derive, summarize
 from cursorsift.sources.storage import materialize
 from cursorsift.sources.tables import small_table
 
@@ -53,11 +53,9 @@ def fit_score_blend(
         given="map_from_entries(collect_list(struct(detector_id, human_score - 0.5D)))",
     )
     inputs = ["1D", *(f"coalesce(try_element_at(given, {id_}L), 0D)" for id_ in ids)]
-    rows = materialize(
-        attempts.join(opinions, "traj_id", "left").selectExpr(
-            "traj_id", "label", "map_keys(given) AS scorers", f"array({', '.join(inputs)}) AS inputs"
-        )
-    )
+    joined = attempts.select("traj_id", "label").join(opinions, "traj_id", "left")
+    packed = derive(joined, scorers="map_keys(given)", inputs=f"array({', '.join(inputs)})")
+    rows = materialize(packed.drop("given"))
     labeled = rows.where(IS_LABELED)
     fitted = [0.0] * len(inputs) if labeled.isEmpty() else _minimize(labeled, penalty)
 

@@ -52,7 +52,8 @@ class Scaling:
     def standardized(self) -> str:
         """An expression for the standardized ``values``, in which a constant becomes 0."""
         factors = np.divide(1, self.deviations, out=np.zeros(len(self.names)), where=self.varying)
-        return f"transform(values, (e, i) -> (e - {literal(self.means)}[i]) * {literal(factors)}[i])"
+        scaled = f"(e - {literal(self.means)}[i]) * {literal(factors)}[i]"
+        return f"transform(values, (e, i) -> {scaled})"
 
     def correlations(self, rows: DataFrame) -> np.ndarray:
         """The Pearson matrix of the rows; the row and column of a constant are all 0."""
@@ -109,7 +110,9 @@ def feature_projection(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return standardized.withColumns(places).drop("values"), loadings
 
 
-def novelty_scores(features: DataFrame, ridge: float = NOVELTY_RIDGE) -> tuple[DataFrame, DataFrame]:
+def novelty_scores(
+    features: DataFrame, ridge: float = NOVELTY_RIDGE
+) -> tuple[DataFrame, DataFrame]:
     """Each row's Mahalanobis distance ``novelty`` from the known humans, and the humans' profile.
 
     Features that are constant among the humans play no part. If all are, the distance is null.

@@ -86,14 +86,17 @@ def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def boosted_tree_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The nodes of a saved boosted detector. A record's leaves add up to its log-odds of human."""
-    # MLlib starts from the first tree at full weight, and its margin is half the log-odds.
-    weight = f"if(tree = 1, 1D, {Preset.load(spark, folder).learning_rate!r}D)"
-    leaf_value = f"if(feature IS NULL, 2 * {weight} * value, NULL) AS leaf_value"
-    return read_nodes(spark, folder).selectExpr(*STRUCTURE, leaf_value)
+def tree_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of a saved detector, with all that is needed to score a record by hand.
 
-
-def forest_tree_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The nodes of a saved forest, each with the mean label of its resampled training rows."""
-    return read_nodes(spark, folder).selectExpr(*STRUCTURE, "value AS mean_label")
+    A forest's nodes have the ``mean_label`` of their resampled rows, to be averaged over a record's
+    leaves. Boosted leaves have a ``leaf_value``; a record's add up to its log-odds of human.
+    """
+    preset = Preset.load(spark, folder)
+    if preset.learner == "forest":
+        value = "value AS mean_label"
+    else:
+        # MLlib starts from the first tree at full weight, and its margin is half the log-odds.
+        weight = f"if(tree = 1, 1D, {preset.learning_rate!r}D)"
+        value = f"if(feature IS NULL, 2 * {weight} * value, NULL) AS leaf_value"
+    return read_nodes(spark, folder).selectExpr(*STRUCTURE, value)

@@ -153,10 +153,14 @@ def precision_recall_curve(scores: DataFrame, attempts: DataFrame) -> DataFrame:
     cuts = summarize(judged, ["detector_id", "cut"], **CLASS_SIZES, cuts="1L")
     totals = running_totals(cuts, ["detector_id"], ["cut"], ["cuts", "machines", "humans"])
     flagged = totals.selectExpr(
-        "detector_id", "cuts_so_far AS cut_no", "cut", "machines_so_far AS tp", "humans_so_far AS fp"
+        "detector_id",
+        "cuts_so_far AS cut_no",
+        "cut",
+        "machines_so_far AS tp",
+        "humans_so_far AS fp",
     )
-    counts = _with_class_sizes(flagged, attempts).selectExpr(*flagged.columns, "machines - tp AS fn")
-    curve = weighted_f_score(counts)
+    counts = _with_class_sizes(flagged, attempts)
+    curve = weighted_f_score(counts.selectExpr(*flagged.columns, "machines - tp AS fn"))
     best = summarize(
         curve, ["detector_id"], cut_no="max_by(cut_no, struct(score, -cut_no))", is_best="true"
     )

@@ -84,7 +84,9 @@ _CATALOGUE = {
     "target": {
         "end_dx_target": f"{last('xs')} - target_x",
         "end_dist_target": f"hypot({last('xs')} - target_x, {last('ys')} - target_y)",
-        "min_abs_dx_target": bind("goal", "target_x", "array_min(transform(xs, e -> abs(e - goal)))"),
+        "min_abs_dx_target": bind(
+            "goal", "target_x", "array_min(transform(xs, e -> abs(e - goal)))"
+        ),
         "past_target_ratio": bind(
             "goal",
             "target_x",

@@ -71,11 +71,11 @@ def _spread_probes(probes: DataFrame, landmarks: Sequence[int], tolerance: int)
 def _match(probes: DataFrame, members: DataFrame, on: Sequence[str], tolerance: int) -> DataFrame:
     others = members.selectExpr(*on, "traj_id AS match_id", "xs AS other_xs", "ys AS other_ys")
     pairs = salted_join(probes, others, on, spread_by="traj_id")
-    gaps = (f"array_max(zip_with({v}, other_{v}, (p, q) -> abs(bigint(p) - q)))" for v in ("xs", "ys"))
+    gap = "array_max(zip_with(xs || ys, other_xs || other_ys, (p, q) -> abs(bigint(p) - q)))"
     closest = summarize(
         pairs.where("traj_id != match_id AND size(xs) = size(other_xs)"),
         ["traj_id"],
-        best=f"min(struct(greatest({', '.join(gaps)}) AS max_gap, match_id))",
+        best=f"min(struct({gap} AS max_gap, match_id))",
     )
     found = closest.select("traj_id", "best.match_id", "best.max_gap")
     return found.where(f"max_gap <= {tolerance}")

@@ -38,7 +38,8 @@ def running_totals(
         *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
     )
     up_to_here = f"{group}, _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return ranged.join(carried, piece).selectExpr(
+    # The window needs the join's shuffle anyway, so no broadcast could save anything.
+    return ranged.join(carried.hint("merge"), piece).selectExpr(
         *rows.columns,
         *(f"_before_{w} + sum({w}) OVER ({up_to_here}) AS {w}_so_far" for w in weights),
         *(f"{w}_total" for w in weights),

@@ -53,31 +53,41 @@ def assemble_trajectories(log: DataFrame, challenges: DataFrame) -> DataFrame:
 def audit_log(log: DataFrame) -> DataFrame:
     """Per day of arrival: how many rows were incomplete, accepted, repeated, conflicting or late.
 
-    Rows are first counted per day and content, so the join meets one row per day for each key
-    however often a point was sent.
+    Each version of a point carries its copies per day through the choice of the logged point. All
+    steps are aggregations, so a point that was sent countless times is no burden.
     """
-    content = ["traj_id", "seq", "x", "y", "t"]
-    variants = materialize(
-        summarize(
-            derive(log, received_day="date(received_at)"),
-            [*content, "received_day"],
-            copies="count(*)",
-            late=f"count_if(received_at > moved_at + {LATE_AFTER})",
-            first_seen="min(received_at)",
-        )
+    rows = derive(log, received_day="date(received_at)")
+    received = summarize(
+        rows,
+        ["received_day"],
+        n_rows="count(*)",
+        n_incomplete=f"count_if(NOT ({IS_COMPLETE}))",
+        n_late=f"count_if(received_at > moved_at + {LATE_AFTER})",
     )
-    winners = summarize(
-        variants.where(IS_COMPLETE), ["traj_id", "seq"], won="min(struct(first_seen, x, y, t))"
-    ).selectExpr("traj_id", "seq", "won.x", "won.y", "won.t", "won.first_seen AS accepted_at")
-    return summarize(
-        variants.join(winners, content, "left"),
+
+    version = ["traj_id", "seq", "x", "y", "t"]
+    daily = summarize(
+        rows.where(IS_COMPLETE), [*version, "received_day"], n="count(*)", seen="min(received_at)"
+    )
+    versions = summarize(
+        daily, version, seen="min(seen)", days="collect_list(struct(received_day, n))"
+    )
+    logged = summarize(versions, ["traj_id", "seq"], won="min(struct(seen, x, y, t, days))")
+    matching = summarize(
+        logged.selectExpr("date(won.seen) AS first_day", "inline_outer(won.days)"),
         ["received_day"],
-        n_rows="sum(copies)",
-        n_incomplete=f"sum(if({IS_COMPLETE}, 0, copies))",
-        n_accepted="count_if(accepted_at = first_seen)",
-        n_repeated="sum(if(accepted_at IS NULL, 0, copies)) - count_if(accepted_at = first_seen)",
-        n_conflicting=f"sum(if({IS_COMPLETE} AND accepted_at IS NULL, copies, 0))",
-        n_late="sum(late)",
+        n_accepted="count_if(received_day = first_day)",
+        n_matching="sum(n)",
+    )
+    counts = received.join(matching, "received_day", "left").fillna(0)
+    return counts.selectExpr(
+        "received_day",
+        "n_rows",
+        "n_incomplete",
+        "n_accepted",
+        "n_matching - n_accepted AS n_repeated",
+        "n_rows - n_incomplete - n_matching AS n_conflicting",
+        "n_late",
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cursorsift.functions.arrays import bind, first
 from cursorsift.functions.attempts import PATH
+from cursorsift.operators.columns import derive
 from cursorsift.operators.components import connected_components
 from cursorsift.operators.pointer_log import gather_points
 from cursorsift.operators.skew import with_group_totals
@@ -33,7 +34,7 @@ def _movement(path: str) -> str:
 def replayed_paths(attempts: DataFrame) -> DataFrame:
     """The attempts whose movement occurs more than once, with their group's id and counts."""
     paths = attempts.selectExpr("traj_id", "label", f"{PATH} AS path")
-    movements = materialize(paths.selectExpr("traj_id", "label", f"{_movement('path')} AS movement"))
+    movements = materialize(derive(paths, movement=_movement("path")).drop("path"))
     grouped = with_group_totals(
         movements.where("movement IS NOT NULL"),
         ["movement"],

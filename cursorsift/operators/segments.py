@@ -31,7 +31,8 @@ def backtrack_runs(attempts: DataFrame) -> DataFrame:
         bigint(j - i + 1) AS steps,
         bigint(m[i].x_after - m[i].dx - m[j].x_after) AS back_dist
     )"""
-    return _numbered(bounded, bind("m", "moves", f"zip_with(starts, stops, (i, j) -> {run})"), "run")
+    runs = bind("m", "moves", f"zip_with(starts, stops, (i, j) -> {run})")
+    return _numbered(bounded, runs, "run")
 
 
 def stroke_segments(attempts: DataFrame, pause_factor: float = PAUSE_FACTOR) -> DataFrame:

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.jobs import reports
-from cursorsift.models import blend
 from cursorsift.operators import evaluation
-from cursorsift.sources import verdicts
 from cursorsift.sources.storage import scratch_folder
-from cursorsift.sources.tables import read_table, write_table
+from cursorsift.sources.tables import read_table
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,10 +27,7 @@ def threshold_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each detector's final verdicts and flagged ids; return the ids as read back."""
-    folder = scratch_folder(spark, "predictions")
-    final = evaluation.threshold_classify(_scores(spark, sf_dir))
-    verdicts.export_predictions(final, folder, per_detector=True)
-    return verdicts.read_flagged_ids(spark, folder, per_detector=True)
+    return reports.export_detector_verdicts(spark, sf_dir, scratch_folder(spark, "predictions"))
 
 
 def assign_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,9 +85,7 @@ def score_confidence_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_score_blend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weights of a logistic blend of the detectors; writes every attempt's blended score."""
-    weights, blended = blend.fit_score_blend(*_inputs(spark, sf_dir))
-    write_table(blended, scratch_folder(spark, "blended-scores"))
-    return weights
+    return reports.blend_scores(spark, sf_dir, scratch_folder(spark, "blend"))
 
 
 def score_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ THRESHOLD_SWEEP = query(
         FROM (SELECT *, unnest(range(1, 101))::INT AS threshold_pct FROM cases)
     )""",
     f"""SELECT *, row_number() OVER (
-                      PARTITION BY detector_id ORDER BY score DESC, threshold_pct)::INT AS score_rank
+                      PARTITION BY detector_id ORDER BY score DESC, threshold_pct
+                  )::INT AS score_rank
         FROM (SELECT *, {_MEASURES}
               FROM (SELECT detector_id, threshold_pct, {COUNTS} FROM tried GROUP BY ALL))""",
 )
@@ -73,7 +74,8 @@ PRECISION_RECALL_CURVE = query(
         FROM scores JOIN attempts USING (traj_id) WHERE label IN (0, 1)
         WINDOW up AS (PARTITION BY detector_id ORDER BY human_score)
     )""",
-    f"""SELECT *, row_number() OVER (PARTITION BY detector_id ORDER BY score DESC, cut) = 1 AS is_best
+    f"""SELECT *,
+               row_number() OVER (PARTITION BY detector_id ORDER BY score DESC, cut) = 1 AS is_best
         FROM (SELECT *, {_MEASURES} FROM (SELECT *, {_MACHINES} - tp AS fn FROM cuts))""",
 )
 

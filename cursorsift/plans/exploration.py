@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cursorsift.jobs import reports
-from cursorsift.models import profiles, styles
+from cursorsift.jobs import profiling, reports
+from cursorsift.models import profiles
 from cursorsift.operators import exploration, feature_statistics
-from cursorsift.operators.features import FEATURES_42, FEATURES_61, extract_features
+from cursorsift.operators.features import FEATURES_61, extract_features
 from cursorsift.plans.inputs import delivered_files
 from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.storage import scratch_folder
-from cursorsift.sources.tables import read_attempts, read_table, write_table
+from cursorsift.sources.tables import read_attempts, read_table
 
 
 def _features(spark: SparkSession, sf_dir: str, names: Sequence[str] = FEATURES_61) -> DataFrame:
@@ -82,20 +82,14 @@ def feature_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every attempt on the two principal components of its features; writes the loadings."""
-    places, loadings = profiles.feature_projection(_features(spark, sf_dir, FEATURES_42))
-    write_table(loadings, scratch_folder(spark, "loadings"))
-    return places
+    return profiling.project_features(spark, sf_dir, scratch_folder(spark, "projection"))
 
 
 def novelty_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How unlike the known humans each attempt moves; writes the humans' profile."""
-    scored, profile = profiles.novelty_scores(_features(spark, sf_dir, FEATURES_42))
-    write_table(profile, scratch_folder(spark, "human-profile"))
-    return scored.drop("label")
+    return profiling.score_novelty(spark, sf_dir, scratch_folder(spark, "novelty"))
 
 
 def cluster_machine_styles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each known machine's style of movement; writes every style's size and mean."""
-    members, clusters = styles.cluster_machine_styles(read_attempts(spark, sf_dir))
-    write_table(clusters, scratch_folder(spark, "styles"))
-    return members
+    return profiling.cluster_styles(spark, sf_dir, scratch_folder(spark, "styles"))

@@ -35,7 +35,9 @@ EXPLORE_TRAINING_SET = query(
 DATASET_PROFILE = query(
     POINTS,
     STEPS,
-    "sizes AS (SELECT traj_id, count(seq) AS n FROM attempts LEFT JOIN pts USING (traj_id) GROUP BY 1)",
+    """sizes AS (
+        SELECT traj_id, count(seq) AS n FROM attempts LEFT JOIN pts USING (traj_id) GROUP BY ALL
+    )""",
     f"""SELECT dataset, {LABEL_CLASS} AS label_class, count(*) AS attempts,
                sum(n)::BIGINT AS points, min(n) AS min_points, max(n) AS max_points,
                count(*) FILTER (n < 2) AS stepless, count(*) FILTER (freezes) AS with_zero_dt,

@@ -1,104 +1,59 @@
 """Queries that fit, inspect, compare and explain models on the labelled text records."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cursorsift.models import explanation, selection, stacking, trees
-from cursorsift.models.detector import Detector, train
-from cursorsift.models.presets import BOOSTED, FOREST, Preset
-from cursorsift.models.validation import FITTING_FOLDS, holdout_split, training_table
-from cursorsift.operators.features import FEATURES_61, extract_features
-from cursorsift.plans.inputs import LARGE_TEST_SET, archived_records
-from cursorsift.schema import TRAINING_SET
-from cursorsift.sources.storage import Folder, scratch_folder
-from cursorsift.sources.tables import write_table
-
-
-def _table(spark: SparkSession, sf_dir: str, *presets: Preset) -> DataFrame:
-    return training_table(archived_records(spark, sf_dir, TRAINING_SET), *presets)
 
-
-def _save(spark: SparkSession, detector: Detector) -> str:
-    folder = scratch_folder(spark, f"{detector.preset.name}-model")
-    detector.save(spark, folder)
-    return folder
-
-
-def _score_with_saved_model(spark: SparkSession, sf_dir: str, preset: Preset) -> DataFrame:
-    table = _table(spark, sf_dir, preset)
-    fitting, _ = holdout_split(table)
-    loaded = Detector.load(spark, _save(spark, train(fitting, preset)))
-    return loaded.score(table).select("traj_id", "fold", "label", "human_score")
+from cursorsift.jobs import training
+from cursorsift.models.presets import BOOSTED, FOREST
+from cursorsift.plans.inputs import LARGE_TEST_SET
+from cursorsift.sources.storage import scratch_folder
 
 
 def gbdt_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save the boosted classifier; return the nodes of its saved trees."""
-    detector = train(_table(spark, sf_dir, BOOSTED), BOOSTED)
-    return trees.boosted_tree_table(spark, _save(spark, detector))
+    return training.train_model(spark, sf_dir, scratch_folder(spark, "gbdt"), BOOSTED)
 
 
 def forest_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save the regression forest; return the nodes of its saved trees."""
-    detector = train(_table(spark, sf_dir, FOREST), FOREST)
-    return trees.forest_tree_table(spark, _save(spark, detector))
+    return training.train_model(spark, sf_dir, scratch_folder(spark, "forest"), FOREST)
 
 
 def gbdt_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's probability of human under a saved boosted model that never saw fold 0."""
-    return _score_with_saved_model(spark, sf_dir, BOOSTED)
+    return training.validate_model(spark, sf_dir, scratch_folder(spark, "gbdt"), BOOSTED)
 
 
 def forest_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's score under a saved forest that never saw fold 0."""
-    return _score_with_saved_model(spark, sf_dir, FOREST)
+    return training.validate_model(spark, sf_dir, scratch_folder(spark, "forest"), FOREST)
 
 
 def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the boosted model and the forest by their five-fold cross-validated score."""
-    return selection.compare_models(_table(spark, sf_dir, BOOSTED, FOREST), [BOOSTED, FOREST])
+    return training.compare_models(spark, sf_dir, scratch_folder(spark, "comparison"))
 
 
 def stack_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdicts of a stack of both models on held-out fold 0 and on every test record."""
-    table = _table(spark, sf_dir, BOOSTED, FOREST)
-    stack, out_of_fold = stacking.stack_models(table, [BOOSTED, FOREST], FITTING_FOLDS)
-    folder = scratch_folder(spark, "stack")
-    write_table(out_of_fold, f"{folder}/out_of_fold")
-    stack.save(spark, f"{folder}/model")
-
-    about = ["dataset", "traj_id", "label"]
-    tests = archived_records(spark, sf_dir).where(F.col("dataset") != TRAINING_SET)
-    held_out = holdout_split(table)[1].drop("fold").withColumn("dataset", F.lit(TRAINING_SET))
-    return stack.classify(held_out.unionByName(extract_features(tests, keep=about)), about)
+    return training.stack_models(spark, sf_dir, scratch_folder(spark, "stack"))
 
 
 def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 61 features by their importance in the boosted model, with the top 42 marked."""
-    detector = train(_table(spark, sf_dir, BOOSTED), BOOSTED)
-    _save(spark, detector)
-    return selection.rank_features(spark, detector)
+    return training.rank_features(spark, sf_dir, scratch_folder(spark, "ranking"))
 
 
 def eliminate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From 61 features to 42 by refitting the forest, with the held-out cost of each cut."""
-    preset = replace(FOREST, features=FEATURES_61)
-    steps, chosen = selection.eliminate_features(_table(spark, sf_dir, preset), preset)
-    Folder(spark, scratch_folder(spark, "elimination")).write_json("features.json", chosen)
-    return steps
+    return training.eliminate_features(spark, sf_dir, scratch_folder(spark, "elimination"))
 
 
 def tune_boosting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loss over learning rates, depths and tree counts; saves the model that did best."""
-    trials, best = selection.tune_boosting(_table(spark, sf_dir, BOOSTED), BOOSTED)
-    _save(spark, best)
-    return trials
+    return training.tune_boosting(spark, sf_dir, scratch_folder(spark, "tuning"))
 
 
 def explain_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The forest's score of each record of the large test set, split by feature family."""
-    forest = train(_table(spark, sf_dir, FOREST), FOREST)
-    nodes = trees.read_nodes(spark, _save(spark, forest))
-    records = archived_records(spark, sf_dir, LARGE_TEST_SET)
-    return explanation.explain_verdicts(records, forest, nodes)
+    output = scratch_folder(spark, "explanations")
+    return training.explain_verdicts(spark, sf_dir, output, LARGE_TEST_SET)

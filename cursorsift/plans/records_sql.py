@@ -64,7 +64,8 @@ EXPORT_ATTEMPT_LINES = query(
                              || regexp_replace((target_y + 0)::VARCHAR, '\.0$', ''),
                          if(dataset = 'train', label, NULL)) AS line
         FROM attempts
-        JOIN (SELECT traj_id, string_agg(x || ',' || y || ',' || t || ';', '' ORDER BY seq) AS listed
+        JOIN (SELECT traj_id,
+                     string_agg(x || ',' || y || ',' || t || ';', '' ORDER BY seq) AS listed
               FROM pts GROUP BY ALL) USING (traj_id)
         WHERE target_x IS NOT NULL AND target_y IS NOT NULL
           AND (dataset != 'train' OR label IN (0, 1))""",

@@ -22,7 +22,9 @@ REPLAY_DEVICE_RINGS = query(
     LOGGED_POINTS,
     STEPS,
     _MOVEMENTS,
-    "senders AS (SELECT DISTINCT movement, device_id FROM movements JOIN challenges USING (traj_id))",
+    """senders AS (
+        SELECT DISTINCT movement, device_id FROM movements JOIN challenges USING (traj_id)
+    )""",
     """links AS (
         SELECT DISTINCT a.device_id, b.device_id AS other
         FROM senders a JOIN senders b ON a.movement = b.movement AND a.device_id != b.device_id

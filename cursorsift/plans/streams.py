@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.functions.arrays import first, last
-from cursorsift.models.detector import train
+from cursorsift.jobs.training import fit_and_save
 from cursorsift.models.presets import FOREST
-from cursorsift.operators.features import extract_features
-from cursorsift.plans.inputs import archived_records
-from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.storage import scratch_folder
 from cursorsift.sources.tables import read_table
 from cursorsift.sources.text import write_deliveries
@@ -37,8 +34,7 @@ def stream_attempt_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_score_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved forest's verdict on each live attempt, revised as its points arrive."""
     folder = scratch_folder(spark, "live-verdicts")
-    labeled = archived_records(spark, sf_dir, TRAINING_SET)
-    train(extract_features(labeled, FOREST.features), FOREST).save(spark, f"{folder}/model")
+    fit_and_save(spark, sf_dir, folder, FOREST)
     return jobs.score_attempts(spark, sf_dir, folder).run()
 
 

@@ -100,7 +100,7 @@ class KeyedTable:
     def revise(
         self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame], note: Any = None
     ) -> None:
-        """Hand the stored rows with one of ``keys`` to ``revision`` and store its result instead."""
+        """Replace the stored rows that have one of ``keys`` by what ``revision`` makes of them."""
         base = self._latest()
         files, keys = self._locate(base, keys)
         revised = self._conform(revision(self._scan(files).join(keys, self._key, "left_semi")))

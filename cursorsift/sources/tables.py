@@ -42,6 +42,8 @@ def read_archived_lines(spark: SparkSession, folder: str, *datasets: str) -> Dat
     """The raw lines (dataset, delivery, line) of the named data sets, or of all of them."""
     training = read_table(spark, folder, "train_lines")
     training = training.selectExpr(f"'{TRAINING_SET}' AS dataset", "delivery", "line")
+    if datasets == (TRAINING_SET,):
+        return training
     lines = training.unionByName(read_table(spark, folder, "test_lines"))
     return lines.where(lines.dataset.isin(*datasets)) if datasets else lines
 

@@ -10,9 +10,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursorsift.operators.records import decode_records, fail_on_fault, validate_records
+from cursorsift.operators.records import (
+    decode_records,
+    fail_on_fault,
+    latest_records,
+    validate_records,
+)
 from cursorsift.sources.storage import Folder, vacate
-from cursorsift.sources.tables import MAX_BYTES_PER_TRIGGER, empty_table
+from cursorsift.sources.tables import MAX_BYTES_PER_TRIGGER, empty_table, read_archived_lines
 
 _DELIVERY_PARTITIONS = "dataset string, delivery int"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -42,7 +47,8 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     files = Folder(spark, folder)
 
     def values(parent: str, prefix: str) -> list[str]:
-        return [name.removeprefix(prefix) for name in files.names(parent) if name.startswith(prefix)]
+        names = files.names(parent)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     return sorted(
         ("" if dataset == _UNNAMED else unquote(dataset), int(delivery))
@@ -87,6 +93,13 @@ def read_text_partitions(spark: SparkSession, folder: str, partition_schema: str
     return spark.read.schema(schema).text(folder, lineSep="\n")
 
 
+def read_records(spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
+    """One attempt per data set and id, from a delivery folder or from tables of archived lines."""
+    is_archive = Folder(spark, folder).has("train_lines.parquet")
+    lines = (read_archived_lines if is_archive else read_deliveries)(spark, folder, *datasets)
+    return latest_records(validate_records(lines))
+
+
 def scan_records(lines: DataFrame, labeled: bool, strict: bool = False) -> DataFrame:
     """Typed attempts from raw lines, keeping their other columns. Repeats stay.
 

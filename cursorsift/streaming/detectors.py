@@ -16,7 +16,9 @@ _RATES = (
     "detector_id bigint, window_start timestamp_ntz, scored bigint, flagged bigint, "
     "flag_rate double"
 )
-_OPINIONS = "traj_id bigint, detector_id bigint, stated_at timestamp_ntz, priority bigint, label int"
+_OPINIONS = (
+    "traj_id bigint, detector_id bigint, stated_at timestamp_ntz, priority bigint, label int"
+)
 _STANDINGS = "detector_id bigint, tp bigint, fp bigint, fn bigint, tn bigint, score double"
 
 # The (verdict, truth) behind each count.
@@ -43,14 +45,15 @@ class LiveFlagRates(LiveTable):
 
     def changes(self, scores: DataFrame) -> DataFrame:
         # The state compares bytes; adding 0 turns -0.0 into 0.0.
-        usable = _usable(scores, self._detectors).withColumn("human_score", F.expr("human_score + 0"))
+        normalized = scores.withColumn("human_score", F.expr("human_score + 0"))
         windows = summarize(
-            first_occurrences(usable, scores.columns),
+            first_occurrences(_usable(normalized, self._detectors), scores.columns),
             ["detector_id", F.window("scored_at", WINDOW, SLIDE)],
             scored="count(*)",
             flagged="count_if(human_score < threshold)",
         )
-        return derive(windows, window_start="window.start", flag_rate="flagged / scored").drop("window")
+        rates = derive(windows, window_start="window.start", flag_rate="flagged / scored")
+        return rates.drop("window")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._rates.upsert(batch)

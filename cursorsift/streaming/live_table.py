@@ -79,7 +79,7 @@ class LiveTable(ABC):
         """The current result."""
 
     def follow(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start updating at an interval such as ``"1 minute"``, or else until the input runs out."""
+        """Start updating at an interval such as ``"1 minute"``; without one, until caught up."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):

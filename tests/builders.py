@@ -80,7 +80,7 @@ def record(traj_id: int | str, path: Sequence[Triple], label: int | None = None)
     return f"{traj_id} {points} 900,50.5" + ("" if label is None else f" {label}")
 
 
-def deliver(folder: Path, dataset: str, delivery: int, lines: Iterable[str], end: str = "\n") -> str:
+def deliver(folder: Path, dataset: str, delivery: int, lines: list[str], end: str = "\n") -> str:
     """Put one file into a delivery folder."""
     target = folder / f"dataset={dataset}" / f"delivery={delivery}"
     target.mkdir(parents=True)

@@ -86,9 +86,10 @@ def test_profiles_and_styles_of_attempts_that_do_not_vary(spark, labels):
     attempts = attempts_of(spark, [GOLDEN_PATH] * len(labels), labels)
     table = extract_features(attempts, ["v_mean", "duration"])
     members, _ = styles.cluster_machine_styles(attempts)
+    places, _ = profiles.feature_projection(table)
 
     assert tuples(profiles.feature_correlation(table)) == [("duration", "v_mean", None)]
-    assert [row[2:] for row in tuples(profiles.feature_projection(table)[0])] == [(0, 0)] * len(labels)
+    assert [row[2:] for row in tuples(places)] == [(0, 0)] * len(labels)
     assert [row[2] for row in tuples(profiles.novelty_scores(table)[0])] == [None] * len(labels)
     assert [row[1:] for row in tuples(members)] == [(0, 0)] * labels.count(0)
 
@@ -147,7 +148,8 @@ def test_a_blend_without_labels_has_no_opinion(spark, odd_tables):
 
 
 def test_confidence_intervals_match_resampling_the_attempts(spark, odd_tables):
-    counts = {row[0]: row[1:5] for row in tuples(run_sql(odd_tables, evaluation_sql.CONFUSION_COUNTS))}
+    confusion = tuples(run_sql(odd_tables, evaluation_sql.CONFUSION_COUNTS))
+    counts = {row[0]: row[1:5] for row in confusion}
     intervals = tuples(evaluation.score_confidence_interval(spark, odd_tables))
     rng = np.random.default_rng(0)
 

@@ -1,6 +1,5 @@
 """The batch jobs: what they write, and how they bear reruns and sudden stops."""
 
-import random
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,7 +13,7 @@ from cursorsift.models.detector import Detector
 from cursorsift.plans import records_sql
 from cursorsift.sources.tables import read_table, small_table
 from cursorsift.sources.verdicts import export_predictions, read_flagged_ids
-from tests.builders import deliver, frame, labeled_paths, read_rows, record
+from tests.builders import deliver, labeled_paths, read_rows, record
 from tests.comparison import assert_same_rows, f_score, run_sql, tuples
 from tests.failures import SimulatedStop, stop_before_publishing
 from tests.odd_rows import GOLDEN_PATH, NOON
@@ -74,7 +73,7 @@ def test_scoring_resumes_without_refitting_losing_or_doubling(spark, files, tmp_
     assert batch_scoring.read_finished_verdicts(spark, str(tmp_path)).count() == 20
     finished = set((tmp_path / "verdicts" / "delivery=1").iterdir())
 
-    with mock.patch.object(batch_scoring, "train", side_effect=AssertionError("refitted")):
+    with mock.patch.object(batch_scoring, "fit_and_save", side_effect=AssertionError("refitted")):
         resumed = tuples(batch_scoring.score_deliveries(*job))
     in_one_go = batch_scoring.score_deliveries(spark, files, str(tmp_path / "other"), *job[3:])
 
@@ -121,9 +120,9 @@ def test_upserts_survive_a_stop_a_repeat_and_a_late_delivery(spark, tmp_path):
 
 def test_reviews_may_come_in_any_order_twice_or_be_cut_short(spark, odd_tables, tmp_path):
     attempts = read_table(spark, odd_tables, "attempts")
-    newest_first = sorted(read_rows(odd_tables, "label_reviews"), key=lambda r: r[3], reverse=True)
-    newer = frame(spark, "label_reviews", [r for r in newest_first if r[3] > NOON + timedelta(hours=1)])
-    older = frame(spark, "label_reviews", [r for r in newest_first if r[3] <= NOON + timedelta(hours=2)])
+    reviews = read_table(spark, odd_tables, "label_reviews")
+    newer = reviews.where(f"reviewed_at > TIMESTAMP_NTZ'{NOON + timedelta(hours=1)}'")
+    older = reviews.where(f"reviewed_at <= TIMESTAMP_NTZ'{NOON + timedelta(hours=2)}'")
 
     copy = ReviewedAttempts(spark, str(tmp_path))
     copy.add_attempts(attempts)
@@ -144,7 +143,7 @@ def test_reviews_may_come_in_any_order_twice_or_be_cut_short(spark, odd_tables,
 @pytest.mark.parametrize("table_format", ["csv", "parquet"])
 def test_exported_verdicts_read_back_and_a_rerun_replaces_them(spark, tmp_path, table_format):
     schema = "detector_id bigint, traj_id bigint, human_score double, predicted_label int"
-    runs = [(1, 10, random.Random(1).random(), 0), (1, 11, 0.9, 1), (2, 10, 1.0, 1)], [(3, 5, 1.0, 1)]
+    runs = [(1, 10, 1 / 3, 0), (1, 11, 0.9, 1), (2, 10, 1.0, 1)], [(3, 5, 1.0, 1)]
     for rows in runs:
         verdicts = small_table(spark, rows, schema)
         written = export_predictions(verdicts, str(tmp_path), table_format, per_detector=True)
@@ -163,17 +162,20 @@ def test_every_attempt_is_exported_or_reported_as_left_out(spark, odd_tables, tm
 def test_the_audit_of_submissions_counts_what_the_ranking_ignores(spark, odd_tables, tmp_path):
     reports.score_submissions(spark, odd_tables, str(tmp_path))
     audit = {row.submission: row for row in spark.read.parquet(str(tmp_path / "audit")).collect()}
-    assert (audit["only nulls"].null_ids, audit[""].repeated_ids, audit[" "].unknown_ids) == (1, 1, 1)
+    assert audit["only nulls"].null_ids == audit[""].repeated_ids == audit[" "].unknown_ids == 1
 
 
 def test_the_command_line_judges_plain_files(spark, files, tmp_path, capsys):
-    labeled, unlabeled = (f"{files}/dataset={name}/delivery=1/records.txt" for name in ("train", "fresh"))
+    labeled = f"{files}/dataset=train/delivery=1/records.txt"
+    unlabeled = f"{files}/dataset=fresh/delivery=1/records.txt"
     cli.main(["detect-files", labeled, unlabeled, str(tmp_path), "--table-format", "csv"])
+    cli.main(["predict", str(tmp_path / "model"), unlabeled, str(tmp_path / "again")])
     machines = {i for i in range(20) if TEST_LABELS[i] == 0}
 
     assert "predicted_label" in capsys.readouterr().out
     assert "traj_id,human_score,predicted_label" in text_in(tmp_path / "verdicts")
     assert {row.traj_id for row in read_flagged_ids(spark, str(tmp_path)).collect()} >= machines
+    assert text_in(tmp_path / "again" / "flagged") == text_in(tmp_path / "flagged")
 
 
 def test_the_command_line_runs_a_named_query(spark, odd_tables, tmp_path):

@@ -51,7 +51,7 @@ def forest(spark, table, tmp_path_factory):
 
 def test_walking_the_boosted_trees_gives_the_models_scores(spark, table, boosted):
     detector, folder = boosted
-    nodes = by_tree(trees.boosted_tree_table(spark, folder).collect())
+    nodes = by_tree(trees.tree_table(spark, folder).collect())
     assert_sound_trees(nodes, SMALL_BOOSTED)
     for row in detector.add_score(table).collect():
         log_odds = sum(trail[-1].leaf_value for trail in trails(nodes, row))
@@ -60,7 +60,7 @@ def test_walking_the_boosted_trees_gives_the_models_scores(spark, table, boosted
 
 def test_contributions_equal_those_of_a_walk_down_the_forest(spark, attempts, table, forest):
     detector, folder = forest
-    nodes = by_tree(trees.forest_tree_table(spark, folder).collect())
+    nodes = by_tree(trees.tree_table(spark, folder).collect())
     assert_sound_trees(nodes, SMALL_FOREST)
     explained = explain_verdicts(attempts, detector, trees.read_nodes(spark, folder))
 

@@ -12,13 +12,14 @@ from tests.comparison import tuples
 def squared_distance(point, start, end) -> Fraction:
     chord = (end[0] - start[0], end[1] - start[1])
     offset = (point[0] - start[0], point[1] - start[1])
-    along = Fraction(offset[0] * chord[0] + offset[1] * chord[1], chord[0] ** 2 + chord[1] ** 2 or 1)
-    share = min(max(along, 0), 1)
+    along = offset[0] * chord[0] + offset[1] * chord[1]
+    share = min(max(Fraction(along, chord[0] ** 2 + chord[1] ** 2 or 1), 0), 1)
     return (offset[0] - share * chord[0]) ** 2 + (offset[1] - share * chord[1]) ** 2
 
 
 def corners(path, start, end) -> set[int]:
-    distances = {i: squared_distance(path[i], path[start], path[end]) for i in range(start + 1, end)}
+    between = range(start + 1, end)
+    distances = {i: squared_distance(path[i], path[start], path[end]) for i in between}
     farthest = max(distances, key=distances.get, default=None)
     if farthest is None or distances[farthest] <= 15**2:
         return {start, end}

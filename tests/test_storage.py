@@ -54,7 +54,7 @@ def test_publishing_never_replaces_a_file(spark, tmp_path):
 
 @pytest.mark.usefixtures("large_files")
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_a_change_rewrites_only_the_files_with_its_keys(spark, tmp_path, monkeypatch, broadcast_keys):
+def test_only_files_with_a_changed_key_are_rewritten(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", broadcast_keys)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     assert tuples(table.read()) == []

@@ -85,7 +85,8 @@ def test_live_verdicts_equal_those_of_the_saved_model_in_batch(spark, odd_tables
         inbox = arrive(tmp_path / "in", odd_tables, half)
         live = jobs.score_attempts(spark, inbox, str(tmp_path)).run()
 
-    log, challenges = (read_table(spark, odd_tables, name) for name in ("pointer_log", "challenges"))
+    log = read_table(spark, odd_tables, "pointer_log")
+    challenges = read_table(spark, odd_tables, "challenges")
     whole = assemble_trajectories(log, challenges).selectExpr("*", "size(points) AS size")
     assert_same_rows(tuples(live), tuples(detector.classify(whole, ["traj_id", "size"])))
 
@@ -94,8 +95,8 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     def sessions_after(*minutes: int) -> list[tuple]:
         rows = [(m // 8, m, 1, 0, 0, 0, NOON.replace(minute=m), NOON) for m in minutes]
         add_file(tmp_path / "in", "pointer_log", rows)
-        sessions = jobs.device_sessions(spark, str(tmp_path / "in"), str(tmp_path)).run()
-        return sorted((first.minute, last.minute, *rest) for _, first, last, *rest in tuples(sessions))
+        sessions = tuples(jobs.device_sessions(spark, str(tmp_path / "in"), str(tmp_path)).run())
+        return sorted((first.minute, last.minute, *rest) for _, first, last, *rest in sessions)
 
     assert sessions_after(1, 11, 12, 30) == [(1, 1, 1, 1), (11, 12, 1, 2), (30, 30, 1, 1)]
     assert sessions_after(6, 12) == [(1, 12, 2, 4), (30, 30, 1, 1)]
