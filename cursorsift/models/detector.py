@@ -94,7 +94,7 @@ class Detector:
         return cls(preset, model)
 
 
-def _estimator(preset: Preset) -> GBTClassifier | RandomForestRegressor:
+def _estimator(preset: Preset, tasks: int) -> GBTClassifier | RandomForestRegressor:
     shared = {
         "featuresCol": _VECTOR,
         "predictionCol": _PREDICTION,
@@ -103,6 +103,8 @@ def _estimator(preset: Preset) -> GBTClassifier | RandomForestRegressor:
         "featureSubsetStrategy": str(preset.features_per_split),
         "subsamplingRate": preset.row_share,
         "seed": preset.seed,
+        # Room for more histograms saves passes, which is worth its memory only on large inputs.
+        "maxMemoryInMB": min(16 * tasks, 256),
     }
     if preset.learner == "forest":
         return RandomForestRegressor(numTrees=preset.trees, **shared)
@@ -131,8 +133,9 @@ def train(features: DataFrame, preset: Preset, require_both_labels: bool = True)
         size, has_both = rows.selectExpr("count(*)", "min(label) < max(label)").first()
         if not size or (require_both_labels and not has_both):
             raise ValueError("training needs attempts of both labels")
-        dealt = rows.repartition(_training_tasks(size), "traj_id")
-        model = _estimator(preset).fit(dealt.sortWithinPartitions(*rows.columns))
+        tasks = _training_tasks(size)
+        laid_out = rows.repartition(tasks, "traj_id").sortWithinPartitions(*rows.columns)
+        model = _estimator(preset, tasks).fit(laid_out)
     finally:
         rows.unpersist()
 
