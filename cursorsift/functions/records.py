@@ -53,10 +53,14 @@ def first_fault(labeled: str) -> str:
 
 
 def decode_points(text: str) -> str:
-    """The points of a well-formed ``x,y,t;x,y,t;`` list, in written order."""
-    numbers = f"try_cast(split(replace(btrim({text}, ';'), ';', ','), ',') AS array<int>)"
-    point = "named_struct('x', get(flat, i), 'y', get(flat, i + 1), 't', bigint(get(flat, i + 2)))"
-    return bind("flat", numbers, f"transform(sequence(0, size(flat) - 1, 3), i -> {point})")
+    """The points of a well-formed ``x,y,t;x,y,t;`` list, in written order.
+
+    With brackets for its semicolons the list is JSON, which Spark parses faster than it splits.
+    """
+    bracketed = f"'[[' || replace(btrim({text}, ';'), ';', '],[') || ']]'"
+    options = "map('allowNumericLeadingZeros', 'true')"
+    triples = f"from_json({bracketed}, 'array<array<int>>', {options})"
+    return f"transform({triples}, p -> struct(p[0] AS x, p[1] AS y, bigint(p[2]) AS t))"
 
 
 def decode_target(text: str, axis: str) -> str:

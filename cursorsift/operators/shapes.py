@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cursorsift.functions.arrays import bind, denoise, first, last, total, without_last
+from cursorsift.functions.arrays import bind, denoise, first, last, total
 from cursorsift.functions.attempts import PATH
 from cursorsift.operators.columns import derive
 from cursorsift.operators.motion import ID, with_steps
@@ -24,35 +24,33 @@ def with_shape(attempts: DataFrame, keep: Sequence[str] = ID, samples: int = SAM
     The shape is ``samples`` positions, evenly spaced along the path and taken relative to its
     start, so that shifted copies have the very same shape. One walk along the steps finds them.
     """
-    steps = derive(
-        with_steps(attempts, keep).where("size(path) > 0"),
-        x0=first("xs"),
-        y0=first("ys"),
-        from_x=without_last("xs"),
-        from_y=without_last("ys"),
-        path_len=total("dist"),
-    )
-    gaps = samples - 1
-    share = f"(p.path_len * k / {gaps} - walk.travelled) / s.dist"
+    paths = with_steps(attempts, keep).where("size(path) > 0")
+    spacing = f"{total('dist')} / {samples - 1}"
+    steps = derive(paths, x0=first("xs"), y0=first("ys"), spacing=spacing)
+
+    share = "(k * p.spacing - walk.travelled) / length"
     position = f"""struct(
-        s.from_x - p.x0 + s.dx * ({share}) AS x, s.from_y - p.y0 + s.dy * ({share}) AS y
+        p.xs[walk.step] - p.x0 + p.dx[walk.step] * ({share}) AS x,
+        p.ys[walk.step] - p.y0 + p.dy[walk.step] * ({share}) AS y
     )"""
-    last_due = f"least(int({gaps} * (walk.travelled + s.dist) / p.path_len), {gaps - 1})"
+    last_due = f"least(int((walk.travelled + length) / p.spacing), {samples - 2})"
     advance = f"""struct(
-        walk.travelled + s.dist AS travelled,
-        if({last_due} < size(walk.found),
+        walk.step + 1 AS step,
+        walk.travelled + length AS travelled,
+        if(length = 0 OR {last_due} < size(walk.found),
            walk.found,
            walk.found || transform(sequence(size(walk.found), {last_due}), k -> {position})
         ) AS found
     )"""
-    end = f"struct({last('xs')} - x0 AS x, {last('ys')} - y0 AS y)"
+    nothing = "CAST(array() AS array<struct<x:double,y:double>>)"
+    end = f"struct({last('p.xs')} - p.x0 AS x, {last('p.ys')} - p.y0 AS y)"
     walk = f"""aggregate(
-        filter(arrays_zip(from_x, from_y, dx, dy, dist), s -> s.dist > 0),
-        struct(0D AS travelled, CAST(array() AS array<struct<x:double,y:double>>) AS found),
-        (walk, s) -> {advance},
+        dist,
+        struct(0 AS step, 0D AS travelled, {nothing} AS found),
+        (walk, length) -> {advance},
         walk -> walk.found || array_repeat({end}, {samples} - size(walk.found))
     )"""
-    shape = bind("p", "struct(x0, y0, path_len)", walk)
+    shape = bind("p", "struct(xs, ys, dx, dy, x0, y0, spacing)", walk)
     return steps.selectExpr(*keep, "x0", "y0", f"{shape} AS shape")
 
 

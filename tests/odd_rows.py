@@ -94,6 +94,7 @@ _TRAIN_LINES = [
     (3, "900 1,1,1 5,5 1"),
     (4, "900 broken 5,5 1"),
     (4, f"{10**18 - 1} -{BIG},{BIG},-{BIG};007,-0,0; {BIG}.5,0.000001 0"),
+    (4, "901 -007,000,-000;010,-09,000000001 00.50,-007 1"),
     (40, None),
 ]
 
