@@ -37,6 +37,7 @@ _JOBS = {
     "compare": training.compare_models,
     "stack": training.stack_models,
     "rank-features": training.rank_features,
+    "weigh-families": training.weigh_families,
     "eliminate-features": training.eliminate_features,
     "tune-boosting": training.tune_boosting,
     "explain": training.explain_verdicts,

@@ -65,9 +65,9 @@ def score_deliveries(
 
     lines = read_deliveries(spark, input_folder, dataset)
     records = latest_records(validate_records(lines), per_delivery=True)
-    verdicts = detector.classify(
-        derive(records, size="bigint(size(points))"), ["delivery", "traj_id", "size"]
-    ).withColumnRenamed("size", "n_points")
+    sized = derive(records, path_size="bigint(size(points))")
+    judged = detector.classify(sized, ["delivery", "traj_id", "path_size"])
+    verdicts = judged.withColumnRenamed("path_size", "n_points")
 
     for delivery in present:
         if stop_before is not None and delivery >= stop_before:

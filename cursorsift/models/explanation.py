@@ -1,16 +1,25 @@
-"""Why the forest gave a score: its split into contributions of the feature families."""
+"""What the feature families do for a model: in each single score, and in its overall accuracy."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursorsift.functions.arrays import pairwise, total
+from cursorsift.functions.metrics import f_score
 from cursorsift.models.detector import Detector
 from cursorsift.operators.columns import derive, summarize
-from cursorsift.operators.features import FAMILIES, extract_features
+from cursorsift.operators.evaluation import CLASS_SIZES, FLAGGED
+from cursorsift.operators.features import FAMILIES, FAMILY_OF, extract_features, filled_array
 
 # About 30 MB of leaves. A larger forest is joined by shuffle instead.
 MAX_BROADCAST_NODES = 800_000
 
+# Rows swap features within random circles of about this size, so no task sees them all.
+_CIRCLE_SIZE = 1000
+
+
+def _families_of(detector: Detector) -> list[str]:
+    return list(dict.fromkeys(FAMILY_OF[name] for name in detector.preset.features))
+
 
 def _leaf_credits(nodes: DataFrame, families: dict[str, tuple[str, ...]]) -> DataFrame:
     """Per leaf: how much of the way from its root's value to its own is due to each family."""
@@ -37,11 +46,7 @@ def explain_verdicts(attempts: DataFrame, forest: Detector, nodes: DataFrame) ->
     """
     if forest.preset.learner != "forest":
         raise ValueError("only a forest's score is a mean of node values")
-    families = {
-        f"from_{family}": names
-        for family, names in FAMILIES.items()
-        if not set(names).isdisjoint(forest.preset.features)
-    }
+    families = {f"from_{family}": FAMILIES[family] for family in _families_of(forest)}
     credits = _leaf_credits(nodes, families)
     if forest.model.totalNumNodes <= MAX_BROADCAST_NODES:
         credits = F.broadcast(credits)
@@ -56,3 +61,37 @@ def explain_verdicts(attempts: DataFrame, forest: Detector, nodes: DataFrame) ->
         base_score="avg(root_value)",
         **{column: f"avg({column})" for column in families},
     )
+
+
+def family_importance(held_out: DataFrame, detector: Detector) -> DataFrame:
+    """How much worse a detector does on held-out features when one family tells it nothing.
+
+    Family by family, each row takes that family's values from a random other row. Moving a whole
+    family at once keeps its features from standing in for each other. The row ``none`` has the
+    Brier loss and score with nothing moved, which the other rows are compared with.
+    """
+    names = detector.preset.features
+    circles = max(held_out.count() // _CIRCLE_SIZE, 1)
+    rows = derive(held_out, draw="xxhash64(traj_id)", own=filled_array(names)).drop(*names)
+    circle = f"OVER (PARTITION BY pmod(draw, {circles}) ORDER BY draw)"
+    paired = derive(rows, other=f"coalesce(lead(own) {circle}, first(own) {circle})")
+
+    families = ", ".join(map(repr, ["none", *_families_of(detector)]))
+    mixed = derive(
+        derive(paired, family=f"explode(array({families}))"),
+        threshold=f"{detector.preset.threshold!r}D",
+        **{n: f"if(family = '{FAMILY_OF[n]}', other[{i}], own[{i}])" for i, n in enumerate(names)},
+    )
+    counts = summarize(
+        detector.add_score(mixed),
+        ["family"],
+        brier="avg(pow(human_score - label, 2))",
+        **CLASS_SIZES,
+        **FLAGGED,
+    )
+    measured = counts.selectExpr("family", "brier", f"{f_score(fn='machines - tp')} AS score")
+    return derive(
+        measured,
+        brier_increase="brier - max(if(family = 'none', brier, NULL)) OVER ()",
+        score_drop="max(if(family = 'none', score, NULL)) OVER () - score",
+    )

@@ -43,6 +43,11 @@ def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.rank_features(spark, sf_dir, scratch_folder(spark, "ranking"))
 
 
+def family_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much held-out accuracy the forest owes to each feature family."""
+    return training.weigh_families(spark, sf_dir, scratch_folder(spark, "families"), FOREST)
+
+
 def eliminate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From 61 features to 42 by refitting the forest, with the held-out cost of each cut."""
     return training.eliminate_features(spark, sf_dir, scratch_folder(spark, "elimination"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cursorsift.models import selection, trees, validation
 from cursorsift.models.detector import Detector, train
-from cursorsift.models.explanation import explain_verdicts
+from cursorsift.models.explanation import explain_verdicts, family_importance
 from cursorsift.models.self_training import self_train
 from cursorsift.models.stacking import Stack, stack_models
 from cursorsift.operators.features import FAMILY_OF
@@ -75,6 +75,19 @@ def test_contributions_equal_those_of_a_walk_down_the_forest(spark, attempts, ta
         assert actual == pytest.approx(expected, abs=1e-9)
 
 
+def test_only_the_family_that_carries_the_label_is_important(table):
+    relabeled = table.withColumn("label", F.expr("int(coalesce(dt_std, 0) > 1)"))
+    preset = replace(SMALL_FOREST, features=("dt_std", "x_first"), features_per_split=2)
+    fitting, held_out = validation.holdout_split(relabeled)
+    losses = family_importance(held_out, train(fitting, preset))
+    rows = {row.family: row for row in losses.collect()}
+
+    assert set(rows) == {"none", "timing", "position"}
+    assert rows["none"].score > 90 and rows["none"].score_drop == 0
+    assert rows["timing"].brier_increase > 0.2 and rows["timing"].score_drop > 40
+    assert abs(rows["position"].brier_increase) < 0.02
+
+
 @pytest.mark.parametrize("model", ["boosted", "forest"])
 def test_a_loaded_detector_equals_the_saved_one(spark, attempts, model, request):
     detector, folder = request.getfixturevalue(model)
