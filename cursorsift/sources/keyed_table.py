@@ -5,15 +5,18 @@ keys, and then publishes a numbered commit that lists the table's files. Readers
 commit, so they never see a half-done change. A table has one writer at a time.
 """
 
+import operator
 import posixpath
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from cursorsift.sources.storage import Folder
 from cursorsift.sources.tables import empty_table
@@ -28,6 +31,8 @@ MAX_BROADCAST_KEYS = 500_000
 # Replaced files stay for this many further commits, for readers that are still using them.
 GRACE_COMMITS = 10
 
+_STRETCHES = 32
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -43,22 +48,35 @@ class _Commit:
     def small_files(self) -> set[str]:
         return {name for name, size in self.files.items() if size < SMALL_FILE_BYTES}
 
+    @property
+    def large_files(self) -> set[str]:
+        return self.files.keys() - self.small_files
+
 
-def span_of(rows: DataFrame, column: str) -> tuple[Column, int]:
-    """A filter for the range of ``column`` in ``rows``, and the number of those rows.
+def _stretches_of(keys: DataFrame, column: str) -> tuple[Column, int]:
+    """A filter for the stretches of ``column`` in which ``keys`` lie, and the number of keys.
 
-    On a scan, the filter lets Parquet skip the row groups that lie outside the range.
+    On a scan it lets Parquet skip the row groups outside them. A single range would cover the whole
+    table as soon as one key is far off, as a time from a wrong clock is.
     """
-    summary = rows.selectExpr(f"string(min({column}))", f"string(max({column}))", "count(*)")
-    *ends, size = summary.first()
-    low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
-    return F.col(column).between(low, high), size
+    kind = keys.schema[column].dataType
+    place = f"double(timestamp({column}))" if kind == TimestampNTZType() else f"double({column})"
+    low, high, size = keys.selectExpr(f"min({place})", f"max({place})", "count(*)").first()
+    if not size:
+        return F.lit(False), 0
+    stretch = F.expr(f"width_bucket({place}, {low!r}D, {high!r}D, {_STRETCHES})")
+    ends = keys.groupBy(stretch).agg(F.min(column).cast("string"), F.max(column).cast("string"))
+    inside = (
+        F.col(column).between(F.lit(start).cast(kind), F.lit(end).cast(kind))
+        for _, start, end in ends.collect()
+    )
+    return reduce(operator.or_, inside), size
 
 
 class KeyedTable:
     """Rows of ``schema`` under ``folder``. Several rows may share a key; they change together.
 
-    Name first the key column in which one change's values lie closest together.
+    The first key column is a number or a time, in which one change's keys mostly lie close.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -83,6 +101,17 @@ class KeyedTable:
         files, keys = self._locate(self._latest(), keys)
         return self._scan(files).join(keys, self._key, "left_semi")
 
+    def narrow_to(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with one of ``keys``, and what others only a shuffle could rule out."""
+        commit = self._latest()
+        if not commit.large_files:
+            return self._scan(commit.files)
+        nearby, size = _stretches_of(keys, self._key[0])
+        rows = self._scan(commit.files).where(nearby)
+        if size > MAX_BROADCAST_KEYS:
+            return rows
+        return rows.join(F.broadcast(keys.selectExpr(*self._key)), self._key, "left_semi")
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside the stored ones."""
         base = self._latest()
@@ -128,14 +157,14 @@ class KeyedTable:
     def _locate(self, commit: _Commit, keys: DataFrame) -> tuple[set[str], DataFrame]:
         """The files that may hold one of ``keys``, and the keys ready to be joined with them."""
         keys = keys.selectExpr(*self._key)
-        large = commit.files.keys() - commit.small_files
+        large = commit.large_files
         if not large:
             return commit.small_files, keys
 
-        in_range, size = span_of(keys, self._key[0])
+        nearby, size = _stretches_of(keys, self._key[0])
         if size <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
-        stored = self._scan(large).where(in_range).select(*self._key, "_metadata.file_name")
+        stored = self._scan(large).where(nearby).select(*self._key, "_metadata.file_name")
         hits = stored.join(keys, self._key, "left_semi").select("file_name").distinct()
         found = {row.file_name for row in hits.collect()}
         holders = {name for name in large if posixpath.basename(name) in found}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.operators.pointer_log import challenge_outcomes
-from cursorsift.sources.keyed_table import KeyedTable, span_of
+from cursorsift.sources.keyed_table import KeyedTable
 from cursorsift.streaming.live_table import LiveTable, cached
 
 _ARRIVALS = "traj_id bigint, seq int, received_at timestamp_ntz"
@@ -38,8 +38,7 @@ class LiveOutcomes(LiveTable):
         earlier = self._outcomes.lookup(touched).select("traj_id", "issued_at")
         issued = earlier.union(batch.where("issued_at IS NOT NULL").select(earlier.columns))
         with cached(issued.distinct()) as challenges:
-            in_range, _ = span_of(challenges, "traj_id")
-            arrivals = self._arrivals.read().where(in_range)
+            arrivals = self._arrivals.narrow_to(challenges)
             self._outcomes.replace(challenges, challenge_outcomes(challenges, arrivals))
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.skew import salted_join
-from cursorsift.sources.keyed_table import KeyedTable, span_of
+from cursorsift.sources.keyed_table import KeyedTable
 from cursorsift.streaming.live_table import LiveTable, cached
 
 # A longer silence ends a session.
@@ -84,8 +84,7 @@ class LiveSessions(LiveTable):
         )
         covered = f"explode(sequence({_slot('first_moved_at')}, {_slot('last_moved_at')}))"
         slots = derive(sessions.select(_SPAN), slot=covered)
-        in_range, _ = span_of(slots, "slot")
-        activity = self._activity.read().where(in_range)
+        activity = self._activity.narrow_to(slots)
         rows = salted_join(activity, slots, ["device_id", "slot"], spread_by="traj_id, seq")
         per_attempt = summarize(rows, [*_SPAN, "traj_id"], points="count(DISTINCT seq)")
         return summarize(per_attempt, _SPAN, attempts="count(*)", points="sum(points)")

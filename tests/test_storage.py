@@ -69,6 +69,18 @@ def test_only_files_with_a_changed_key_are_rewritten(spark, tmp_path, monkeypatc
     assert table.note == ["first"]
 
 
+@pytest.mark.usefixtures("large_files")
+def test_one_stray_key_does_not_widen_a_scan_to_the_whole_table(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.append(rows(spark, *((i, "x") for i in range(1000))))
+    keys = rows(spark, (-(2**63), None), (990, None), (992, None))
+
+    assert tuples(table.narrow_to(keys).select("id")) == [(990,), (992,)]
+    assert tuples(table.narrow_to(keys.limit(0))) == []
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 0)
+    assert tuples(table.narrow_to(keys).select("id")) == [(990,), (991,), (992,)]
+
+
 def test_a_change_that_stops_before_its_commit_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(rows(spark, (1, "old")), note=1)
