@@ -29,7 +29,11 @@ def _positions(seq: str, gauges: str) -> str:
 
 
 def with_steps(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
-    """The ``keep`` columns, the ``path`` and arrays of its coordinates and of its steps."""
+    """The ``keep`` columns, the ``path``, ``n_steps`` and these arrays:
+
+    * per point: ``xs``, ``ys`` and ``ts``, as doubles, which hold nine digits exactly;
+    * per step: ``seq``, ``dx``, ``dy``, ``dt``, the length ``dist`` and the mean time ``t_mid``.
+    """
     paths = attempts.selectExpr(*keep, f"{PATH} AS path")
     coordinates = derive(
         paths,
@@ -50,7 +54,13 @@ def with_steps(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
 
 
 def with_motion(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
-    """As ``with_steps``, plus arrays of velocities, accelerations, headings and turns."""
+    """As ``with_steps``, plus these arrays:
+
+    * per timed step: ``timed_seq``, ``timed_mid``, ``v``, ``vx`` and ``vy``;
+    * per two consecutive timed steps if their time advances: ``paced_seq``, ``a``, ``ax``, ``ay``;
+    * per moving step: ``moving_seq``, ``moving_dx``, ``moving_dy`` and ``heading``;
+    * per two consecutive moving steps: ``cross_product``, ``dot_product`` and ``turn``.
+    """
     first_order = derive(
         with_steps(attempts, keep),
         timed_seq=_positions("seq", "dt"),
@@ -118,8 +128,8 @@ def step_velocity(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
 def step_acceleration(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     """Change of speed and velocity from each timed step to the next, where time advances."""
     rows = unnest(with_motion(attempts, keep), keep, seq="paced_seq", a="a", ax="ax", ay="ay")
-    rates = (f"{denoise(name)} AS {name}" for name in ("a", "ax", "ay"))
-    return rows.selectExpr(*keep, "seq", *rates)
+    changes = (f"{denoise(name)} AS {name}" for name in ("a", "ax", "ay"))
+    return rows.selectExpr(*keep, "seq", *changes)
 
 
 def step_heading(attempts: DataFrame, keep: Sequence[str] = ID) -> DataFrame:

@@ -35,7 +35,7 @@ def with_group_totals(
     """Add aggregates of each row's group, as a window would, without gathering the group.
 
     Each keyword is a pair of ``min``, ``max`` or ``sum`` and the expression to apply it to.
-    ``rows`` is read twice.
+    ``by`` must be free of nulls. ``rows`` is read twice.
     """
     salted = _salted(rows, spread_by)
     key = [*by, "_salt"]

@@ -102,7 +102,7 @@ class KeyedTable:
         return self._scan(files).join(keys, self._key, "left_semi")
 
     def narrow_to(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with one of ``keys``, and what others only a shuffle could rule out."""
+        """At least the stored rows with one of ``keys``. It never shuffles, so keys may be hot."""
         commit = self._latest()
         if not commit.large_files:
             return self._scan(commit.files)

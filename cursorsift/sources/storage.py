@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     A temporary folder stands in only on a single machine, and only if the session names none.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cursorsift-")
-    if context.getCheckpointDir() is None:
+    # The context reads the setting only at its start, but a session may be given it later.
+    if posixpath.normpath(urlparse(folder).path) not in (in_use or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

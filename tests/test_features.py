@@ -7,10 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cursorsift.operators import motion, segments, shapes
+from cursorsift.operators.columns import derive
 from cursorsift.operators.features import FAMILIES, FEATURES_42, FEATURES_61, extract_features
+from cursorsift.operators.pointer_log import assemble_trajectories
 from cursorsift.sources.tables import read_table
 from tests.builders import BIG, attempts_of
-from tests.comparison import plan_of, tuples
+from tests.comparison import assert_same_rows, plan_of, tuples
 from tests.odd_rows import GOLDEN_PATH
 
 # Worked out by hand for GOLDEN_PATH, in the order of each family's features.
@@ -76,6 +78,15 @@ def test_shifting_changes_nothing_and_slowing_down_scales_the_rates(spark, origi
             assert plain[name] == (slow[name] and pytest.approx(factor * slow[name]))
 
 
+@given(paths)
+def test_assembling_undoes_exploding(spark, some_paths):
+    attempts = attempts_of(spark, some_paths)
+    log = derive(motion.explode_points(attempts), received_at="TIMESTAMP_NTZ'2024-05-06'")
+    assembled = assemble_trajectories(log.union(log).repartition(3, "t"), attempts)
+    expected = attempts.where("size(points) > 0").selectExpr("traj_id", "points", "0L", "target_x")
+    assert_same_rows(tuples(assembled.drop("target_y")), tuples(expected))
+
+
 def test_turns_keep_their_sign_at_extreme_coordinates(spark):
     there = [(-BIG, -BIG, 0), (BIG, BIG - 1, 1)]
     returns = [(-BIG, -BIG, 2), (-BIG + 1, -BIG + 1, 2), (-BIG + 1, -BIG, 2)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cursorsift.models import selection, trees, validation
 from cursorsift.models.detector import Detector, train
 from cursorsift.models.explanation import explain_verdicts, family_importance
+from cursorsift.models.presets import BOOSTED, FOREST
 from cursorsift.models.self_training import self_train
 from cursorsift.models.stacking import Stack, stack_models
 from cursorsift.operators.features import FAMILY_OF
@@ -49,6 +50,17 @@ def forest(spark, table, tmp_path_factory):
     return saved(spark, table, SMALL_FOREST, tmp_path_factory.mktemp("forest"))
 
 
+def test_the_presets_settings_reach_the_learners(boosted, forest):
+    gbdt, bagged = boosted[0].model, forest[0].model
+    assert (BOOSTED.trees, BOOSTED.min_split_rows, FOREST.trees) == (50, 50, 100)
+    assert (gbdt.numFeatures, gbdt.getFeatureSubsetStrategy()) == (61, "15")
+    assert (gbdt.getStepSize(), gbdt.getSubsamplingRate()) == (0.01, 0.7)
+    assert (gbdt.getMaxDepth(), gbdt.getMinInstancesPerNode()) == (9, 4)
+    assert gbdt.getLossType() == "logistic"
+    assert (bagged.numFeatures, bagged.getFeatureSubsetStrategy()) == (42, "30")
+    assert (bagged.getBootstrap(), bagged.getSubsamplingRate()) == (True, 1)
+
+
 def test_walking_the_boosted_trees_gives_the_models_scores(spark, table, boosted):
     detector, folder = boosted
     nodes = by_tree(trees.tree_table(spark, folder).collect())

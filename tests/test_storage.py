@@ -31,6 +31,14 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert Path(scratch_folder(spark, "trial")).parent == named
 
 
+def test_a_shared_folder_named_after_the_start_is_used_too(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    materialize(session.range(5))
+    assert list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
