@@ -1,129 +1,152 @@
 """Replays disguised by slight jitter or a changed tempo.
 
 Two paths with equally many points are *near copies* if, once both start at the origin, no point
-differs from its counterpart by more than a tolerance in x or in y. The search is exact and avoids
-comparing all pairs:
+differs from its counterpart by more than a tolerance in x or in y. The search misses none, and
+never lists all pairs:
 
 1. Exact copies are matched by digest, and only one of each set goes on.
-2. Paths are filed in grid cells by their length and two landmark points. A path *probes* every
-   cell in which a near copy of it could lie.
-3. It is compared with a handful of each probed cell's members, which in a small cell is all of
-   them. In a swarm of jittered copies the handful holds a match, and the search for it ends.
-4. Crowded cells that still have unmatched probes are cut by two more landmarks, and so on. What is
-   left after the last cut is compared in full, in blocks spread over the cluster.
+2. Paths are filed in buckets by their length and by the grid cell of a few landmark points.
+3. Each path looks for a match in its own part of its own bucket. In a swarm of jittered copies,
+   however large, nearly all find one here.
+4. Only the rest visit the other parts, and the buckets of the cells within the tolerance.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursorsift.functions.attempts import PATH
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.replays import MIN_POINTS, digest, from_start
-from cursorsift.operators.skew import salted_join, with_group_totals
+from cursorsift.operators.skew import with_group_totals
+from cursorsift.operators.tiles import into_parts, search_tiles, vectors_of
 from cursorsift.sources.storage import materialize
 
 TOLERANCE = 12
 
-# Positions along a path, in sixteenths, from coarse to fine; each pair makes one cut.
-_LANDMARKS = ((16, 8), (4, 12), (2, 10), (6, 14), (1, 9), (5, 13), (3, 11), (7, 15))
-_HANDFUL = 16
-
-# With cells this many tolerances wide, a path probes about 2.4 of them per cut.
-_CELL_TOLERANCES = 8
-
-
-def _coordinates(landmarks: Sequence[int]) -> list[str]:
-    positions = [f"int((size(xs) - 1L) * {sixteenths} div 16)" for sixteenths in landmarks]
-    return [f"bigint({axis}[{position}])" for position in positions for axis in ("xs", "ys")]
+# Paths of one length are spread over enough buckets to leave about this many in each.
+BUCKET_SIZE = 20_000
 
+# Positions along a path, in quarters.
+_LANDMARKS = (1, 2, 3, 4)
 
-def _bin(coordinate: str, tolerance: int) -> str:
-    """Bins are centred on 0, where the coordinates of level paths pile up."""
-    return f"floor(({coordinate}) / {max(_CELL_TOLERANCES * tolerance, 1)} + 0.5D)"
-
-
-def _file_members(members: DataFrame, landmarks: Sequence[int], tolerance: int) -> DataFrame:
-    """Move members to their finer cell, and deal each cell into ``blocks`` of about a handful."""
-    cell = reduce(
-        lambda coarser, coordinate: f"xxhash64({coarser}, {_bin(coordinate, tolerance)})",
-        _coordinates(landmarks),
-        "cell",
-    )
-    filed = members.selectExpr("traj_id", "xs", "ys", f"{cell} AS cell")
-    counted = with_group_totals(filed, ["cell"], "traj_id", crowd=("sum", "1"))
-    dealt = derive(counted, blocks=f"ceil(crowd / {_HANDFUL})").drop("crowd")
-    return materialize(derive(dealt, block="pmod(xxhash64(traj_id, cell), blocks)"))
-
-
-def _spread_probes(probes: DataFrame, landmarks: Sequence[int], tolerance: int) -> DataFrame:
-    """One row per probe and finer cell within the tolerance."""
-    cells = "array(cell)"
-    for coordinate in _coordinates(landmarks):
-        low, high = (_bin(f"{coordinate} {sign} {tolerance}", tolerance) for sign in "-+")
-        finer = f"transform(sequence({low}, {high}), b -> xxhash64(coarser, b))"
-        cells = f"flatten(transform({cells}, coarser -> {finer}))"
-    return probes.selectExpr("traj_id", "xs", "ys", f"explode({cells}) AS cell")
-
-
-def _match(probes: DataFrame, members: DataFrame, on: Sequence[str], tolerance: int) -> DataFrame:
-    others = members.selectExpr(*on, "traj_id AS match_id", "xs AS other_xs", "ys AS other_ys")
-    pairs = salted_join(probes, others, on, spread_by="traj_id")
-    gap = "array_max(zip_with(xs || ys, other_xs || other_ys, (p, q) -> abs(bigint(p) - q)))"
-    closest = summarize(
-        pairs.where("traj_id != match_id AND size(xs) = size(other_xs)"),
-        ["traj_id"],
-        best=f"min(struct({gap} AS max_gap, match_id))",
-    )
-    found = closest.select("traj_id", "best.match_id", "best.max_gap")
-    return found.where(f"max_gap <= {tolerance}")
-
-
-def _search(probes: DataFrame, members: DataFrame, tolerance: int) -> Iterator[DataFrame]:
-    """The matches of each cut; no probe is matched twice."""
-    for landmarks in _LANDMARKS:
-        members = _file_members(members, landmarks, tolerance)
-        probes = _spread_probes(probes, landmarks, tolerance)
-        found = materialize(_match(probes, members.where("block = 0"), ["cell"], tolerance))
-        yield found
-
-        members = members.where("block > 0")
-        if members.isEmpty():
-            return
-        crowded = members.select("cell", "blocks").distinct()
-        unmatched = probes.join(found, "traj_id", "left_anti")
-        probes = materialize(salted_join(unmatched, crowded, ["cell"], spread_by="traj_id"))
-        if probes.isEmpty():
-            return
-
-    everywhere = derive(probes, block="explode(sequence(1, blocks - 1))")
-    yield _match(everywhere, members, ["cell", "block"], tolerance)
-
+# With cells this many tolerances wide, a path lies within the tolerance of about six.
+_CELL_TOLERANCES = 8
 
-def near_replays(attempts: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+_LEAF_SIZE = 64
+_SPOT_CHECKS = 12
+_MATCHES = "traj_id bigint, match_id bigint, max_gap bigint"
+
+
+def _buckets_within(reach: int, tolerance: int, per_length: int) -> str:
+    """An expression for the buckets of all cells within ``reach`` of a path's landmarks."""
+    width = max(_CELL_TOLERANCES * tolerance, 1)
+    cells = "array(0L)"
+    for axis in (0, 1):
+        for quarters in _LANDMARKS:
+            coordinate = f"bigint(vector[int({axis} * length + (length - 1L) * {quarters} div 4)])"
+            # Cells are centred on 0, where the coordinates of level paths pile up.
+            low, high = (f"floor(({coordinate} {sign} {reach}) / {width} + 0.5D)" for sign in "-+")
+            finer = f"transform(sequence({low}, {high}), step -> xxhash64(cell, step))"
+            cells = f"flatten(transform({cells}, cell -> {finer}))"
+    bucket = f"length * {per_length}L + pmod(cell, {per_length})"
+    return f"array_distinct(transform({cells}, cell -> {bucket}))"
+
+
+def _find_matches(queries: pa.Table, items: pa.Table, tolerance: int) -> pa.Table:
+    """One near copy for each query that has any, by halving the items along their widest axis.
+
+    A query follows only the halves within its tolerance, and drops out at its first match.
+    """
+    known = vectors_of(items).astype(np.int64)
+    asked = vectors_of(queries, width=known.shape[1]).astype(np.int64)
+    asked_ids, known_ids = queries["id"].to_numpy(), items["id"].to_numpy()
+    matches, gaps = np.zeros(len(asked), np.int64), np.full(len(asked), tolerance + 1)
+    spots = np.linspace(0, known.shape[1] - 1, _SPOT_CHECKS + 1, dtype=int)[1:]
+
+    def compare(seekers: np.ndarray, members: np.ndarray) -> None:
+        plausible = asked_ids[seekers] != known_ids[members, None]
+        for axis in spots:
+            plausible &= np.abs(asked[seekers, axis] - known[members, axis, None]) <= tolerance
+        for row in np.flatnonzero(plausible.any(axis=1)):
+            trying = seekers[plausible[row] & (gaps[seekers] > tolerance)]
+            gaps[trying] = np.abs(asked[trying] - known[members[row]]).max(axis=1)
+            matches[trying] = known_ids[members[row]]
+
+    pending = [(np.arange(len(asked)), np.argsort(known_ids))]
+    while pending:
+        seekers, members = pending.pop()
+        seekers = seekers[gaps[seekers] > tolerance]
+        if len(members) <= _LEAF_SIZE or not len(seekers):
+            compare(seekers, members)
+            continue
+        axis = known[members].var(axis=0).argmax()
+        ordered, own = members[np.argsort(known[members, axis])], asked[seekers, axis]
+        for half in np.array_split(ordered, 2):
+            low, high = known[half[[0, -1]], axis]
+            pending.append((seekers[(own >= low - tolerance) & (own <= high + tolerance)], half))
+
+    found = {"traj_id": asked_ids, "match_id": matches, "max_gap": gaps}
+    return pa.table(found).filter(gaps <= tolerance)
+
+
+def _jittered_copies(outlines: DataFrame, tolerance: int, per_length: int) -> DataFrame:
+    """Matches for the outlines that are ``seeking`` one, among all of them."""
+
+    def search(queries: pa.Table, items: pa.Table) -> pa.Table:
+        return _find_matches(queries, items, tolerance)
+
+    def search_itself(part: pa.Table) -> pa.Table:
+        return search(part.filter(part["seeking"]), part)
+
+    filed = into_parts(derive(outlines, bucket=f"{_buckets_within(0, tolerance, per_length)}[0]"))
+    at_home = materialize(filed.groupBy("bucket", "part").applyInArrow(search_itself, _MATCHES))
+
+    # A bucket is split only at the border of two shuffle partitions, which bounds this table.
+    split = summarize(filed, ["bucket"], is_split="min(part) < max(part)").where("is_split")
+    seekers = filed.where("seeking").join(F.broadcast(split), "bucket", "left")
+    nearby = _buckets_within(tolerance, tolerance, per_length)
+    elsewhere = f"filter({nearby}, other -> other != bucket OR is_split)"
+    visitors = seekers.selectExpr("id", "vector", f"explode({elsewhere}) AS bucket")
+    unmatched = visitors.join(at_home.selectExpr("traj_id AS id"), "id", "left_anti")
+
+    away = search_tiles(into_parts(unmatched), filed, search, _MATCHES)
+    closest = summarize(away, ["traj_id"], best="min(struct(max_gap, match_id))")
+    return at_home.unionByName(closest.select("traj_id", "best.*"))
+
+
+def near_replays(
+    attempts: DataFrame, tolerance: int = TOLERANCE, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """For every attempt that has a near copy: one such copy and the widest gap between the two."""
-    paths = attempts.selectExpr("traj_id", f"{PATH} AS path").where(f"size(path) >= {MIN_POINTS}")
-    offsets = derive(paths, xs=from_start("path.x"), ys=from_start("path.y")).drop("path")
-    outlines = materialize(derive(offsets, outline=digest("xs || ys")))
+    paths = attempts.selectExpr("traj_id AS id", f"{PATH} AS path")
+    offsets = derive(
+        paths.where(f"size(path) >= {MIN_POINTS}"),
+        length="size(path)",
+        vector=f"{from_start('path.x')} || {from_start('path.y')}",
+    )
+    outlines = materialize(derive(offsets.drop("path"), digest=digest("vector")))
     twins = materialize(
         with_group_totals(
-            outlines.select("traj_id", "outline"),
-            ["outline"],
-            spread_by="traj_id",
-            eldest=("min", "traj_id"),
-            youngest=("max", "traj_id"),
+            outlines.select("id", "digest"),
+            ["digest"],
+            spread_by="id",
+            eldest=("min", "id"),
+            youngest=("max", "id"),
         ).where("eldest < youngest")
     )
     exact = twins.selectExpr(
-        "traj_id", "if(traj_id = eldest, youngest, eldest) AS match_id", "0L AS max_gap"
+        "id AS traj_id", "if(id = eldest, youngest, eldest) AS match_id", "0L AS max_gap"
     )
 
     distinct = (
-        outlines.join(twins.select("traj_id", "eldest"), "traj_id", "left")
-        .where("eldest IS NULL OR eldest = traj_id")
-        .withColumn("cell", F.size("xs").cast("bigint"))
+        outlines.join(twins.select("id", "eldest"), "id", "left")
+        .where("eldest IS NULL OR eldest = id")
+        .selectExpr("id", "length", "vector", "eldest IS NULL AS seeking")
     )
-    jittered = _search(distinct.where("eldest IS NULL"), distinct, tolerance)
-    return reduce(DataFrame.unionByName, jittered, exact)
+    (commonest,) = summarize(outlines, ["length"], n="count(*)").selectExpr("max(n)").first()
+    per_length = math.ceil((commonest or 1) / bucket_size)
+    return exact.unionByName(_jittered_copies(distinct, tolerance, per_length))

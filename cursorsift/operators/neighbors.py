@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame
 
 from cursorsift.functions.attempts import IS_LABELED
 from cursorsift.operators.columns import derive, summarize
-from cursorsift.operators.ordering import split_into_ranges
 from cursorsift.operators.shapes import with_shape
 from cursorsift.operators.skew import salted_join
+from cursorsift.operators.tiles import into_parts, search_tiles, vectors_of
 from cursorsift.sources.storage import materialize
 
 NEIGHBORS = 5
 
 _MIN_PIVOTS = 32
 _DISTANCES_AT_ONCE = 2**22
-_MATCH = pa.schema([("id", pa.int64()), ("neighbor_id", pa.int64()), ("distance", pa.float64())])
 
 
 @dataclass(frozen=True)
@@ -42,16 +41,12 @@ class SearchEffort:
             raise ValueError(f"need file_size >= 2 and max_broadcast_pivots >= {2 * _MIN_PIVOTS}")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-
-
 def _closest(queries: pa.Table, items: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and distances of each query's ``k`` nearest items, nearest first.
 
     A matrix product picks them; their distances are then measured without its cancellation.
     """
-    asked, known = _matrix(queries), _matrix(items)
+    asked, known = vectors_of(queries), vectors_of(items)
     k = min(k, len(known))
     centre = np.median(known, axis=0)
     centred = known - centre
@@ -94,30 +89,6 @@ def _with_files(rows: DataFrame, level: int, k: int, effort: SearchEffort) -> Da
     return rows.mapInArrow(route, derive(rows, files="CAST(NULL AS array<bigint>)").schema)
 
 
-def _compare_within_files(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Candidates from each file. Both sides of a large file are cut into task-sized ranges."""
-    asking = split_into_ranges(queries, ["file", "id"], "query_range")
-    filed = split_into_ranges(items, ["file", "id"], "item_range")
-    query_piece, item_piece = ["file", "query_range"], ["file", "item_range"]
-    tiles = materialize(
-        asking.select(query_piece).distinct().join(filed.select(item_piece).distinct(), "file")
-    )
-
-    def compare(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
-        ids, distances = _closest(some_queries, some_items, k)
-        askers = np.repeat(some_queries["id"].to_numpy(), ids.shape[1])
-        return pa.table([askers, ids.ravel(), distances.ravel()], schema=_MATCH)
-
-    def tiled(rows: DataFrame, piece: list[str]):
-        # Both sides stem from one table; the aliases tell their columns apart.
-        tile = "struct(file, query_range, item_range) AS tile"
-        joined = rows.join(tiles, piece)
-        return joined.selectExpr(tile, "id AS id", "vector AS vector").groupBy("tile")
-
-    paired = tiled(asking, query_piece).cogroup(tiled(filed, item_piece))
-    return paired.applyInArrow(compare, "id bigint, neighbor_id bigint, distance double")
-
-
 def _nearest(rows: DataFrame, level: int, k: int, effort: SearchEffort) -> DataFrame:
     """The ``k`` nearest items of each query, among rows of (id, vector, is_query, is_item)."""
     share = max(1 / effort.file_size, _MIN_PIVOTS / max(rows.where("is_item").count(), 1))
@@ -125,11 +96,18 @@ def _nearest(rows: DataFrame, level: int, k: int, effort: SearchEffort) -> DataF
     sampled = derive(rows, is_pivot=f"is_item AND {draw} < {share!r}D")
     routed = materialize(_with_files(sampled, level, max(effort.probes, k), effort))
 
+    def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
+        ids, distances = _closest(queries, items, k)
+        askers = np.repeat(queries["id"].to_numpy(), ids.shape[1])
+        return pa.table({"id": askers, "neighbor_id": ids.ravel(), "distance": distances.ravel()})
+
     # A pivot goes into its own file, so no file is empty and every query meets k items.
-    candidates = _compare_within_files(
-        routed.where("is_query").selectExpr("id", "vector", "explode(files) AS file"),
-        routed.where("is_item").selectExpr("id", "vector", "if(is_pivot, id, files[0]) AS file"),
-        k,
+    home = "if(is_pivot, id, files[0]) AS bucket"
+    candidates = search_tiles(
+        into_parts(routed.where("is_query").selectExpr("id", "vector", "explode(files) AS bucket")),
+        into_parts(routed.where("is_item").selectExpr("id", "vector", home)),
+        compare,
+        "id bigint, neighbor_id bigint, distance double",
     )
     rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id)"
     return derive(candidates, neighbor_no=rank).where(f"neighbor_no <= {k}")

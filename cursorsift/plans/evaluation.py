@@ -57,14 +57,14 @@ def threshold_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def precision_recall_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each detector's full curve over its distinct scores, with the best cut marked."""
-    scores, attempts, _ = _inputs(spark, sf_dir)
-    return evaluation.precision_recall_curve(scores, attempts)
+    attempts = read_table(spark, sf_dir, "attempts")
+    return evaluation.precision_recall_curve(_scores(spark, sf_dir), attempts)
 
 
 def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each detector's scores can be read as probabilities."""
-    scores, attempts, _ = _inputs(spark, sf_dir)
-    return evaluation.score_calibration(scores, attempts)
+    attempts = read_table(spark, sf_dir, "attempts")
+    return evaluation.score_calibration(_scores(spark, sf_dir), attempts)
 
 
 def error_slices(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def error_slices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def detector_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each two detectors agree, to choose diverse ones for an ensemble."""
-    scores, _, detectors = _inputs(spark, sf_dir)
-    return evaluation.detector_agreement(scores, detectors)
+    detectors = read_table(spark, sf_dir, "detectors")
+    return evaluation.detector_agreement(_scores(spark, sf_dir), detectors)
 
 
 def score_confidence_interval(spark: SparkSession, sf_dir: str) -> DataFrame:

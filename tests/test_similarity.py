@@ -35,7 +35,8 @@ def test_near_replays_of_the_sample(spark, sample_tables):
     assert_finds_every_near_copy(found, read_paths(sample_tables))
 
 
-def test_near_replays_at_the_tolerance_and_across_cell_borders(spark):
+@pytest.mark.parametrize("bucket_size", [1, 1000])
+def test_near_replays_at_the_tolerance_and_across_cell_borders(spark, bucket_size):
     rng = random.Random(5)
     paths = [[], [(0, 0, 0)] * 9, [(0, 0, 0)] * 9]
     paths += [[(sign * BIG, 0, 0), *[(-sign * BIG, 0, 0)] * 9] for sign in (1, -1)]
@@ -43,12 +44,15 @@ def test_near_replays_at_the_tolerance_and_across_cell_borders(spark):
         original = human_path(rng)
         moved = [(x + rng.choice([-gap, gap]), y - gap, 3 * t) for x, y, t in original[1:]]
         paths += [original, [original[0], *moved]]
-    found = tuples(near_replays(attempts_of(spark, paths)))
+    found = tuples(near_replays(attempts_of(spark, paths), bucket_size=bucket_size))
     assert_finds_every_near_copy(found, dict(enumerate(paths)))
 
 
-def test_near_replays_in_a_crowd_that_no_landmark_can_split(spark):
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_near_replays_in_a_crowd_that_no_landmark_can_split(spark, in_parts, request):
     """The paths differ only at positions 1 and 2, which are not landmarks."""
+    if in_parts:
+        request.getfixturevalue("many_partitions")
     rng = random.Random(6)
     line = [(10 * i, 0, i) for i in range(65)]
     paths = [
