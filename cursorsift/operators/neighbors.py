@@ -1,18 +1,20 @@
 """The labelled attempts of most similar shape, found through an inverted file of pivots.
 
-A hash sample of the labelled shapes serves as pivots. Each labelled shape is filed under its
-nearest pivot, and each query is compared only with the files of its few nearest pivots. Sampling
-makes the files follow the density of the data. Pivots are broadcast only if they are few; if not,
-the nearest pivots are found by the same search one level up. So the work per query grows with the
-logarithm of the number of labelled shapes.
+A hash sample of the labelled shapes serves as pivots, so they follow the density of the data. Each
+labelled shape is filed under its nearest pivot, and each query *probes* only the files of its
+nearest pivots. How many that must be is measured on a few queries that are answered exactly.
+
+Pivots are broadcast only if they are few. If not, the nearest pivots are found by the same search
+one level up.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cursorsift.functions.attempts import IS_LABELED
 from cursorsift.operators.columns import derive, summarize
@@ -20,29 +22,18 @@ from cursorsift.operators.shapes import with_shape
 from cursorsift.operators.skew import salted_join
 from cursorsift.operators.tiles import into_parts, search_tiles, vectors_of
 from cursorsift.sources.storage import materialize
+from cursorsift.sources.tables import empty_table
 
 NEIGHBORS = 5
 
 _MIN_PIVOTS = 32
+_TRIAL_QUERIES = 256
 _DISTANCES_AT_ONCE = 2**22
+_MATCHES = "id bigint, neighbor_id bigint, distance double"
 
 
-@dataclass(frozen=True)
-class SearchEffort:
-    """Larger files and more probes find more of the true neighbours, and cost more."""
-
-    file_size: int = 256
-    probes: int = 8
-    # At 512 bytes per shape, this keeps the broadcast within 2 MB.
-    max_broadcast_pivots: int = 4096
-
-    def __post_init__(self):
-        if self.file_size < 2 or self.max_broadcast_pivots < 2 * _MIN_PIVOTS:
-            raise ValueError(f"need file_size >= 2 and max_broadcast_pivots >= {2 * _MIN_PIVOTS}")
-
-
-def _closest(queries: pa.Table, items: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of each query's ``k`` nearest items, nearest first.
+def _closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest items, query by query and nearest first.
 
     A matrix product picks them; their distances are then measured without its cancellation.
     """
@@ -60,61 +51,101 @@ def _closest(queries: pa.Table, items: pa.Table, k: int) -> tuple[np.ndarray, np
         distances[some] = np.linalg.norm(known[picks[some]] - asked[some, None, :], axis=2)
 
     order = np.argsort(distances, axis=1)
-    ids = items["id"].to_numpy()[np.take_along_axis(picks, order, axis=1)]
-    return ids, np.take_along_axis(distances, order, axis=1)
-
-
-def _with_files(rows: DataFrame, level: int, k: int, effort: SearchEffort) -> DataFrame:
-    """Add ``files``: the ids of each row's ``k`` nearest pivots, nearest first."""
-    pivots = rows.where("is_pivot").select("id", "vector")
-    few = pivots.limit(effort.max_broadcast_pivots + 1).toArrow()
-    if few.num_rows > effort.max_broadcast_pivots:
-        above = rows.selectExpr("id", "vector", "true AS is_query", "is_pivot AS is_item")
-        routes = summarize(
-            _nearest(above, level + 1, k, effort),
-            ["id"],
-            files="sort_array(collect_list(struct(neighbor_no, neighbor_id))).neighbor_id",
-        )
-        return rows.join(routes, "id")
-
-    shared = rows.sparkSession.sparkContext.broadcast(few.sort_by("id"))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and shared.value.num_rows:
-                ids, _ = _closest(pa.table(batch), shared.value, k)
-                bounds = np.arange(0, ids.size + 1, ids.shape[1], dtype=np.int32)
-                yield batch.append_column("files", pa.ListArray.from_arrays(bounds, ids.ravel()))
-
-    return rows.mapInArrow(route, derive(rows, files="CAST(NULL AS array<bigint>)").schema)
-
-
-def _nearest(rows: DataFrame, level: int, k: int, effort: SearchEffort) -> DataFrame:
-    """The ``k`` nearest items of each query, among rows of (id, vector, is_query, is_item)."""
-    share = max(1 / effort.file_size, _MIN_PIVOTS / max(rows.where("is_item").count(), 1))
-    draw = f"shiftrightunsigned(xxhash64(id, {level}), 11) / pow(2, 53)"
-    sampled = derive(rows, is_pivot=f"is_item AND {draw} < {share!r}D")
-    routed = materialize(_with_files(sampled, level, max(effort.probes, k), effort))
-
-    def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
-        ids, distances = _closest(queries, items, k)
-        askers = np.repeat(queries["id"].to_numpy(), ids.shape[1])
-        return pa.table({"id": askers, "neighbor_id": ids.ravel(), "distance": distances.ravel()})
-
-    # A pivot goes into its own file, so no file is empty and every query meets k items.
-    home = "if(is_pivot, id, files[0]) AS bucket"
-    candidates = search_tiles(
-        into_parts(routed.where("is_query").selectExpr("id", "vector", "explode(files) AS bucket")),
-        into_parts(routed.where("is_item").selectExpr("id", "vector", home)),
-        compare,
-        "id bigint, neighbor_id bigint, distance double",
+    return pa.table(
+        {
+            "id": np.repeat(queries["id"].to_numpy(), k),
+            "neighbor_id": items["id"].to_numpy()[np.take_along_axis(picks, order, axis=1).ravel()],
+            "distance": np.take_along_axis(distances, order, axis=1).ravel(),
+        }
     )
+
+
+def _top(matches: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbor_id)"
-    return derive(candidates, neighbor_no=rank).where(f"neighbor_no <= {k}")
+    return derive(matches, neighbor_no=rank).where(f"neighbor_no <= {k}")
+
+
+def _answer_exactly(few_queries: pa.Table, items: DataFrame, k: int) -> DataFrame:
+    """The true ``k`` nearest items of a few queries, in one pass over the items."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from _closest(few_queries, pa.table(batch), k).to_batches()
+
+    return _top(items.mapInArrow(search, _MATCHES), k)
+
+
+@dataclass(frozen=True)
+class PivotSearch:
+    """Approximate nearest neighbours between two tables of (id, vector)."""
+
+    # The share of the true neighbours to find.
+    recall: float = 0.98
+    file_size: int = 256
+    # At 512 bytes per shape, this keeps the broadcast within 2 MB.
+    max_broadcast_pivots: int = 4096
+    seed: int = 0
+
+    def __post_init__(self):
+        if self.file_size < 2 or self.max_broadcast_pivots < 2 * _MIN_PIVOTS:
+            raise ValueError(f"need file_size >= 2 and max_broadcast_pivots >= {2 * _MIN_PIVOTS}")
+
+    def nearest(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+        """(id, neighbor_id, distance, neighbor_no): ``k`` items per query, or all if fewer."""
+        size = items.count()
+        trial = queries.orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES).toArrow()
+        if not size or not trial.num_rows:
+            return _top(empty_table(items.sparkSession, _MATCHES), k)
+
+        draw = f"shiftrightunsigned(xxhash64(id, {self.seed}), 11) / pow(2, 53)"
+        is_pivot = f"{draw} < {max(1 / self.file_size, _MIN_PIVOTS / size)!r}D"
+        pivots = materialize(items.where(is_pivot))
+
+        # A pivot goes into its own file, so no file is empty and k probes always meet k items.
+        home = f"if({is_pivot}, id, files[0]) AS bucket"
+        filed = into_parts(self._with_files(items, pivots, 1).selectExpr("id", "vector", home))
+        routed = self._with_files(queries, pivots, max(self._probes(trial, filed, pivots, k), k))
+        asking = into_parts(routed.selectExpr("id", "vector", "explode_outer(files) AS bucket"))
+
+        def search(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
+            return _closest(some_queries, some_items, k)
+
+        return _top(search_tiles(asking, filed, search, _MATCHES), k)
+
+    def _probes(self, trial: pa.Table, filed: DataFrame, pivots: DataFrame, k: int) -> int:
+        """The fewest probes that reach the wanted share of the trial queries' true neighbours."""
+        true_files = _answer_exactly(trial, filed.selectExpr("bucket AS id", "vector"), k)
+        wanted = materialize(true_files.select("id", "neighbor_id"))
+        depth = 256
+        while True:
+            ranks = wanted.join(_answer_exactly(trial, pivots, depth), wanted.columns, "left")
+            in_order = f"WITHIN GROUP (ORDER BY coalesce(neighbor_no, {depth + 1}))"
+            (needed,) = ranks.selectExpr(f"percentile_disc({self.recall!r}) {in_order}").first()
+            if needed <= depth:
+                return int(needed)
+            depth *= 4
+
+    def _with_files(self, rows: DataFrame, pivots: DataFrame, k: int) -> DataFrame:
+        """Add ``files``: the ids of each row's ``k`` nearest pivots, nearest first."""
+        few = pivots.limit(self.max_broadcast_pivots + 1).toArrow()
+        if few.num_rows > self.max_broadcast_pivots:
+            one_level_up = replace(self, seed=self.seed + 1).nearest(rows, pivots, k)
+            in_order = "sort_array(collect_list(struct(neighbor_no, neighbor_id))).neighbor_id"
+            return rows.join(summarize(one_level_up, ["id"], files=in_order), "id")
+
+        shared = rows.sparkSession.sparkContext.broadcast(few.sort_by("id"))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                ids = _closest(pa.table(batch), shared.value, k)["neighbor_id"].combine_chunks()
+                files = pa.FixedSizeListArray.from_arrays(ids, len(ids) // len(batch))
+                yield batch.append_column("files", files.cast(pa.list_(pa.int64())))
+
+        return rows.mapInArrow(route, "id bigint, vector array<double>, files array<bigint>")
 
 
 def nearest_labeled_paths(
-    attempts: DataFrame, k: int = NEIGHBORS, effort: SearchEffort = SearchEffort()
+    attempts: DataFrame, k: int = NEIGHBORS, search: PivotSearch = PivotSearch()
 ) -> DataFrame:
     """For each unlabelled attempt, ``k`` labelled ones of similar shape, nearest first.
 
@@ -125,16 +156,15 @@ def nearest_labeled_paths(
             "traj_id AS id", "label", "shape.x || shape.y AS vector"
         )
     )
+    labeled = shapes.where(IS_LABELED)
+    queries = shapes.where(f"({IS_LABELED}) IS NOT TRUE").select("id", "vector")
+
     # Equal shapes are equally near to everything, so more than k of them can never be needed.
-    labeled = derive(
-        shapes.where(IS_LABELED), copy_no="row_number() OVER (PARTITION BY vector ORDER BY id)"
-    )
-    roles = ("id", "vector", f"({IS_LABELED}) IS NOT TRUE AS is_query", "NOT is_query AS is_item")
-    items = materialize(labeled.where(f"copy_no <= {k}").selectExpr(*roles))
-    rows = shapes.selectExpr(*roles).where("is_query").unionByName(items)
+    copies = derive(labeled, copy_no="row_number() OVER (PARTITION BY vector ORDER BY id)")
+    items = materialize(copies.where(f"copy_no <= {k}").select("id", "vector"))
 
-    labels = shapes.where(IS_LABELED).selectExpr("id AS neighbor_id", "label AS neighbor_label")
-    found = materialize(_nearest(rows, 0, k, effort))
+    found = materialize(search.nearest(queries, items, k))
+    labels = labeled.selectExpr("id AS neighbor_id", "label AS neighbor_label")
     return salted_join(found, labels, ["neighbor_id"], spread_by="id").selectExpr(
         "id AS traj_id", "neighbor_no", "neighbor_id", "neighbor_label", "distance"
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cursorsift.operators.near_copies import near_replays
-from cursorsift.operators.neighbors import SearchEffort, nearest_labeled_paths
+from cursorsift.operators.neighbors import PivotSearch, nearest_labeled_paths
 from cursorsift.plans import similarity
 from tests.builders import BIG, attempts_of, human_path, read_paths, read_rows
 from tests.comparison import tuples
@@ -104,11 +104,20 @@ def test_nearest_paths_with_too_many_pivots_to_broadcast_and_a_hot_shape(spark):
     rng = random.Random(7)
     paths = [human_path(rng) for _ in range(1000)] + [human_path(rng)] * 500
     labels = [rng.choice([0, 1, None]) for _ in paths]
-    effort = SearchEffort(file_size=6, max_broadcast_pivots=64)
-    found = tuples(nearest_labeled_paths(attempts_of(spark, paths, labels), effort=effort))
+    search = PivotSearch(file_size=6, max_broadcast_pivots=64)
+    found = tuples(nearest_labeled_paths(attempts_of(spark, paths, labels), search=search))
     assert share_of_true_neighbors(found, dict(enumerate(paths)), dict(enumerate(labels))) >= 0.9
 
 
+def test_nearest_paths_in_a_swarm_of_noise_where_few_probes_would_not_do(spark):
+    rng = random.Random(8)
+    paths = [[(100 * i, i and rng.randint(-6, 6), i) for i in range(32)] for _ in range(3000)]
+    labels = [None if i % 10 == 0 else i % 2 for i in range(len(paths))]
+    search = PivotSearch(file_size=4)
+    found = tuples(nearest_labeled_paths(attempts_of(spark, paths, labels), search=search))
+    assert share_of_true_neighbors(found, dict(enumerate(paths)), dict(enumerate(labels))) >= 0.95
+
+
 @pytest.mark.parametrize("labels", [[None, 0, 1], [None, None, None]])
 def test_nearest_paths_with_few_labelled_attempts(spark, labels):
     paths = [[(0, 0, 0)], [(0, 0, 0), (3, 4, 5)], [(7, 7, 7)]]
