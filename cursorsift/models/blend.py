@@ -1,9 +1,9 @@
 """A logistic blend of the scores that existing detectors have given."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cursorsift.functions.arrays import dot, literal
 from cursorsift.functions.attempts import IS_LABELED
@@ -14,25 +14,49 @@ from cursorsift.sources.tables import small_table
 # The loss adds half of this times the sum of the squares of all weights and the intercept.
 PENALTY = 1e-3
 
-# Each detector is one dimension of the model, which every task holds.
-MAX_DETECTORS = 10_000
+# Each detector is one dimension, and a step collects a square matrix over them.
+MAX_DETECTORS = 1000
 
+_MAX_STEPS = 50
 
-def _minimize(labeled: DataFrame, penalty: float) -> list[float]:
-    """The penalized weights for rows of ``label`` and ``inputs``, whose first input is always 1.
+# Newton's method squares its error in every step, so after one this small the rest is noise.
+_LAST_STEP = 1e-7
 
-    MLlib never penalizes its own intercept and ignores a constant input. Adding each row's mirror
-    image, with inputs negated and the label flipped, leaves the mean loss as it is and makes that
-    input vary.
-    """
-    mirrored = labeled.selectExpr(
-        "stack(2, label, inputs, 1 - label, transform(inputs, e -> -e)) AS (label, inputs)"
-    )
-    regression = LogisticRegression(
-        regParam=penalty, fitIntercept=False, standardization=False, tol=1e-14, maxIter=500
+
+def _probability(weights: Iterable[float]) -> str:
+    return f"1 / (1 + exp(-{dot('inputs', literal(weights))}))"
+
+
+def _slope_and_curvature(labeled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and Hessian of the mean log loss at ``weights``, in one pass; 0 without rows."""
+    dimensions = range(len(weights))
+    terms = derive(labeled, p=_probability(weights)).selectExpr("*", "posexplode(inputs) AS (i, x)")
+    rows = summarize(
+        terms,
+        ["i"],
+        slope="avg((p - label) * x)",
+        **{f"curvature_{j}": f"avg(p * (1 - p) * x * inputs[{j}])" for j in dimensions},
     )
-    vectors = mirrored.select("label", array_to_vector(F.col("inputs")).alias("features"))
-    return regression.fit(vectors).coefficients.toArray().tolist()
+    table = np.zeros((len(weights), len(weights) + 1))
+    for i, *values in rows.collect():
+        table[i] = values
+    return table[:, 0], table[:, 1:]
+
+
+def _minimize(labeled: DataFrame, dimensions: int, penalty: float) -> list[float]:
+    """The weights of least penalized loss for rows of ``label`` and ``inputs``, by Newton steps.
+
+    MLlib's logistic regression cannot penalize the intercept. With so few dimensions, this also
+    needs far fewer passes.
+    """
+    weights = np.zeros(dimensions)
+    for _ in range(_MAX_STEPS):
+        slope, curvature = _slope_and_curvature(labeled, weights)
+        step = np.linalg.solve(curvature + penalty * np.eye(dimensions), slope + penalty * weights)
+        weights -= step
+        if np.abs(step).max() < _LAST_STEP:
+            return weights.tolist()
+    raise ArithmeticError(f"the blend did not converge in {_MAX_STEPS} steps")
 
 
 def fit_score_blend(
@@ -40,7 +64,8 @@ def fit_score_blend(
 ) -> tuple[DataFrame, DataFrame]:
     """The weight of each detector, and the blended ``human_score`` of every attempt.
 
-    A detector's input is its score less 0.5, and so 0 where it gave none.
+    A detector's input is its score less 0.5, and so 0 where it gave none. The intercept is the
+    weight of a further input that is always 1.
     """
     listed = detectors.select("detector_id").limit(MAX_DETECTORS + 1).collect()
     if len(listed) > MAX_DETECTORS:
@@ -57,7 +82,7 @@ def fit_score_blend(
     packed = derive(joined, scorers="map_keys(given)", inputs=f"array({', '.join(inputs)})")
     rows = materialize(packed.drop("given"))
     labeled = rows.where(IS_LABELED)
-    fitted = [0.0] * len(inputs) if labeled.isEmpty() else _minimize(labeled, penalty)
+    fitted = _minimize(labeled, len(inputs), penalty)
 
     weights = small_table(
         attempts.sparkSession,
@@ -70,5 +95,4 @@ def fit_score_blend(
     report = weights.join(coverage, "detector_id", "left").selectExpr(
         "detector_id", "coalesce(n, 0) AS n_scored", "weight", "intercept"
     )
-    probability = f"1 / (1 + exp(-{dot('inputs', literal(fitted))}))"
-    return report, rows.selectExpr("traj_id", f"{probability} AS human_score")
+    return report, rows.selectExpr("traj_id", f"{_probability(fitted)} AS human_score")

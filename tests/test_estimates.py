@@ -11,9 +11,9 @@ from cursorsift.operators.features import FEATURES_42, extract_features
 from cursorsift.plans import evaluation, evaluation_sql, exploration, features_sql, traffic
 from cursorsift.plans.shared_sql import CURRENT_SCORES, LABEL_CLASS, POINTS, STEPS, query
 from cursorsift.sources.tables import read_table
-from tests.builders import attempts_of, labeled_paths
+from tests.builders import attempts_of, frame, labeled_paths
 from tests.comparison import f_score, run_sql, tuples
-from tests.odd_rows import GOLDEN_PATH
+from tests.odd_rows import GOLDEN_PATH, NOON
 
 
 @pytest.fixture(scope="module")
@@ -135,8 +135,8 @@ def test_blend_weights_equal_newtons_solution(spark, odd_tables):
 
     assert len(actual) == 8 and list(actual.n_scored) == list(given.count())
     assert (actual.weight[actual.n_scored == 0] == 0).all()
-    np.testing.assert_allclose(actual.weight, weights[1:], atol=1e-7)
-    np.testing.assert_allclose(actual.intercept, weights[0], atol=1e-7)
+    np.testing.assert_allclose(actual.weight, weights[1:], rtol=0, atol=1e-11)
+    np.testing.assert_allclose(actual.intercept, weights[0], rtol=0, atol=1e-11)
 
 
 def test_a_blend_without_labels_has_no_opinion(spark, odd_tables):
@@ -147,6 +147,14 @@ def test_a_blend_without_labels_has_no_opinion(spark, odd_tables):
     assert sorted(tuples(blended)) == [(0, 0.5), (1, 0.5)]
 
 
+@pytest.mark.parametrize("labels", [[1, 1], [0, 1]])
+def test_the_penalty_keeps_a_blend_finite_when_the_labels_are_separable(spark, labels):
+    scores = frame(spark, "detector_scores", [(0, 1, 0.0, NOON), (1, 1, 1.0, NOON)])
+    detectors = frame(spark, "detectors", [(1, "perfect", 0.5)])
+    _, blended = blend.fit_score_blend(scores, attempts_of(spark, [[], []], labels), detectors)
+    assert (abs(by_id(blended).human_score - labels)).between(0.001, 0.05).all()
+
+
 def test_confidence_intervals_match_resampling_the_attempts(spark, odd_tables):
     confusion = tuples(run_sql(odd_tables, evaluation_sql.CONFUSION_COUNTS))
     counts = {row[0]: row[1:5] for row in confusion}
