@@ -24,7 +24,7 @@ TEST_PATHS, TEST_LABELS = labeled_paths(seed=3, count=60)
 
 @pytest.fixture(scope="module")
 def files(tmp_path_factory) -> str:
-    """A training set, and three deliveries of 20 test records; each set has a faulty line."""
+    """A training set, and three deliveries of 20 test records; each has a made-up faulty line."""
     folder = tmp_path_factory.mktemp("files")
     training = [record(i, *case) for i, case in enumerate(zip(*labeled_paths(seed=2, count=120)))]
     deliver(folder, "train", 1, [*training, "id points target label"])

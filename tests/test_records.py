@@ -1,4 +1,4 @@
-"""Checking, decoding and encoding text records."""
+"""Checking, decoding and encoding text records. All lines, sound or broken, are made up."""
 
 import numpy as np
 import pytest

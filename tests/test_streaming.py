@@ -112,6 +112,7 @@ def test_a_running_stream_appends_each_distinct_line_once(spark, tmp_path):
     try:
         running.processAllAvailable()
         assert table.read().count() == 0
+        # "junk" is a made-up faulty line.
         deliver(tmp_path / "staged", "a", 1, [one, one, "junk", ""], end="\r\n")
         (tmp_path / "staged" / "dataset=a").rename(inbox / "dataset=a")
         running.processAllAvailable()
