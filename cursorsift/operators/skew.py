@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from cursorsift.operators.columns import derive, summarize
 
+# Rows of a few numbers each take some tens of megabytes as a hash table at this count.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -29,6 +32,18 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``salted_join``, or a broadcast if ``lookup`` is counted and found small.
+
+    ``lookup`` must have short rows, and should be stored, since counting it is a job of its own.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(lookup.hint("broadcast"), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
+
+
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:

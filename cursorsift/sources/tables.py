@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cursorsift.schema import TABLE_SCHEMAS, TRAINING_SET
-from cursorsift.sources.storage import vacate
+from cursorsift.sources.storage import scratch_folder, vacate
 
 # Splits a backlog of files into micro-batches, so a failure repeats a bounded amount of work.
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
@@ -64,3 +64,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return them as read back."""
     rows.write.partitionBy(*partition_by).parquet(vacate(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
+def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage of bulky rows with a table in the shared folder.
+
+    Unlike a checkpoint it is compressed, and a reader pays only for the columns it needs.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
