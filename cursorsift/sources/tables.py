@@ -63,7 +63,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's, and return them as read back."""
     rows.write.partitionBy(*partition_by).parquet(vacate(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(rows.columns) if partition_by else written
 
 
 def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
