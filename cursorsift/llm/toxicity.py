@@ -28,7 +28,11 @@ from cursorsift.sources.tables import stage_table
 _FOLDS = 8
 _CALIBRATION_FOLDS = 2
 _FITTING_TASKS = 4
-# Per fold, the columns that count the clean and the toxic texts in which a term occurs.
+# Abuse recurs within a text and chance words do not, but no single text should decide a weight.
+_MAX_USES_PER_TEXT = 4
+# Calibration flattens whole ranges of scores. This much of the trees' own keeps their order.
+_UNCALIBRATED_SHARE = 0.01
+# Per fold, the columns that count a term's uses in clean and in toxic texts.
 _COUNTS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
 
 
@@ -46,7 +50,9 @@ class ToxicityModel:
         if self.trees is None:
             return rows.select("row", F.lit(self.prior).alias("score"))
         margins = _with_margin(_with_features(rows, [self.lexicon]), self.trees)
-        return self.calibration.transform(margins).select("row", "score")
+        calibrated, raw = F.col("calibrated"), vector_to_array("probability")[1]
+        score = calibrated + _UNCALIBRATED_SHARE * (raw - calibrated)
+        return self.calibration.transform(margins).select("row", score.alias("score"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score) for every row: the chance, from its whole text alone, that it is toxic.
@@ -96,21 +102,22 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and term, the number of texts that have it, by fold and label."""
+    """Per batch and term, the number of its uses, by fold and label."""
     for batch in bounded_batches(batches, 2**21):
         reading = Reading(batch["text"].to_pylist())
         owners = np.repeat(np.arange(len(batch)), np.diff(reading.words.offsets))
         columns = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
         for hashes in reading.terms():
             codes, terms = pd.factorize(hashes)
-            pairs = pd.unique(owners << 32 | codes)
+            pairs, uses = np.unique(owners << 32 | codes, return_counts=True)
             cells = columns[pairs >> 32] * len(terms) + (pairs & 0xFFFFFFFF)
-            counts = np.bincount(cells, minlength=len(_COUNTS) * len(terms))
+            counted = np.repeat(cells, np.minimum(uses, _MAX_USES_PER_TEXT))
+            counts = np.bincount(counted, minlength=len(_COUNTS) * len(terms))
             yield pa.record_batch([terms, *np.split(counts, len(_COUNTS))], ["term", *_COUNTS])
 
 
 def _weight(folds: list[int], prior: float) -> str:
-    """How far the toxic share of a term's texts surely exceeds the prior, from 0 to 1.
+    """How far the toxic share of a term's uses surely exceeds the prior, from 0 to 1.
 
     "Surely" is the lower end of the Wilson interval at two standard errors.
     """
@@ -169,5 +176,5 @@ def fit_toxicity_model(
 
     booster = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, maxBins=64, seed=42)
     trees = booster.setFeatureSubsetStrategy("0.5").fit(fitting)
-    isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
+    isotonic = IsotonicRegression(featuresCol="margin", predictionCol="calibrated")
     return ToxicityModel(prior, lexicon, trees, isotonic.fit(_with_margin(calibration, trees)))

@@ -25,7 +25,8 @@ STEM_LENGTHS = (3, 4, 5, 6)
 STRONG_WEIGHT = 0.5
 NEARBY_WORDS = 5
 
-_LEXICON_FEATURES = ("top_weight", "total_weight", "density", "strong_hits", "strong_density")
+# None of these grows with a text's length, so that chance hits in a long text cannot add up.
+_LEXICON_FEATURES = ("top_weight", "peak_weight", "density", "sure_density", "strong_density")
 FEATURES = (
     *(f"{kind}_{name}" for kind in ("word", "stem") for name in _LEXICON_FEATURES),
     "insult_density",
@@ -76,13 +77,22 @@ class Lexicon:
 
 def _lexicon_features(words: Words, weights: np.ndarray, n_words: np.ndarray) -> list[np.ndarray]:
     hits = np.flatnonzero(weights)
-    owners, weights = words.owners(hits), weights[hits]
-    top = np.zeros(len(n_words))
-    np.maximum.at(top, owners, weights)
-    # Squaring keeps the many faint terms of a long text from adding up to a sure one.
-    total = np.bincount(owners, weights**2, len(n_words))
-    strong = np.bincount(owners[weights >= STRONG_WEIGHT], minlength=len(n_words))
-    return [top, total, total / n_words, strong, strong / n_words]
+    owners = words.owners(hits)
+    weights = weights[hits][np.lexsort((-weights[hits], owners))]
+    ranks = np.arange(len(hits)) - np.searchsorted(owners, owners)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(n_words))
+
+    # The peak is the mean weight of a text's worst words: a hundredth of them, and at least three.
+    n_worst = np.maximum(n_words // 100, 3)
+    return [
+        total(weights * (ranks == 0)),
+        total(weights * (ranks < n_worst[owners])) / n_worst,
+        total(weights**2) / n_words,
+        total(weights**4) / (n_words + 100),
+        total(weights >= STRONG_WEIGHT) / n_words,
+    ]
 
 
 def _addressed(words: Words, hits: np.ndarray, pronouns: np.ndarray) -> np.ndarray:
