@@ -12,12 +12,12 @@ RECALL_THRESHOLD = 0.87
 HAS_USABLE_SCORE = "human_score BETWEEN 0 AND 1"
 
 
-def verdict(threshold: float | str) -> str:
-    """Machine if ``human_score`` is below ``threshold`` (a number or a column), else human."""
+def verdict(threshold: float | str, score: str = "human_score") -> str:
+    """Machine if ``score`` is below ``threshold`` (a number or a column), else human."""
     cut = threshold if isinstance(threshold, str) else f"{float(threshold)!r}D"
     return f"""CASE
-        WHEN human_score < {cut} THEN {MACHINE}
-        WHEN human_score >= {cut} THEN {HUMAN}
+        WHEN {score} < {cut} THEN {MACHINE}
+        WHEN {score} >= {cut} THEN {HUMAN}
     END"""
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from cursorsift.functions.arrays import dot, literal
 from cursorsift.functions.attempts import IS_LABELED
 from cursorsift.operators.columns import derive, summarize
+from cursorsift.operators.evaluation import with_thresholds
 from cursorsift.sources.storage import materialize
 from cursorsift.sources.tables import small_table
 
 # The loss adds half of this times the sum of the squares of all weights and the intercept.
 PENALTY = 1e-3
 
-# Each detector is one dimension, and a step collects a square matrix over them.
-MAX_DETECTORS = 1000
-
 _MAX_STEPS = 50
 
 # Newton's method squares its error in every step, so after one this small the rest is noise.
@@ -29,18 +27,21 @@ def _probability(weights: Iterable[float]) -> str:
 
 def _slope_and_curvature(labeled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradient and Hessian of the mean log loss at ``weights``, in one pass; 0 without rows."""
-    dimensions = range(len(weights))
     terms = derive(labeled, p=_probability(weights)).selectExpr("*", "posexplode(inputs) AS (i, x)")
-    rows = summarize(
-        terms,
-        ["i"],
-        slope="avg((p - label) * x)",
-        **{f"curvature_{j}": f"avg(p * (1 - p) * x * inputs[{j}])" for j in dimensions},
-    )
-    table = np.zeros((len(weights), len(weights) + 1))
-    for i, *values in rows.collect():
-        table[i] = values
-    return table[:, 0], table[:, 1:]
+    pairs = terms.where("x != 0").selectExpr("*", "posexplode(slice(inputs, 1, i + 1)) AS (j, y)")
+    cells = summarize(
+        pairs.where("y != 0"),
+        ["i", "j"],
+        n="count(*)",
+        slope="sum((p - label) * x)",
+        curvature="sum(p * (1 - p) * x * y)",
+    ).toPandas()
+    # Input 0 is the constant 1, so the cells with j = 0 cover all rows in which input i counts.
+    complete, size = cells[cells.j == 0], max(cells.n, default=1)
+    slope, curvature = np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+    slope[complete.i] = complete.slope / size
+    curvature[cells.i, cells.j] = curvature[cells.j, cells.i] = cells.curvature / size
+    return slope, curvature
 
 
 def _minimize(labeled: DataFrame, dimensions: int, penalty: float) -> list[float]:
@@ -65,24 +66,22 @@ def fit_score_blend(
     """The weight of each detector, and the blended ``human_score`` of every attempt.
 
     A detector's input is its score less 0.5, and so 0 where it gave none. The intercept is the
-    weight of a further input that is always 1.
+    weight of a further input that is always 1. Only sums over pairs of detectors leave the tasks.
     """
-    listed = detectors.select("detector_id").limit(MAX_DETECTORS + 1).collect()
-    if len(listed) > MAX_DETECTORS:
-        raise ValueError(f"cannot blend more than {MAX_DETECTORS} detectors")
-    ids = sorted(row.detector_id for row in listed)
+    ids = sorted(row.detector_id for row in detectors.select("detector_id").collect())
 
     opinions = summarize(
-        scores.join(detectors, "detector_id", "left_semi"),
+        with_thresholds(scores, detectors),
         ["traj_id"],
         given="map_from_entries(collect_list(struct(detector_id, human_score - 0.5D)))",
     )
-    inputs = ["1D", *(f"coalesce(try_element_at(given, {id_}L), 0D)" for id_ in ids)]
+    listed = f"from_json('{ids}', 'array<bigint>')"
+    inputs = f"array(1D) || transform({listed}, id -> coalesce(try_element_at(given, id), 0D))"
     joined = attempts.select("traj_id", "label").join(opinions, "traj_id", "left")
-    packed = derive(joined, scorers="map_keys(given)", inputs=f"array({', '.join(inputs)})")
+    packed = derive(joined, scorers="map_keys(given)", inputs=inputs)
     rows = materialize(packed.drop("given"))
     labeled = rows.where(IS_LABELED)
-    fitted = _minimize(labeled, len(inputs), penalty)
+    fitted = _minimize(labeled, 1 + len(ids), penalty)
 
     weights = small_table(
         attempts.sparkSession,

@@ -29,6 +29,7 @@ from cursorsift.functions.metrics import (
 )
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.ordering import running_totals
+from cursorsift.operators.skew import broadcast_if_small
 from cursorsift.schema import HUMAN, MACHINE
 
 ALL_FOLDS = -1
@@ -65,8 +66,10 @@ def _truth(attempts: DataFrame) -> DataFrame:
     return attempts.select("traj_id", "label").where(IS_LABELED)
 
 
-def _thresholds(detectors: DataFrame) -> DataFrame:
-    return detectors.select("detector_id", "threshold")
+def with_thresholds(scores: DataFrame, detectors: DataFrame) -> DataFrame:
+    """The scores of known detectors, with their ``threshold``."""
+    thresholds = broadcast_if_small(detectors.select("detector_id", "threshold"))
+    return scores.join(thresholds, "detector_id")
 
 
 def _with_class_sizes(rows: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def _with_class_sizes(rows: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def confusion_counts(scores: DataFrame, attempts: DataFrame, detectors: DataFrame) -> DataFrame:
     """Per detector: hits, false alarms, misses, rightly passed humans and unscored attempts."""
-    judged = scores.join(_truth(attempts), "traj_id").join(_thresholds(detectors), "detector_id")
+    judged = with_thresholds(scores.join(_truth(attempts), "traj_id"), detectors)
     counts = summarize(judged, ["detector_id"], **FLAGGED, scored="count(*)")
     complete = detectors.select("detector_id").join(counts, "detector_id", "left").fillna(0)
     return _with_class_sizes(complete, attempts).selectExpr(
@@ -109,7 +112,7 @@ def scores_by_fold(scores: DataFrame, attempts: DataFrame, detectors: DataFrame)
         return summarize(both, [*by, "fold"], **{name: f"sum({name})" for name in counts})
 
     truth = _truth(attempts)
-    judged = scores.join(truth, "traj_id").join(_thresholds(detectors), "detector_id")
+    judged = with_thresholds(scores.join(truth, "traj_id"), detectors)
     flagged = per_fold_and_overall(judged, ["detector_id"], FLAGGED)
     sizes = per_fold_and_overall(truth, [], CLASS_SIZES)
 
@@ -191,7 +194,7 @@ def error_slices(scores: DataFrame, attempts: DataFrame, detectors: DataFrame) -
         " AS own_band",
     )
     slices = summarize(
-        scores.join(kinds, "traj_id").join(_thresholds(detectors), "detector_id"),
+        with_thresholds(scores.join(kinds, "traj_id"), detectors),
         ["detector_id", "own_backtracks", "own_band"],
         attempts="count(*)",
         false_alarms=FLAGGED["fp"],
@@ -215,7 +218,7 @@ def detector_agreement(scores: DataFrame, detectors: DataFrame) -> DataFrame:
     Attempts are counted per pattern of verdicts, and only the distinct patterns are paired up.
     """
     verdicts = summarize(
-        scores.join(_thresholds(detectors), "detector_id"),
+        with_thresholds(scores, detectors),
         ["traj_id"],
         pattern="sort_array(collect_list(struct(detector_id, human_score < threshold AS flags)))",
     )
@@ -274,6 +277,38 @@ def score_confidence_interval(
     )
 
 
+def listing_outcomes(entries: DataFrame, attempts: DataFrame) -> DataFrame:
+    """(traj_id, n_lines, outcome) for each entry of a list of ids, and each unlisted attempt.
+
+    ``entries`` has the ``n_lines`` of each ``traj_id``, or without one, of each ``error``.
+    """
+    outcome = f"""CASE
+        WHEN error IS NOT NULL THEN 'faulty'
+        WHEN traj_id IS NULL THEN 'blank'
+        WHEN label IS NULL THEN 'unknown'
+        WHEN n_lines IS NULL THEN if(label = {MACHINE}, 'miss', 'pass')
+        ELSE if(label = {MACHINE}, 'hit', 'false_alarm')
+    END"""
+    matched = entries.join(_truth(attempts), "traj_id", "full")
+    return matched.selectExpr("traj_id", "n_lines", f"{outcome} AS outcome")
+
+
+def score_listing(outcomes: DataFrame) -> DataFrame:
+    """One row that accounts for every line behind ``listing_outcomes``, with the list's score."""
+    cells = {"unknown_ids": "unknown", "tp": "hit", "fp": "false_alarm", "fn": "miss", "tn": "pass"}
+    counts = summarize(
+        outcomes.withColumnRenamed("n_lines", "n"),
+        [],
+        n_lines="sum(n)",
+        n_blank="sum(n) FILTER (WHERE outcome = 'blank')",
+        n_faulty="sum(n) FILTER (WHERE outcome = 'faulty')",
+        n_repeated="sum(n - 1) FILTER (WHERE traj_id IS NOT NULL)",
+        listed="count(traj_id) FILTER (WHERE n > 0)",
+        **{name: f"count_if(outcome = '{outcome}')" for name, outcome in cells.items()},
+    )
+    return weighted_f_score(counts.fillna(0))
+
+
 def audit_submissions(submissions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per handed-in list of flagged ids: its null, repeated and unknown ids, hits and misses."""
     entries = summarize(submissions, ["submission", "traj_id"], copies="count(*)")

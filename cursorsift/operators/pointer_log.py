@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cursorsift.functions.arrays import last
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.ordering import median_of_totals, running_totals
-from cursorsift.operators.skew import salted_join
+from cursorsift.operators.skew import broadcast_if_small, salted_join
 from cursorsift.schema import PATH_TYPE
 from cursorsift.sources.storage import materialize
 
@@ -53,40 +53,38 @@ def assemble_trajectories(log: DataFrame, challenges: DataFrame) -> DataFrame:
 def audit_log(log: DataFrame) -> DataFrame:
     """Per day of arrival: how many rows were incomplete, accepted, repeated, conflicting or late.
 
-    Each version of a point carries its copies per day through the choice of the logged point. All
-    steps are aggregations, so a point that was sent countless times is no burden.
+    One aggregation finds the logged points. Only the positions that were sent more than once are
+    then matched with the log again, to tell their repeats from their conflicts.
     """
-    rows = derive(log, received_day="date(received_at)")
+    position = "struct(traj_id, seq, struct(won.x, won.y, won.t) AS logged)"
+    logged = summarize(
+        log.where(IS_COMPLETE),
+        ["traj_id", "seq"],
+        copies="count(*)",
+        won="min(struct(received_at, x, y, t))",
+    ).selectExpr(
+        "date(won.received_at) AS received_day",
+        f"if(copies > 1, {position}, NULL) AS resent",
+    )
+    tally = materialize(summarize(logged, logged.columns, n="count(*)"))
+    resent = broadcast_if_small(tally.where("resent IS NOT NULL").select("resent.*"))
     received = summarize(
-        rows,
+        derive(log.join(resent, ["traj_id", "seq"], "left"), received_day="date(received_at)"),
         ["received_day"],
         n_rows="count(*)",
         n_incomplete=f"count_if(NOT ({IS_COMPLETE}))",
+        n_conflicting=f"count_if({IS_COMPLETE} AND struct(x, y, t) != logged)",
         n_late=f"count_if(received_at > moved_at + {LATE_AFTER})",
     )
-
-    version = ["traj_id", "seq", "x", "y", "t"]
-    daily = summarize(
-        rows.where(IS_COMPLETE), [*version, "received_day"], n="count(*)", seen="min(received_at)"
-    )
-    versions = summarize(
-        daily, version, seen="min(seen)", days="collect_list(struct(received_day, n))"
-    )
-    logged = summarize(versions, ["traj_id", "seq"], won="min(struct(seen, x, y, t, days))")
-    matching = summarize(
-        logged.selectExpr("date(won.seen) AS first_day", "inline_outer(won.days)"),
-        ["received_day"],
-        n_accepted="count_if(received_day = first_day)",
-        n_matching="sum(n)",
-    )
-    counts = received.join(matching, "received_day", "left").fillna(0)
+    accepted = summarize(tally, ["received_day"], n_accepted="sum(n)")
+    counts = received.join(accepted, "received_day", "left").fillna(0)
     return counts.selectExpr(
         "received_day",
         "n_rows",
         "n_incomplete",
         "n_accepted",
-        "n_matching - n_accepted AS n_repeated",
-        "n_rows - n_incomplete - n_matching AS n_conflicting",
+        "n_rows - n_incomplete - n_accepted - n_conflicting AS n_repeated",
+        "n_conflicting",
         "n_late",
     )
 

@@ -32,6 +32,11 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if it is counted and found small."""
+    return lookup.hint("broadcast") if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
