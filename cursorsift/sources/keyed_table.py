@@ -1,82 +1,86 @@
 """A Parquet table whose rows can be replaced by key, all or nothing.
 
-Plain Spark has no ``MERGE`` for Parquet. Here a change rewrites only the files that hold one of its
-keys, and then publishes a numbered commit that lists the table's files. Readers follow the newest
-commit, so they never see a half-done change. A table has one writer at a time.
+Plain Spark has no ``MERGE`` for Parquet. Here a change is written as a *layer*: its rows, clustered
+by key, and the keys that it drops from the layers below. A numbered commit lists the layers, and
+readers follow the newest one, so they never see a half-done change. Layers are merged once the
+newer ones outweigh an older one, so both their number and the times that a row is rewritten grow
+with the logarithm of the table's size. A table has one writer at a time.
 """
 
 import operator
-import posixpath
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from cursorsift.sources.storage import Folder
+from cursorsift.operators.skew import MAX_BROADCAST_ROWS
+from cursorsift.sources.storage import Folder, cached
 from cursorsift.sources.tables import empty_table
 
-# A smaller file is cheaper to rewrite than to search. Every change folds such files into its own,
-# so they cannot pile up.
-SMALL_FILE_BYTES = 2**20
+# A smaller layer is cheaper to rewrite than to search, so every change folds it into its own.
+SMALL_LAYER_BYTES = 2**20
 
-# Up to this many keys, some 20 MB, are broadcast. More are joined by shuffle.
-MAX_BROADCAST_KEYS = 500_000
-
-# Replaced files stay for this many further commits, for readers that are still using them.
+# Replaced layers stay for this many further commits, for readers that are still using them.
 GRACE_COMMITS = 10
 
 _STRETCHES = 32
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Layer(NamedTuple):
+    name: str
+    size: int
+    drops_keys: bool
+
+
+class _Commit(NamedTuple):
     version: int = 0
-    files: dict[str, int] = field(default_factory=dict)
+    layers: Sequence[_Layer] = ()
     note: Any = None
 
     @property
     def name(self) -> str:
         return f"commits/{self.version:012}.json"
 
-    @property
-    def small_files(self) -> set[str]:
-        return {name for name, size in self.files.items() if size < SMALL_FILE_BYTES}
-
-    @property
-    def large_files(self) -> set[str]:
-        return self.files.keys() - self.small_files
-
 
-def _stretches_of(keys: DataFrame, column: str) -> tuple[Column, int]:
-    """A filter for the stretches of ``column`` in which ``keys`` lie, and the number of keys.
+def stretches_of(rows: DataFrame, column: str) -> tuple[list[tuple[Column, Column]], int]:
+    """The ends of a few ranges that hold all values of a number or time, and the count of rows.
 
-    On a scan it lets Parquet skip the row groups outside them. A single range would cover the whole
-    table as soon as one key is far off, as a time from a wrong clock is.
+    As a filter they let Parquet skip the files and pages outside them. A single range would cover
+    the whole table as soon as one value is far off, as a time from a wrong clock is.
     """
-    kind = keys.schema[column].dataType
+    kind = rows.schema[column].dataType
     place = f"double(timestamp({column}))" if kind == TimestampNTZType() else f"double({column})"
-    low, high, size = keys.selectExpr(f"min({place})", f"max({place})", "count(*)").first()
+    low, high, size = rows.selectExpr(f"min({place})", f"max({place})", "count(*)").first()
     if not size:
-        return F.lit(False), 0
+        return [], 0
     stretch = F.expr(f"width_bucket({place}, {low!r}D, {high!r}D, {_STRETCHES})")
-    ends = keys.groupBy(stretch).agg(F.min(column).cast("string"), F.max(column).cast("string"))
-    inside = (
-        F.col(column).between(F.lit(start).cast(kind), F.lit(end).cast(kind))
-        for _, start, end in ends.collect()
-    )
-    return reduce(operator.or_, inside), size
+    ends = rows.groupBy(stretch).agg(F.min(column).cast("string"), F.max(column).cast("string"))
+    return [(F.lit(a).cast(kind), F.lit(b).cast(kind)) for _, a, b in ends.collect()], size
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def _settled(layers: Sequence[_Layer]) -> int:
+    """How many of the oldest layers are still large enough to be left alone."""
+    for number, layer in enumerate(layers):
+        if layer.size <= max(SMALL_LAYER_BYTES, sum(newer.size for newer in layers[number + 1 :])):
+            return number
+    return len(layers)
 
 
 class KeyedTable:
     """Rows of ``schema`` under ``folder``. Several rows may share a key; they change together.
 
-    The first key column is a number or a time, in which one change's keys mostly lie close.
+    Keys are never null. The first key column is a number or a time, and reading by key is cheapest
+    if the wanted keys lie close in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -94,98 +98,117 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows of the newest commit."""
-        return self._scan(self._latest().files)
+        return self._resolve(self._latest().layers)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that have one of ``keys``."""
-        files, keys = self._locate(self._latest(), keys)
-        return self._scan(files).join(keys, self._key, "left_semi")
+        return self._search(keys, exact=True)
 
     def narrow_to(self, keys: DataFrame) -> DataFrame:
-        """At least the stored rows with one of ``keys``. It never shuffles, so keys may be hot."""
-        commit = self._latest()
-        if not commit.large_files:
-            return self._scan(commit.files)
-        nearby, size = _stretches_of(keys, self._key[0])
-        rows = self._scan(commit.files).where(nearby)
-        if size > MAX_BROADCAST_KEYS:
-            return rows
-        return rows.join(F.broadcast(keys.selectExpr(*self._key)), self._key, "left_semi")
+        """All stored rows of ``keys``, and maybe of others.
+
+        On a table that is only appended to it never shuffles, so keys may be hot.
+        """
+        return self._search(keys, exact=False)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside the stored ones."""
-        base = self._latest()
-        folded = self._scan(base.small_files).unionByName(self._conform(rows))
-        self._commit(base, base.small_files, folded.hint("rebalance"), base.note)
+        self._commit(None, rows, None)
 
     def upsert(self, rows: DataFrame, note: Any = None) -> None:
         """Store ``rows`` in place of those with the same keys."""
-        self.replace(rows, rows, note)
+        self._commit(rows, rows, note)
 
     def replace(self, keys: DataFrame, rows: DataFrame, note: Any = None) -> None:
         """Drop the stored rows that have one of ``keys`` and add ``rows``."""
-        self.revise(keys, lambda _: rows, note)
+        self._commit(keys, rows, note)
 
     def revise(
         self, keys: DataFrame, revision: Callable[[DataFrame], DataFrame], note: Any = None
     ) -> None:
         """Replace the stored rows that have one of ``keys`` by what ``revision`` makes of them."""
-        base = self._latest()
-        files, keys = self._locate(base, keys)
-        revised = self._conform(revision(self._scan(files).join(keys, self._key, "left_semi")))
-        of_small, of_large = (
-            self._scan(some).join(keys, self._key, "left_anti")
-            for some in (base.small_files, files - base.small_files)
-        )
-        # The other rows of a large file go straight into its successor, without a shuffle.
-        rows = revised.unionByName(of_small).hint("rebalance").unionByName(of_large)
-        self._commit(base, files, rows, base.note if note is None else note)
+        self._commit(keys, revision(self.lookup(keys)), note)
+
+    def superseded_folders(self) -> list[str]:
+        """The data that the newest commit no longer uses, for a retention rule to remove."""
+        used = {layer.name for layer in self._latest().layers}
+        present = (f"data/{name}" for name in self._folder.names("data"))
+        return [f"{self._folder.path}/{name}" for name in present if name not in used]
 
     def _latest(self) -> _Commit:
         names = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        return _Commit(**self._folder.read_json(f"commits/{max(names)}")) if names else _Commit()
-
-    def _scan(self, files: Collection[str]) -> DataFrame:
-        if not files:
-            return self._empty
-        paths = [f"{self._folder.path}/{name}" for name in sorted(files)]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._empty.schema)
-
-    def _locate(self, commit: _Commit, keys: DataFrame) -> tuple[set[str], DataFrame]:
-        """The files that may hold one of ``keys``, and the keys ready to be joined with them."""
-        keys = keys.selectExpr(*self._key)
-        large = commit.large_files
-        if not large:
-            return commit.small_files, keys
-
-        nearby, size = _stretches_of(keys, self._key[0])
-        if size <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        stored = self._scan(large).where(nearby).select(*self._key, "_metadata.file_name")
-        hits = stored.join(keys, self._key, "left_semi").select("file_name").distinct()
-        found = {row.file_name for row in hits.collect()}
-        holders = {name for name in large if posixpath.basename(name) in found}
-        return holders | commit.small_files, keys
-
-    def _commit(self, base: _Commit, replaced: set[str], rows: DataFrame, note: Any) -> None:
-        batch = f"data/{uuid.uuid4().hex}"
-        rows.sortWithinPartitions(*self._key).write.parquet(f"{self._folder.path}/{batch}")
-        sizes = self._folder.sizes(batch)
-        added = {f"{batch}/{name}": sizes[name] for name in sizes if name.endswith(".parquet")}
-        kept = {name: size for name, size in base.files.items() if name not in replaced}
-
-        commit = _Commit(base.version + 1, kept | added, note)
-        self._folder.publish_json(commit.name, asdict(commit))
-        self._written_here |= {*added, commit.name}
-        self._retire({*replaced, base.name})
+        if not names:
+            return _Commit()
+        commit = _Commit(**self._folder.read_json(f"commits/{max(names)}"))
+        return commit._replace(layers=[_Layer(*layer) for layer in commit.layers])
+
+    def _scan(self, layers: Sequence[_Layer], part: str) -> DataFrame:
+        """The ``rows`` or the ``dropped`` keys of the layers, each with its ``_layer`` number."""
+        like = self._empty if part == "rows" else self._empty.select(self._key)
+        scans = [like.selectExpr("*", "0 AS _layer")]
+        for number, layer in enumerate(layers):
+            if part == "rows" or layer.drops_keys:
+                path = f"{self._folder.path}/{layer.name}/{part}"
+                stored = self._spark.read.schema(like.schema).parquet(path)
+                scans.append(stored.selectExpr("*", f"{number} AS _layer"))
+        return reduce(DataFrame.union, scans)
+
+    def _resolve(
+        self, layers: Sequence[_Layer], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows = narrow(self._scan(layers, "rows")).alias("kept")
+        dropped = narrow(self._scan(layers, "dropped")).alias("dropped")
+        same_key = " AND ".join(f"kept.{name} = dropped.{name}" for name in self._key)
+        hidden = F.expr(f"{same_key} AND kept._layer < dropped._layer")
+        return rows.join(dropped, hidden, "left_anti").select(self._empty.columns)
+
+    def _search(self, keys: DataFrame, exact: bool) -> DataFrame:
+        layers, keys = self._latest().layers, keys.selectExpr(*self._key)
+        nearby, joining = F.lit(True), exact
+        if sum(layer.size for layer in layers) > SMALL_LAYER_BYTES:
+            stretches, size = stretches_of(keys, self._key[0])
+            nearby = any_of(F.col(self._key[0]).between(*ends) for ends in stretches)
+            if size <= MAX_BROADCAST_ROWS:
+                keys, joining = F.broadcast(keys), True
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows.where(nearby)
+            return rows.join(keys, self._key, "left_semi") if joining else rows
+
+        return self._resolve(layers, narrow)
+
+    def _write(self, rows: DataFrame, name: str) -> int:
+        # The hash lets a hot key span several files.
+        clustered = rows.repartitionByRange(*self._key, F.xxhash64(*rows.columns))
+        clustered.sortWithinPartitions(*self._key).write.parquet(f"{self._folder.path}/{name}")
+        return self._folder.size(name)
+
+    def _commit(self, keys: DataFrame | None, rows: DataFrame, note: Any) -> None:
+        base, name = self._latest(), f"data/{uuid.uuid4().hex}"
+        settled = _settled(base.layers)
+        kept, folded = base.layers[:settled], base.layers[settled:]
+        older, dropped = self._resolve(folded), self._scan(folded, "dropped").select(self._key)
+        if keys is not None:
+            keys = keys.selectExpr(*self._key)
+            older, dropped = older.join(keys, self._key, "left_anti"), dropped.union(keys)
+
+        # Clustering reads its input twice, first for a sample.
+        with cached(rows.to(self._empty.schema)) as added:
+            size = self._write(added.unionByName(older), f"{name}/rows")
+        drops_keys = bool(kept) and (keys is not None or any(old.drops_keys for old in folded))
+        if drops_keys:
+            size += self._write(dropped.distinct(), f"{name}/dropped")
+
+        layers = [*kept, _Layer(name, size, drops_keys)]
+        commit = _Commit(base.version + 1, layers, base.note if note is None else note)
+        self._folder.publish_json(commit.name, commit._asdict())
+        self._written_here |= {name, commit.name}
+        self._retire({base.name, *(layer.name for layer in folded)})
 
     def _retire(self, replaced: set[str]) -> None:
-        """Remove files that this very object wrote, once their grace is over."""
-        self._retired.append(replaced & self._written_here)
+        """Remove what this very object wrote, once its grace is over."""
+        self._retired.append(self._written_here & replaced)
         self._written_here -= replaced
         if len(self._retired) > GRACE_COMMITS:
             for name in self._retired.popleft():
-                self._folder.remove_file(name)
+                self._folder.remove(name)

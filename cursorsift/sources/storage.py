@@ -5,6 +5,8 @@ import posixpath
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -49,6 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for a few jobs. Lost blocks are recomputed; no files pile up."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class Folder:
     """File operations below one folder; names are relative to it."""
 
@@ -65,16 +77,15 @@ class Folder:
         """Whether the file or folder exists."""
         return self._files.exists(self._at(name))
 
-    def sizes(self, name: str = "") -> dict[str, int]:
-        """The entries directly inside a folder, with their sizes in bytes; none if it is absent."""
-        if not self.has(name):
-            return {}
-        entries = self._files.listStatus(self._at(name))
-        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def names(self, name: str = "") -> list[str]:
         """The names of the entries directly inside a folder; none if it is absent."""
-        return list(self.sizes(name))
+        if not self.has(name):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._at(name))]
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
@@ -111,6 +122,6 @@ class Folder:
             self._files.mkdirs(self._at(archive))
             self.rename(name, f"{archive}/{posixpath.basename(name)}")
 
-    def remove_file(self, name: str) -> None:
-        """Remove one file. Never removes a folder that has content."""
-        self._files.delete(self._at(name), False)
+    def remove(self, name: str) -> None:
+        """Remove a file or folder that the caller made in this run."""
+        self._files.delete(self._at(name), True)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.operators.pointer_log import challenge_outcomes
 from cursorsift.sources.keyed_table import KeyedTable
-from cursorsift.streaming.live_table import LiveTable, cached
+from cursorsift.sources.storage import cached
+from cursorsift.streaming.live_table import LiveTable
 
 _ARRIVALS = "traj_id bigint, seq int, received_at timestamp_ntz"
 _OUTCOMES = (

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from cursorsift.functions.metrics import HAS_USABLE_SCORE, f_score, verdict
 from cursorsift.operators.columns import derive, summarize
+from cursorsift.operators.evaluation import with_thresholds
 from cursorsift.schema import HUMAN, MACHINE
 from cursorsift.sources.keyed_table import KeyedTable
-from cursorsift.streaming.live_table import LiveTable, cached, first_occurrences
+from cursorsift.sources.storage import cached
+from cursorsift.streaming.live_table import LiveTable, SeenKeys
 
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
 
+_SCORE = "scored_at timestamp_ntz, detector_id bigint, traj_id bigint, human_score double"
+_WINDOW_KEY = ["window_start", "detector_id"]
 _RATES = (
     "detector_id bigint, window_start timestamp_ntz, scored bigint, flagged bigint, "
     "flag_rate double"
@@ -31,8 +35,7 @@ _CELLS = {
 
 
 def _usable(scores: DataFrame, detectors: DataFrame) -> DataFrame:
-    thresholds = detectors.select("detector_id", "threshold")
-    return scores.where(HAS_USABLE_SCORE).join(thresholds, "detector_id")
+    return with_thresholds(scores.where(HAS_USABLE_SCORE), detectors)
 
 
 class LiveFlagRates(LiveTable):
@@ -41,22 +44,31 @@ class LiveFlagRates(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, detectors: DataFrame):
         super().__init__(spark, folder)
         self._detectors = detectors
-        self._rates = KeyedTable(spark, f"{folder}/rates", _RATES, ["window_start", "detector_id"])
+        self._seen = SeenKeys(spark, f"{folder}/seen", _SCORE)
+        self._rates = KeyedTable(spark, f"{folder}/rates", _RATES, _WINDOW_KEY)
 
     def changes(self, scores: DataFrame) -> DataFrame:
-        # The state compares bytes; adding 0 turns -0.0 into 0.0.
-        normalized = scores.withColumn("human_score", F.expr("human_score + 0"))
-        windows = summarize(
-            first_occurrences(_usable(normalized, self._detectors), scores.columns),
-            ["detector_id", F.window("scored_at", WINDOW, SLIDE)],
+        return _usable(scores, self._detectors)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # The rates note their batch, so a repeat cannot move them again.
+        if self._rates.note == batch_id:
+            return
+        new = self._seen.first_occurrences(batch, batch_id)
+        added = summarize(
+            new.withColumn("window_start", F.window("scored_at", WINDOW, SLIDE).start),
+            _WINDOW_KEY,
             scored="count(*)",
             flagged="count_if(human_score < threshold)",
         )
-        rates = derive(windows, window_start="window.start", flag_rate="flagged / scored")
-        return rates.drop("window")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates.upsert(batch)
+        def raised(stored: DataFrame) -> DataFrame:
+            both = stored.drop("flag_rate").unionByName(added)
+            totals = summarize(both, _WINDOW_KEY, scored="sum(scored)", flagged="sum(flagged)")
+            return derive(totals, flag_rate="flagged / scored")
+
+        with cached(added):
+            self._rates.revise(added, raised, note=batch_id)
 
     def read(self) -> DataFrame:
         return self._rates.read()

@@ -1,30 +1,37 @@
 """Taking in record files as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.operators.columns import derive
-from cursorsift.operators.records import decode_records, faulty_lines, validate_records
+from cursorsift.operators.records import DECODED_FIELDS, faulty_lines, valid_lines, validate_records
 from cursorsift.schema import TABLE_SCHEMAS
 from cursorsift.sources.storage import Folder, vacate
 from cursorsift.sources.tables import empty_table
-from cursorsift.streaming.live_table import LiveTable, first_occurrences
+from cursorsift.streaming.live_table import LiveTable, SeenKeys
 
 _FAULTY = "dataset string, delivery int, line string, error string"
+_LINE_KEY = "traj_id bigint, dataset string, digest binary"
 
 
 class IngestedLines(LiveTable):
-    """Appends each distinct line of a data set once: decoded if valid, else to the quarantine.
+    """Appends each distinct valid line of a data set once, and quarantines every faulty one.
 
-    The state holds a 32-byte digest per line. Each batch owns a folder of the two tables, so a
-    repeated batch replaces its own rows.
+    The state holds an id and a 32-byte digest per line. Each batch owns a folder of the two tables,
+    so a repeated batch replaces its own rows.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = SeenKeys(spark, f"{folder}/seen", _LINE_KEY)
+
     def changes(self, lines: DataFrame) -> DataFrame:
-        checked = derive(validate_records(lines), digest="unhex(sha2(line, 256))")
-        return first_occurrences(checked, ["dataset", "digest"]).drop("digest")
+        return validate_records(lines)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tables = {"attempts": decode_records(batch, ["dataset"]), "quarantine": faulty_lines(batch)}
+        valid = derive(valid_lines(batch).drop("delivery"), digest="unhex(sha2(line, 256))")
+        new = self._seen.first_occurrences(valid, batch_id)
+        attempts = new.selectExpr("dataset", "traj_id", *DECODED_FIELDS)
+        tables = {"attempts": attempts, "quarantine": faulty_lines(batch)}
         for name, rows in tables.items():
             rows.write.parquet(vacate(self.spark, f"{self.folder}/{name}/batch={batch_id}"))
 
@@ -32,7 +39,7 @@ class IngestedLines(LiveTable):
         return self._table("attempts", TABLE_SCHEMAS["attempts"])
 
     def quarantined(self) -> DataFrame:
-        """The distinct faulty lines with their ``error``."""
+        """The faulty lines with their ``error``."""
         return self._table("quarantine", _FAULTY)
 
     def _table(self, name: str, schema: str) -> DataFrame:

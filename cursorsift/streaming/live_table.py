@@ -1,59 +1,34 @@
 """What all streaming jobs share: a checkpoint beside their tables, and repeatable batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-# State that no watermark trims belongs on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from cursorsift.operators.columns import derive
+from cursorsift.sources.keyed_table import KeyedTable
+from cursorsift.sources.storage import cached
 
 
-def first_occurrences(stream: DataFrame, key: list[str]) -> DataFrame:
-    """One row per distinct ``key`` over the whole life of a stream.
+class SeenKeys:
+    """Deduplication over the whole life of a stream, by the columns of ``key_schema``.
 
-    Streaming deduplication has no step before its shuffle, so all copies of a hot row would meet in
-    one task. Each Arrow batch therefore sheds its own copies first.
+    Spark's streaming deduplication has no step before its shuffle, so all copies of a hot row would
+    meet in one task. Within a micro-batch, copies collapse before they are shuffled.
     """
 
-    def shed_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def __init__(self, spark: SparkSession, folder: str, key_schema: str):
+        self._key = StructType.fromDDL(key_schema).names
+        self._table = KeyedTable(spark, folder, f"{key_schema}, batch_id bigint", self._key)
 
-    return stream.mapInArrow(shed_copies, stream.schema).dropDuplicates(key)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for one micro-batch. Lost blocks are recomputed; no files pile up."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    def first_occurrences(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each key that no earlier batch had; the same if the batch comes again."""
+        keys = batch.select(self._key).distinct()
+        earlier = self._table.narrow_to(keys).where(f"batch_id < {batch_id}")
+        new_keys = keys.join(earlier, self._key, "left_anti")
+        self._table.append(derive(new_keys, batch_id=f"{batch_id}L"))
+        return batch.dropDuplicates(self._key).join(earlier, self._key, "left_anti")
 
 
 class LiveTable(ABC):
@@ -85,7 +60,6 @@ class LiveTable(ABC):
             with cached(batch):
                 self.apply(batch, batch_id)
 
-        writer = self.changes(*streams).writeStream.foreachBatch(on_batch).outputMode("update")
+        writer = self.changes(*streams).writeStream.foreachBatch(on_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.spark, _STATE_ON_DISK):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")

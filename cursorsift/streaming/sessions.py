@@ -5,89 +5,125 @@ one session, so sessions are found among one row per device and slot, however bu
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cursorsift.operators.columns import derive, summarize
-from cursorsift.operators.skew import salted_join
-from cursorsift.sources.keyed_table import KeyedTable
-from cursorsift.streaming.live_table import LiveTable, cached
+from cursorsift.operators.skew import lookup_join
+from cursorsift.sources.keyed_table import KeyedTable, any_of, stretches_of
+from cursorsift.sources.storage import cached
+from cursorsift.streaming.live_table import LiveTable
 
 # A longer silence ends a session.
 GAP_MINUTES = 5
 
 _GAP = f"INTERVAL {GAP_MINUTES} MINUTES"
-_ACTIVITY = "slot bigint, device_id bigint, traj_id bigint, seq int"
+_SLOT = f"timestampdiff(MINUTE, TIMESTAMP_NTZ'0001-01-01', moved_at) div {GAP_MINUTES}"
+_ACTIVITY = "traj_id bigint, device_id bigint, seq int, moved_at timestamp_ntz, batch_id bigint"
 _SESSIONS = (
     "device_id bigint, first_moved_at timestamp_ntz, last_moved_at timestamp_ntz, "
     "attempts bigint, points bigint"
 )
-_SPAN = ["device_id", "first_moved_at", "last_moved_at"]
+_ATTEMPT = ["traj_id", "device_id"]
+_SESSION = ["device_id", "session"]
+_SLOT_KEY = ["device_id", "slot", "is_new"]
 
 
-def _slot(moment: str) -> str:
-    return f"timestampdiff(MINUTE, TIMESTAMP_NTZ'0001-01-01', {moment}) div {GAP_MINUTES}"
+def _slot_spans(rows: DataFrame) -> DataFrame:
+    return summarize(rows, _SLOT_KEY, first_moved_at="min(moved_at)", last_moved_at="max(moved_at)")
 
 
-def _chain(spans: DataFrame) -> DataFrame:
-    """Number each device's sessions over spans of time that may overlap."""
-    in_order = "PARTITION BY device_id ORDER BY first_moved_at, is_new ROWS"
+def _chain(stored: DataFrame, slots: DataFrame) -> DataFrame:
+    """Stored sessions and slots, with the ``session`` that each now belongs to.
+
+    A slot of earlier rows also gets ``old_session``, a number for the stored session around it.
+    """
+    in_order = "PARTITION BY device_id ORDER BY first_moved_at, is_new NULLS FIRST ROWS"
     reached = f"max(last_moved_at) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = derive(spans, opens=f"first_moved_at > {reached} + {_GAP}")
-    return derive(marked, session=f"count_if(opens) OVER ({in_order} UNBOUNDED PRECEDING)")
+    so_far = f"OVER ({in_order} UNBOUNDED PRECEDING)"
+    return derive(
+        derive(stored.unionByName(slots, True), opens=f"first_moved_at > {reached} + {_GAP}"),
+        session=f"count_if(opens) {so_far}",
+        old_session=f"if(is_new, NULL, count(points) {so_far})",
+    )
+
+
+def _gains(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """How each session's counts change. What counted once in each old session now counts once."""
+    slots = spans.where("slot IS NOT NULL").select(*_SLOT_KEY, "session", "old_session")
+    placed = lookup_join(rows, slots, _SLOT_KEY, spread_by="traj_id, seq")
+    per_attempt = summarize(
+        summarize(placed, [*_SESSION, "traj_id", "seq"], was_in="collect_set(old_session)"),
+        [*_SESSION, "traj_id"],
+        attempts="1 - size(array_distinct(flatten(collect_set(was_in))))",
+        points="sum(1 - size(was_in))",
+    )
+    return per_attempt.drop("traj_id")
 
 
 class LiveSessions(LiveTable):
     """One row per session with its exact numbers of attempts and points.
 
-    A batch's spans are chained with the stored sessions near them. Sessions that this extends or
-    joins are replaced in one commit, and only those are counted again from the stored activity.
+    A batch reads only the stored sessions that it borders on and the earlier rows of its own
+    attempts, and adds what is new to the stored counts; no session is ever counted again. When
+    sessions merge, only an attempt that lasts longer than the gap can have counted in both, so
+    those are listed apart.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._activity = KeyedTable(spark, f"{folder}/activity", _ACTIVITY, ["slot", "device_id"])
+        self._activity = KeyedTable(spark, f"{folder}/activity", _ACTIVITY, _ATTEMPT)
+        self._long_attempts = KeyedTable(
+            spark, f"{folder}/long_attempts", "traj_id bigint, device_id bigint", ["device_id"]
+        )
         self._sessions = KeyedTable(
             spark, f"{folder}/sessions", _SESSIONS, ["last_moved_at", "device_id"]
         )
 
     def changes(self, log: DataFrame) -> DataFrame:
         located = log.where("device_id IS NOT NULL AND moved_at IS NOT NULL")
-        return located.selectExpr(
-            f"{_slot('moved_at')} AS slot", "device_id", "traj_id", "seq", "moved_at"
-        )
+        return located.select(*_ATTEMPT, "seq", "moved_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        horizon = batch.selectExpr(f"string(min(moved_at) - {_GAP})").first()[0]
-        if horizon is None:
+        # The sessions are committed last and note their batch, so a repeat cannot move them again.
+        if self._sessions.note == batch_id:
             return
-        # Only distinct points count, so appending a repeated batch again does no harm.
-        self._activity.append(batch.drop("moved_at").distinct())
-
-        fresh = summarize(
-            batch,
-            ["device_id", "slot"],
-            first_moved_at="min(moved_at)",
-            last_moved_at="max(moved_at)",
-        )
-        recent = self._sessions.read().where(f"last_moved_at >= TIMESTAMP_NTZ'{horizon}'")
-        stored = recent.join(fresh, "device_id", "left_semi").selectExpr(*_SPAN, "false AS is_new")
-        spans = _chain(stored.union(fresh.selectExpr(*_SPAN, "true AS is_new")))
-        touched = derive(spans, changed="any(is_new) OVER (PARTITION BY device_id, session)")
-        with cached(touched.where("changed")) as changed:
-            self._sessions.replace(changed.where("NOT is_new"), self._counted(changed))
-
-    def _counted(self, spans: DataFrame) -> DataFrame:
-        sessions = summarize(
-            spans,
-            ["device_id", "session"],
-            first_moved_at="min(first_moved_at)",
-            last_moved_at="max(last_moved_at)",
-        )
-        covered = f"explode(sequence({_slot('first_moved_at')}, {_slot('last_moved_at')}))"
-        slots = derive(sessions.select(_SPAN), slot=covered)
-        activity = self._activity.narrow_to(slots)
-        rows = salted_join(activity, slots, ["device_id", "slot"], spread_by="traj_id, seq")
-        per_attempt = summarize(rows, [*_SPAN, "traj_id"], points="count(DISTINCT seq)")
-        return summarize(per_attempt, _SPAN, attempts="count(*)", points="sum(points)")
+        fresh = derive(batch, slot=_SLOT, is_new="true")
+        with cached(_slot_spans(fresh)) as slots, cached(self._bordering(slots)) as stored:
+            earlier = self._earlier_rows(batch, batch_id, _chain(stored, slots))
+            rows = fresh.unionByName(earlier)
+            self._activity.append(derive(batch, batch_id=f"{batch_id}L"))
+            lasting = summarize(rows, _ATTEMPT, is_long=f"max(moved_at) > min(moved_at) + {_GAP}")
+            self._long_attempts.append(lasting.where("is_long"))
+
+            chained = _chain(stored, slots.unionByName(_slot_spans(earlier)))
+            touched = derive(chained, changed="any(is_new) OVER (PARTITION BY device_id, session)")
+            with cached(touched.where("changed")) as spans:
+                sessions = summarize(
+                    spans.unionByName(_gains(rows, spans), True),
+                    _SESSION,
+                    first_moved_at="min(first_moved_at)",
+                    last_moved_at="max(last_moved_at)",
+                    attempts="sum(attempts)",
+                    points="sum(points)",
+                )
+                self._sessions.replace(stored, sessions, note=batch_id)
+
+    def _bordering(self, slots: DataFrame) -> DataFrame:
+        """The stored sessions that lie within the gap of a slot of their own device."""
+        first, last, gap = F.col("first_moved_at"), F.col("last_moved_at"), F.expr(_GAP)
+        stretches, _ = stretches_of(slots, "first_moved_at")
+        near = any_of((last >= low - gap) & (first <= high + 2 * gap) for low, high in stretches)
+        reach = slots.select("device_id", first - gap, last + gap).toDF("device", "since", "until")
+        borders = "device_id = device AND last_moved_at >= since AND first_moved_at <= until"
+        return self._sessions.read().where(near).join(reach, F.expr(borders), "left_semi")
+
+    def _earlier_rows(self, batch: DataFrame, batch_id: int, chained: DataFrame) -> DataFrame:
+        """The stored rows of the batch's attempts, and of the long ones where sessions merge."""
+        merges = summarize(chained, _SESSION, merged="count(points)").where("merged > 1")
+        lasting = self._long_attempts.lookup(merges)
+        attempts = batch.select(_ATTEMPT).unionByName(lasting).distinct()
+        earlier = self._activity.narrow_to(attempts).where(f"batch_id < {batch_id}")
+        return derive(earlier.drop("batch_id"), slot=_SLOT, is_new="false")
 
     def read(self) -> DataFrame:
         return self._sessions.read()

@@ -56,13 +56,15 @@ def many_partitions(spark):
 
 @pytest.fixture
 def large_files(monkeypatch):
-    """Keyed tables treat every file as a large one, which they search instead of rewriting."""
-    monkeypatch.setattr("cursorsift.sources.keyed_table.SMALL_FILE_BYTES", 0)
+    """Keyed tables treat every layer as a large one, which they search instead of rewriting."""
+    monkeypatch.setattr("cursorsift.sources.keyed_table.SMALL_LAYER_BYTES", 0)
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

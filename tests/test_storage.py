@@ -1,5 +1,6 @@
 """Shared scratch space and the keyed table."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -62,16 +63,18 @@ def test_publishing_never_replaces_a_file(spark, tmp_path):
 
 @pytest.mark.usefixtures("large_files")
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_only_files_with_a_changed_key_are_rewritten(spark, tmp_path, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", broadcast_keys)
+def test_a_change_leaves_the_older_files_alone(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", broadcast_keys)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     assert tuples(table.read()) == []
-    table.upsert(rows(spark, (1, "a"), (9, "i")), note=["first"])
+    bulk = [(i, str(i)) for i in range(100, 900)]
+    table.upsert(rows(spark, (1, "a"), (9, "i"), *bulk), note=["first"])
     bystanders = set(table.read().inputFiles())
     table.append(rows(spark, (2, "b"), (2, "bb"), (3, "c"), (4, "d")))
     table.replace(rows(spark, (2, None), (3, None)), rows(spark, (2, "B"), (5, "e")))
 
-    assert sorted(tuples(table.read())) == [(1, "a"), (2, "B"), (4, "d"), (5, "e"), (9, "i")]
+    expected = [(1, "a"), (2, "B"), (4, "d"), (5, "e"), (9, "i"), *bulk]
+    assert sorted(tuples(table.read())) == expected
     assert tuples(table.lookup(rows(spark, (4, None), (7, None)))) == [(4, "d")]
     assert bystanders < set(table.read().inputFiles())
     assert table.note == ["first"]
@@ -85,10 +88,41 @@ def test_one_stray_key_does_not_widen_a_scan_to_the_whole_table(spark, tmp_path,
 
     assert tuples(table.narrow_to(keys).select("id")) == [(990,), (992,)]
     assert tuples(table.narrow_to(keys.limit(0))) == []
-    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 0)
     assert tuples(table.narrow_to(keys).select("id")) == [(990,), (991,), (992,)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("stride", [1, 4999], ids=["consecutive", "scattered"])
+def test_twenty_keys_cost_a_small_part_of_a_large_table(spark, tmp_path, stride):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.upsert(spark.range(100_000).selectExpr("id", "md5(string(id)) AS value").repartition(5))
+    first_files = data_files(tmp_path)
+    ends = table.read().selectExpr("id", "input_file_name() AS file").toPandas().groupby("file").id
+    assert len(first_files) == 8 and (ends.max() - ends.min() + 1 == ends.size()).all()
+
+    table.upsert(rows(spark, *((stride * i, "new") for i in range(20))))
+    added_files = data_files(tmp_path) - first_files
+    added, first = (sum(f.stat().st_size for f in files) for files in (added_files, first_files))
+    assert added < first / 100 and not table.superseded_folders()
+    assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (100_000, 20)
+
+
+@pytest.mark.usefixtures("large_files")
+def test_merged_layers_stay_few_and_bring_back_no_dropped_row(spark, tmp_path):
+    table, draw = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), random.Random(1)
+    expected = [(i, draw.randbytes(20).hex()) for i in range(200)]
+    table.append(rows(spark, *expected))
+    for step in range(10):
+        dropped = draw.sample(range(40), 6) if step % 3 else []
+        added = [(draw.randrange(40), str(step)) for _ in range(4)]
+        table.replace(rows(spark, *((i, None) for i in dropped)), rows(spark, *added))
+        expected = [row for row in expected if row[0] not in dropped] + added
+        assert sorted(tuples(table.read())) == sorted(expected)
+        assert len([file for file in table.read().inputFiles() if "/rows/" in file]) <= 5
+    assert table.superseded_folders()
+
+
 def test_a_change_that_stops_before_its_commit_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(rows(spark, (1, "old")), note=1)

@@ -1,6 +1,7 @@
 """Arrival order, batch boundaries, restarts and failures leave each stream's result unchanged."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,10 +14,12 @@ from cursorsift.operators.pointer_log import assemble_trajectories
 from cursorsift.plans import streams_sql
 from cursorsift.sources.tables import read_table
 from cursorsift.streaming import jobs
+from cursorsift.streaming.sessions import LiveSessions
 from tests.builders import (
     arrow_table,
     attempts_of,
     deliver,
+    frame,
     labeled_paths,
     read_rows,
     record,
@@ -102,6 +105,30 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     assert sessions_after(6, 12) == [(1, 12, 2, 4), (30, 30, 1, 1)]
 
 
+@pytest.mark.usefixtures("large_files")
+def test_an_endless_session_and_a_wrong_clock_cost_the_same_in_every_batch(spark, tmp_path):
+    read = []
+
+    class Watched(LiveSessions):
+        def _earlier_rows(self, batch, batch_id, chained):
+            earlier = super()._earlier_rows(batch, batch_id, chained)
+            read.append((earlier.count(), chained.where("points IS NOT NULL").count()))
+            return earlier
+
+    table, log = Watched(spark, str(tmp_path)), []
+    for step in range(5):
+        now, wrong = NOON + timedelta(minutes=4 * step), NOON - timedelta(days=9000 - step)
+        rows = [(step + seq // 10, 19 - seq, 1, 0, 0, 0, now, now) for seq in range(20)]
+        rows.append((-1 - step, 0, 1, 0, 0, 0, wrong, now))
+        rows.append((99 + step, 0, 2 + step, 0, 0, 0, now, now))
+        table.apply(table.changes(frame(spark, "pointer_log", rows)), step)
+        log += rows
+
+    folder = write_tables(tmp_path / "all", pointer_log=log)
+    assert_matches_sql(table.read(), folder, streams_sql.STREAM_DEVICE_SESSIONS)
+    assert read == [(0, 0)] + [(10, 1)] * 4
+
+
 def test_a_running_stream_appends_each_distinct_line_once(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
@@ -120,10 +147,10 @@ def test_a_running_stream_appends_each_distinct_line_once(spark, tmp_path):
         running.stop()
 
     forget_last_batch(tmp_path)
-    deliver(inbox, "a", 2, [one, padded, two])
+    deliver(inbox, "a", 2, [one, padded, two, "junk"])
     deliver(inbox, "b", 1, [one])
     stored = jobs.ingest_lines(spark, str(inbox), str(tmp_path)).run()
     described = stored.selectExpr("dataset", "traj_id", "size(points)")
 
     assert sorted(tuples(described)) == [("a", 1, 7), ("a", 1, 7), ("a", 2, 7), ("b", 1, 7)]
-    assert tuples(table.quarantined()) == [("a", 1, "junk", "field_count")]
+    assert sorted(tuples(table.quarantined())) == [("a", n, "junk", "field_count") for n in (1, 2)]
