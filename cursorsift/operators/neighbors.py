@@ -1,15 +1,17 @@
 """The labelled attempts of most similar shape, found through an inverted file of pivots.
 
-A hash sample of the labelled shapes serves as pivots, so they follow the density of the data. Each
-labelled shape is filed under its nearest pivot, and each query *probes* only the files of its
-nearest pivots. How many that must be is measured on a few queries that are answered exactly.
+A hash sample of the labelled shapes serves as pivots, so they follow the density of the data. Their
+number grows with the square root of the shapes'. Each labelled shape is filed under its nearest
+pivot, and each query *probes* only the files of its nearest pivots. How many that must be is
+measured on trial queries that are answered exactly.
 
-Pivots are broadcast only if they are few. If not, the nearest pivots are found by the same search
-one level up.
+The nearest pivots are always found exactly, and ties go to the lesser id. So whether the pivots are
+broadcast or searched in blocks changes the plan, and never the result.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +29,17 @@ from cursorsift.sources.tables import empty_table
 NEIGHBORS = 5
 
 _MIN_PIVOTS = 32
-_TRIAL_QUERIES = 256
 _DISTANCES_AT_ONCE = 2**22
 _MATCHES = "id bigint, neighbor_id bigint, distance double"
 
 
 def _closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest items, query by query and nearest first.
+    """Each query's ``k`` nearest items, query by query, by distance and then by id.
 
-    A matrix product picks them; their distances are then measured without its cancellation.
+    A matrix product finds those that may be among them, given its rounding; their distances are
+    then measured without its cancellation.
     """
-    asked, known = vectors_of(queries), vectors_of(items)
+    asked, known, ids = vectors_of(queries), vectors_of(items), items["id"].to_numpy()
     k = min(k, len(known))
     centre = np.median(known, axis=0)
     centred = known - centre
@@ -46,18 +48,18 @@ def _closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     picks, distances = np.empty((len(asked), k), np.int64), np.empty((len(asked), k))
     step = max(_DISTANCES_AT_ONCE // max(len(known), k * known.shape[1]), 1)
     for some in (slice(start, start + step) for start in range(0, len(asked), step)):
-        rough = norms - 2 * (asked[some] - centre) @ centred.T
-        picks[some] = np.argpartition(rough, k - 1, axis=1)[:, :k]
-        distances[some] = np.linalg.norm(known[picks[some]] - asked[some, None, :], axis=2)
-
-    order = np.argsort(distances, axis=1)
-    return pa.table(
-        {
-            "id": np.repeat(queries["id"].to_numpy(), k),
-            "neighbor_id": items["id"].to_numpy()[np.take_along_axis(picks, order, axis=1).ravel()],
-            "distance": np.take_along_axis(distances, order, axis=1).ravel(),
-        }
-    )
+        own = asked[some] - centre
+        rough = norms - 2 * own @ centred.T
+        rounding = 1e-12 * (norms + (own**2).sum(axis=1, keepdims=True))
+        bound = np.partition(rough + rounding, k - 1, axis=1)[:, k - 1, None]
+        rows, columns = np.nonzero(rough - rounding <= bound)
+        exact = np.linalg.norm(known[columns] - asked[some][rows], axis=1)
+        order = np.lexsort((ids[columns], exact, rows))
+        chosen = order[np.searchsorted(rows, np.arange(len(own)))[:, None] + np.arange(k)]
+        picks[some], distances[some] = ids[columns[chosen]], exact[chosen]
+
+    askers = np.repeat(queries["id"].to_numpy(), k)
+    return pa.table({"id": askers, "neighbor_id": picks.ravel(), "distance": distances.ravel()})
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -75,30 +77,38 @@ def _answer_exactly(few_queries: pa.Table, items: DataFrame, k: int) -> DataFram
     return _top(items.mapInArrow(search, _MATCHES), k)
 
 
+def _search_buckets(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The true ``k`` nearest items of each query among those of its buckets."""
+
+    def search(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
+        return _closest(some_queries, some_items, k)
+
+    return _top(search_tiles(queries, items, search, _MATCHES), k)
+
+
 @dataclass(frozen=True)
 class PivotSearch:
-    """Approximate nearest neighbours between two tables of (id, vector)."""
+    """Approximate nearest neighbours between two tables of (id, vector).
 
-    # The share of the true neighbours to find.
-    recall: float = 0.98
-    file_size: int = 256
-    # At 512 bytes per shape, this keeps the broadcast within 2 MB.
-    max_broadcast_pivots: int = 4096
-    seed: int = 0
+    The effort is the fewest probes that find the share ``recall`` of the true neighbours of
+    ``trial_queries`` queries, drawn by hash. N items get about ``pivot_factor * sqrt(N)`` pivots.
+    """
 
-    def __post_init__(self):
-        if self.file_size < 2 or self.max_broadcast_pivots < 2 * _MIN_PIVOTS:
-            raise ValueError(f"need file_size >= 2 and max_broadcast_pivots >= {2 * _MIN_PIVOTS}")
+    recall: float = 0.98
+    trial_queries: int = 256
+    pivot_factor: float = 1.0
+    # At 512 bytes per shape, this keeps the broadcast within 32 MB.
+    max_broadcast_pivots: int = 2**16
 
     def nearest(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         """(id, neighbor_id, distance, neighbor_no): ``k`` items per query, or all if fewer."""
         size = items.count()
-        trial = queries.orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES).toArrow()
+        trial = queries.orderBy(F.xxhash64("id")).limit(self.trial_queries).toArrow()
         if not size or not trial.num_rows:
             return _top(empty_table(items.sparkSession, _MATCHES), k)
 
-        draw = f"shiftrightunsigned(xxhash64(id, {self.seed}), 11) / pow(2, 53)"
-        is_pivot = f"{draw} < {max(1 / self.file_size, _MIN_PIVOTS / size)!r}D"
+        share = max(self.pivot_factor * math.sqrt(size), _MIN_PIVOTS) / size
+        is_pivot = f"shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) < {share!r}D"
         pivots = materialize(items.where(is_pivot))
 
         # A pivot goes into its own file, so no file is empty and k probes always meet k items.
@@ -106,11 +116,7 @@ class PivotSearch:
         filed = into_parts(self._with_files(items, pivots, 1).selectExpr("id", "vector", home))
         routed = self._with_files(queries, pivots, max(self._probes(trial, filed, pivots, k), k))
         asking = into_parts(routed.selectExpr("id", "vector", "explode_outer(files) AS bucket"))
-
-        def search(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
-            return _closest(some_queries, some_items, k)
-
-        return _top(search_tiles(asking, filed, search, _MATCHES), k)
+        return _search_buckets(asking, filed, k)
 
     def _probes(self, trial: pa.Table, filed: DataFrame, pivots: DataFrame, k: int) -> int:
         """The fewest probes that reach the wanted share of the trial queries' true neighbours."""
@@ -127,13 +133,12 @@ class PivotSearch:
 
     def _with_files(self, rows: DataFrame, pivots: DataFrame, k: int) -> DataFrame:
         """Add ``files``: the ids of each row's ``k`` nearest pivots, nearest first."""
-        few = pivots.limit(self.max_broadcast_pivots + 1).toArrow()
-        if few.num_rows > self.max_broadcast_pivots:
-            one_level_up = replace(self, seed=self.seed + 1).nearest(rows, pivots, k)
+        if pivots.count() > self.max_broadcast_pivots:
+            blocks = (into_parts(derive(side, bucket="0")) for side in (rows, pivots))
             in_order = "sort_array(collect_list(struct(neighbor_no, neighbor_id))).neighbor_id"
-            return rows.join(summarize(one_level_up, ["id"], files=in_order), "id")
+            return rows.join(summarize(_search_buckets(*blocks, k), ["id"], files=in_order), "id")
 
-        shared = rows.sparkSession.sparkContext.broadcast(few.sort_by("id"))
+        shared = rows.sparkSession.sparkContext.broadcast(pivots.toArrow())
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):

@@ -104,8 +104,11 @@ def test_nearest_paths_with_too_many_pivots_to_broadcast_and_a_hot_shape(spark):
     rng = random.Random(7)
     paths = [human_path(rng) for _ in range(1000)] + [human_path(rng)] * 500
     labels = [rng.choice([0, 1, None]) for _ in paths]
-    search = PivotSearch(file_size=6, max_broadcast_pivots=64)
-    found = tuples(nearest_labeled_paths(attempts_of(spark, paths, labels), search=search))
+    found, broadcast = (
+        sorted(tuples(nearest_labeled_paths(attempts_of(spark, paths, labels), search=search)))
+        for search in (PivotSearch(pivot_factor=5, max_broadcast_pivots=n) for n in (64, 4096))
+    )
+    assert found == broadcast
     assert share_of_true_neighbors(found, dict(enumerate(paths)), dict(enumerate(labels))) >= 0.9
 
 
@@ -113,7 +116,7 @@ def test_nearest_paths_in_a_swarm_of_noise_where_few_probes_would_not_do(spark):
     rng = random.Random(8)
     paths = [[(100 * i, i and rng.randint(-6, 6), i) for i in range(32)] for _ in range(3000)]
     labels = [None if i % 10 == 0 else i % 2 for i in range(len(paths))]
-    search = PivotSearch(file_size=4)
+    search = PivotSearch(pivot_factor=13)
     found = tuples(nearest_labeled_paths(attempts_of(spark, paths, labels), search=search))
     assert share_of_true_neighbors(found, dict(enumerate(paths)), dict(enumerate(labels))) >= 0.95
 
