@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +11,34 @@ from pyspark.sql import functions as F
 
 from cursorsift.functions.attempts import IS_LABELED
 from cursorsift.functions.metrics import verdict
+from cursorsift.models.boosting import BoostedTrees, boost
 from cursorsift.models.presets import Preset
-from cursorsift.models.trees import prune_small_splits
 from cursorsift.operators.columns import derive
 from cursorsift.operators.features import extract_features, feature_columns, filled_array
-from cursorsift.sources.storage import vacate
+from cursorsift.sources.storage import cached, vacate
 
 MAX_ROWS_PER_TASK = 500_000
 
-_MODEL_TYPES = {"boosting": GBTClassificationModel, "forest": RandomForestRegressionModel}
-_VECTOR, _PREDICTION, _MARGIN, _PROBABILITY = "_vector", "_prediction", "_margin", "_probability"
+_VALUES, _VECTOR, _PREDICTION = "_values", "_vector", "_prediction"
 
 
-def _with_vector(features: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_values(features: DataFrame, names: Sequence[str]) -> DataFrame:
     missing = [name for name in names if name not in features.columns]
     if missing:
         raise ValueError(f"the model needs features that are missing: {', '.join(missing)}")
-    return features.withColumn(_VECTOR, array_to_vector(F.expr(filled_array(names))))
+    # Behind a generator, the array is built once per row and not inside the lambdas that use it.
+    return derive(features, **{_VALUES: f"explode(array({filled_array(names)}))"})
+
+
+def _with_vector(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    return _with_values(features, names).withColumn(_VECTOR, array_to_vector(_VALUES)).drop(_VALUES)
+
+
+def refuse_foreign_features(features: DataFrame, names: Sequence[str]) -> None:
+    """Raise if the table holds features other than ``names``."""
+    foreign = [name for name in feature_columns(features) if name not in names]
+    if foreign:
+        raise ValueError(f"the model was not fitted on these features: {', '.join(foreign)}")
 
 
 @dataclass(frozen=True)
@@ -36,7 +46,7 @@ class Detector:
     """A fitted ensemble together with its feature order, settings and threshold."""
 
     preset: Preset
-    model: GBTClassificationModel | RandomForestRegressionModel
+    model: BoostedTrees | RandomForestRegressionModel
 
     def with_threshold(self, threshold: float) -> "Detector":
         """The same trees, flagging below another threshold."""
@@ -44,23 +54,22 @@ class Detector:
 
     def add_score(self, features: DataFrame, column: str = "human_score") -> DataFrame:
         """Add the score to a table that holds at least the model's features, matched by name."""
+        if isinstance(self.model, BoostedTrees):
+            values = _with_values(features, self.preset.features)
+            return values.withColumn(column, F.expr(self.model.probability(_VALUES))).drop(_VALUES)
         scored = self.model.transform(_with_vector(features, self.preset.features))
-        boosted = self.preset.learner == "boosting"
-        score = vector_to_array(F.col(_PROBABILITY))[1] if boosted else F.col(_PREDICTION)
-        return scored.withColumn(column, score).drop(_VECTOR, _PREDICTION, _MARGIN, _PROBABILITY)
+        return scored.withColumn(column, F.col(_PREDICTION)).drop(_VECTOR, _PREDICTION)
 
     def add_leaves(self, features: DataFrame, column: str) -> DataFrame:
-        """Add an array with the number of the leaf that the row reaches in each tree."""
+        """Add an array with the number of the leaf that a row reaches in each tree of a forest."""
         vectors = _with_vector(features, self.preset.features)
         routed = self.model.copy().setLeafCol(column).transform(vectors)
         leaves = vector_to_array(F.col(column)).cast("array<int>")
-        return routed.withColumn(column, leaves).drop(_VECTOR, _PREDICTION, _MARGIN, _PROBABILITY)
+        return routed.withColumn(column, leaves).drop(_VECTOR, _PREDICTION)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Replace the feature columns by ``human_score``; refuse any list but the model's own."""
-        foreign = [name for name in feature_columns(features) if name not in self.preset.features]
-        if foreign:
-            raise ValueError(f"the model was not fitted on these features: {', '.join(foreign)}")
+        refuse_foreign_features(features, self.preset.features)
         return self.add_score(features).drop(*self.preset.features)
 
     def classify(self, attempts: DataFrame, keep: Sequence[str] = ("traj_id",)) -> DataFrame:
@@ -70,46 +79,59 @@ class Detector:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, greatest first and ties by name."""
-        shares = zip(self.preset.features, self.model.featureImportances.toArray().tolist())
-        return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))
+        if isinstance(self.model, BoostedTrees):
+            shares = self.model.importances()
+        else:
+            shares = self.model.featureImportances.toArray().tolist()
+        named = zip(self.preset.features, shares)
+        return dict(sorted(named, key=lambda entry: (-entry[1], entry[0])))
 
     def loss_curve(self, features: DataFrame) -> list[float]:
         """A boosted model's mean log loss on labelled features after each of its trees."""
-        rows = _with_vector(features, self.preset.features).select("label", _VECTOR)
-        # MLlib reports the deviance, which is twice the log loss.
-        return [deviance / 2 for deviance in self.model.evaluateEachIteration(rows)]
+        return self.model.loss_curve(_with_values(features, self.preset.features), _VALUES)
+
+    def first_trees(self, count: int) -> "Detector":
+        """The boosted model that a fit of only ``count`` trees gives."""
+        model = replace(self.model, trees=self.model.trees[:count])
+        return Detector(replace(self.preset, trees=count), model)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the detector in place of an earlier one."""
-        self.model.save(vacate(spark, f"{folder}/ensemble"))
+        ensemble = vacate(spark, f"{folder}/ensemble")
+        if isinstance(self.model, BoostedTrees):
+            self.model.save(spark, ensemble)
+        else:
+            self.model.save(ensemble)
         self.preset.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Detector":
         """The detector that ``save`` stored in ``folder``."""
         preset = Preset.load(spark, folder)
-        model = _MODEL_TYPES[preset.learner].load(f"{folder}/ensemble")
-        if model.numFeatures != len(preset.features):
+        if preset.learner == "boosting":
+            model = BoostedTrees.load(spark, f"{folder}/ensemble")
+            n_features = model.n_features
+        else:
+            model = RandomForestRegressionModel.load(f"{folder}/ensemble")
+            n_features = model.numFeatures
+        if n_features != len(preset.features):
             raise ValueError(f"the trees and the feature list in {folder} do not belong together")
         return cls(preset, model)
 
 
-def _estimator(preset: Preset, tasks: int) -> GBTClassifier | RandomForestRegressor:
-    shared = {
-        "featuresCol": _VECTOR,
-        "predictionCol": _PREDICTION,
-        "maxDepth": preset.max_depth,
-        "minInstancesPerNode": preset.min_leaf_rows,
-        "featureSubsetStrategy": str(preset.features_per_split),
-        "subsamplingRate": preset.row_share,
-        "seed": preset.seed,
+def _tree_learner(preset: Preset, tasks: int) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol=_VECTOR,
+        predictionCol=_PREDICTION,
+        numTrees=preset.trees,
+        maxDepth=preset.max_depth,
+        minInstancesPerNode=preset.min_leaf_rows,
+        featureSubsetStrategy=str(preset.features_per_split),
+        subsamplingRate=preset.row_share,
+        seed=preset.seed,
         # Room for more histograms saves passes, which is worth its memory only on large inputs.
-        "maxMemoryInMB": min(16 * tasks, 256),
-    }
-    if preset.learner == "forest":
-        return RandomForestRegressor(numTrees=preset.trees, **shared)
-    boosting = GBTClassifier(maxIter=preset.trees, stepSize=preset.learning_rate, **shared)
-    return boosting.setRawPredictionCol(_MARGIN).setProbabilityCol(_PROBABILITY)
+        maxMemoryInMB=min(16 * tasks, 256),
+    )
 
 
 def _training_tasks(rows: int) -> int:
@@ -127,21 +149,18 @@ def train(features: DataFrame, preset: Preset, require_both_labels: bool = True)
     MLlib's sampling depends on the layout of the rows. They are laid out by id and by their number
     alone, so the same rows give the same trees on any cluster and after any retry.
     """
-    labeled = _with_vector(features.where(IS_LABELED), preset.features)
-    rows = labeled.select("traj_id", "label", _VECTOR).persist()
-    try:
+    labeled = _with_values(features.where(IS_LABELED), preset.features)
+    with cached(labeled.selectExpr("traj_id", "label", f"{_VALUES} AS values")) as rows:
         size, has_both = rows.selectExpr("count(*)", "min(label) < max(label)").first()
         if not size or (require_both_labels and not has_both):
             raise ValueError("training needs attempts of both labels")
         tasks = _training_tasks(size)
         laid_out = rows.repartition(tasks, "traj_id").sortWithinPartitions(*rows.columns)
-        model = _estimator(preset, tasks).fit(laid_out)
-    finally:
-        rows.unpersist()
-
-    if preset.min_split_rows > 2 * preset.min_leaf_rows:
-        model = prune_small_splits(features.sparkSession, model, preset.min_split_rows)
-    return Detector(preset, model)
+        learner = _tree_learner(preset, tasks)
+        if preset.learner == "boosting":
+            return Detector(preset, boost(laid_out, preset, learner))
+        vectors = laid_out.withColumn(_VECTOR, array_to_vector("values"))
+        return Detector(preset, learner.fit(vectors))
 
 
 def detect_machines(labeled: DataFrame, unlabeled: DataFrame, preset: Preset) -> DataFrame:

@@ -1,5 +1,7 @@
-"""What the feature families do for a model: in each single score, and in its overall accuracy."""
+"""What features do for a model: in each single score, on average, and in its overall accuracy."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,17 @@ from cursorsift.functions.metrics import f_score
 from cursorsift.models.detector import Detector
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.evaluation import CLASS_SIZES, FLAGGED
-from cursorsift.operators.features import FAMILIES, FAMILY_OF, extract_features, filled_array
-
-# About 30 MB of leaves. A larger forest is joined by shuffle instead.
-MAX_BROADCAST_NODES = 800_000
+from cursorsift.operators.features import (
+    FAMILIES,
+    FAMILY_OF,
+    extract_features,
+    feature_values,
+    filled_array,
+)
+from cursorsift.operators.ordering import value_distribution
+from cursorsift.sources.tables import small_table
+
+PERCENTILES = (5, 25, 50, 75, 95)
 
 # Rows swap features within random circles of about this size, so no task sees them all.
 _CIRCLE_SIZE = 1000
@@ -30,9 +39,10 @@ def _leaf_credits(nodes: DataFrame, families: dict[str, tuple[str, ...]]) -> Dat
         return total("moves", f"if(e.feature IN ({', '.join(map(repr, names))}), e.change, 0D)")
 
     return leaves.selectExpr(
-        "tree - 1 AS tree_no",
-        "row_number() OVER (PARTITION BY tree ORDER BY node) - 1 AS leaf_no",
-        "trail[0].value AS root_value",
+        "tree",
+        "node",
+        "value AS human_score",
+        "trail[0].value AS base_score",
         *(f"{credit(names)} AS {column}" for column, names in families.items()),
     )
 
@@ -42,24 +52,66 @@ def explain_verdicts(attempts: DataFrame, forest: Detector, nodes: DataFrame) ->
 
     On the way down a tree, each change of the node's mean label is credited to the family of the
     feature split on. That depends only on the leaf, so it is worked out once per leaf of ``nodes``,
-    the forest's ``read_nodes`` table, and looked up for each attempt and tree.
+    the forest's ``read_nodes`` table, and summed within each attempt's row. That table is smaller
+    than the forest, which every task holds anyway, and does not grow with the attempts.
     """
     if forest.preset.learner != "forest":
         raise ValueError("only a forest's score is a mean of node values")
     families = {f"from_{family}": FAMILIES[family] for family in _families_of(forest)}
-    credits = _leaf_credits(nodes, families)
-    if forest.model.totalNumNodes <= MAX_BROADCAST_NODES:
-        credits = F.broadcast(credits)
+    leaves = _leaf_credits(nodes, families).toPandas().sort_values(["tree", "node"])
+    columns = list(leaves.columns[2:])
+    _, first_leaves = np.unique(leaves.tree, return_index=True)
+    credits = attempts.sparkSession.sparkContext.broadcast(leaves[columns].to_numpy())
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in columns))
+    def mean_credits(reached: pa.Array) -> pa.Array:
+        places = reached.flatten().to_numpy().reshape(len(reached), -1) + first_leaves
+        means = sum(credits.value[of_tree] for of_tree in places.T) / len(first_leaves)
+        return pa.StructArray.from_arrays(list(means.T), columns)
 
     features = extract_features(attempts, forest.preset.features, ["traj_id"])
-    reached = forest.add_leaves(forest.add_score(features), "leaves").selectExpr(
-        "traj_id", "human_score", "posexplode_outer(leaves) AS (tree_no, leaf_no)"
+    credited = forest.add_leaves(features, "leaves").withColumn("credits", mean_credits("leaves"))
+    return credited.select("traj_id", "credits.*")
+
+
+def _values_at(features: DataFrame, names: tuple[str, ...], percentiles: tuple[int, ...]) -> list:
+    """(feature, pct, value): the exact value at each rank, with null as 0."""
+    values = feature_values(features, names, []).selectExpr("feature", "nvl(value, 0) + 0 AS value")
+    counted = value_distribution(values, ["feature"], "value")
+    wanted = derive(counted, pct=f"explode(array({', '.join(map(str, percentiles))}))")
+    holds_rank = "(n_total * pct + 99) div 100 BETWEEN n_so_far - n + 1 AND n_so_far"
+    return sorted(wanted.where(holds_rank).select("feature", "pct", "value").collect())
+
+
+def partial_dependence(
+    features: DataFrame, detector: Detector, percentiles: tuple[int, ...] = PERCENTILES
+) -> DataFrame:
+    """The mean score and flagged share if all rows had one feature at one of its percentiles.
+
+    ``base_score`` is the mean score of the unchanged rows. All variants of a row are scored in the
+    task that reads it, and only their sums are shuffled (Friedman 2001).
+    """
+    names = detector.preset.features
+    grid = _values_at(features, names, percentiles)
+    settings = sorted({("", 0.0)} | {(name, value) for name, _, value in grid})
+    listed = ", ".join(f"struct('{name}' AS feature, {x!r}D AS value)" for name, x in settings)
+    varied = features.selectExpr(*names, f"inline(array({listed}))").selectExpr(
+        "feature", "value", *(f"if(feature = '{name}', value, {name}) AS {name}" for name in names)
+    )
+    means = summarize(
+        detector.add_score(varied),
+        ["feature", "value"],
+        # Decimals add up exactly, so equal scores give equal means in any order.
+        mean_score="double(sum(CAST(human_score AS decimal(18, 15)))) / count(*)",
+        flag_share=f"count_if(human_score < {detector.preset.threshold!r}D) / count(*)",
     )
-    return summarize(
-        reached.join(credits, ["tree_no", "leaf_no"]),
-        ["traj_id", "human_score"],
-        base_score="avg(root_value)",
-        **{column: f"avg({column})" for column in families},
+    effects = {(name, value): effect for name, value, *effect in means.collect()}
+    base_score, _ = effects["", 0.0]
+    return small_table(
+        features.sparkSession,
+        [(name, pct, value, *effects[name, value], base_score) for name, pct, value in grid],
+        "feature string, pct int, feature_value double, mean_score double, flag_share double, "
+        "base_score double",
     )
 
 

@@ -1,47 +1,27 @@
 """The trees of an ensemble as a table.
 
-MLlib saves an ensemble as Parquet, one row per node, with each tree's nodes numbered in pre-order.
+MLlib saves a forest as Parquet, one row per node, with each tree's nodes numbered in pre-order.
 """
 
-from typing import TypeVar
-
-from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cursorsift.functions.arrays import last
+from cursorsift.models.boosting import BoostedTrees
 from cursorsift.models.presets import Preset
 from cursorsift.operators.columns import derive, summarize
-from cursorsift.sources.storage import Folder, scratch_folder
-
-Ensemble = TypeVar("Ensemble", bound=Model)
+from cursorsift.sources.tables import small_table
 
 STRUCTURE = ("tree", "node", "depth", "feature", "split_value", "left_node", "right_node", "n_rows")
 
+_BOOSTED_NODES = (
+    "tree int, node bigint, depth int, feature string, split_value double, left_node bigint, "
+    "right_node bigint, n_rows bigint, leaf_value double"
+)
 _NO_CHILD = -1
 
 
-def prune_small_splits(spark: SparkSession, model: Ensemble, min_rows: int) -> Ensemble:
-    """The ensemble with every node of under ``min_rows`` training rows turned into a leaf.
-
-    MLlib can bound the size of leaves but not of the nodes it splits. It keeps a prediction for
-    inner nodes too, and loads only the nodes it can reach, so cutting the links is enough.
-    """
-    saved = Folder(spark, scratch_folder(spark, "pruning"))
-    model.save(saved.path)
-    saved.rename("data", "unpruned")
-
-    node = F.col("nodeData")
-    for link in ("leftChild", "rightChild"):
-        kept = F.expr(f"if(nodeData.rawCount < {min_rows}, {_NO_CHILD}, nodeData.{link})")
-        node = node.withField(link, kept)
-    nodes = spark.read.parquet(f"{saved.path}/unpruned").withColumn("nodeData", node)
-    nodes.write.parquet(f"{saved.path}/data")
-    return type(model).load(saved.path)
-
-
 def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per node of the detector saved in ``folder``; trees count from 1, nodes from 0.
+    """One row per node of the forest saved in ``folder``; trees count from 1, nodes from 0.
 
     A split sends rows whose ``feature`` is at most ``split_value`` to ``left_node``. Beside the
     ``STRUCTURE`` columns come the node's ``value`` and its ``trail``: the feature and value of each
@@ -94,9 +74,11 @@ def tree_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     preset = Preset.load(spark, folder)
     if preset.learner == "forest":
-        value = "value AS mean_label"
-    else:
-        # MLlib starts from the first tree at full weight, and its margin is half the log-odds.
-        weight = f"if(tree = 1, 1D, {preset.learning_rate!r}D)"
-        value = f"if(feature IS NULL, 2 * {weight} * value, NULL) AS leaf_value"
-    return read_nodes(spark, folder).selectExpr(*STRUCTURE, value)
+        return read_nodes(spark, folder).selectExpr(*STRUCTURE, "value AS mean_label")
+    names = dict(enumerate(preset.features))
+    rows = [
+        (tree_no, node_no, depth, names.get(feature), *split_and_leaf)
+        for tree_no, tree in enumerate(BoostedTrees.load(spark, f"{folder}/ensemble").trees, 1)
+        for node_no, (depth, feature, *split_and_leaf, _) in enumerate(tree)
+    ]
+    return small_table(spark, rows, _BOOSTED_NODES)

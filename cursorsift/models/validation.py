@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cursorsift.functions.attempts import FOLDS, IS_LABELED
 from cursorsift.models.detector import train
 from cursorsift.models.presets import Preset
+from cursorsift.operators.columns import summarize
 from cursorsift.operators.evaluation import assign_folds
 from cursorsift.operators.features import extract_features
 from cursorsift.sources.storage import materialize
@@ -65,6 +66,17 @@ def out_of_fold_scores(
     return reduce(DataFrame.unionByName, run_concurrently(table.sparkSession, fits))
 
 
+def score_column(preset: Preset) -> str:
+    """The name of a preset's score where it stands beside others."""
+    return f"{preset.name}_score"
+
+
+def side_by_side(unseen: DataFrame, presets: Sequence[Preset]) -> DataFrame:
+    """``out_of_fold_scores`` as one row per attempt, with a column for each preset."""
+    columns = {score_column(p): f"max(if(preset = '{p.name}', human_score, NULL))" for p in presets}
+    return summarize(unseen, ["traj_id", "label", "fold"], **columns)
+
+
 def roc_area(scored: DataFrame) -> float | None:
     """The exact ROC area of ``human_score`` against ``label``; None if a class is absent."""
     pairs = scored.select("human_score", "label")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cursorsift.models import selection, trees, validation
 from cursorsift.models.detector import Detector, train
-from cursorsift.models.explanation import explain_verdicts, family_importance
+from cursorsift.models.explanation import explain_verdicts, family_importance, partial_dependence
 from cursorsift.models.presets import BOOSTED, FOREST
 from cursorsift.models.self_training import self_train
 from cursorsift.models.stacking import Stack, stack_models
@@ -53,10 +53,9 @@ def forest(spark, table, tmp_path_factory):
 def test_the_presets_settings_reach_the_learners(boosted, forest):
     gbdt, bagged = boosted[0].model, forest[0].model
     assert (BOOSTED.trees, BOOSTED.min_split_rows, FOREST.trees) == (50, 50, 100)
-    assert (gbdt.numFeatures, gbdt.getFeatureSubsetStrategy()) == (61, "15")
-    assert (gbdt.getStepSize(), gbdt.getSubsamplingRate()) == (0.01, 0.7)
-    assert (gbdt.getMaxDepth(), gbdt.getMinInstancesPerNode()) == (9, 4)
-    assert gbdt.getLossType() == "logistic"
+    assert (gbdt.n_features, BOOSTED.features_per_split) == (61, 15)
+    assert (BOOSTED.learning_rate, BOOSTED.row_share) == (0.01, 0.7)
+    assert (BOOSTED.max_depth, BOOSTED.min_leaf_rows) == (9, 4)
     assert (bagged.numFeatures, bagged.getFeatureSubsetStrategy()) == (42, "30")
     assert (bagged.getBootstrap(), bagged.getSubsamplingRate()) == (True, 1)
 
@@ -70,11 +69,56 @@ def test_walking_the_boosted_trees_gives_the_models_scores(spark, table, boosted
         assert row.human_score == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
+def test_every_boosted_leaf_is_a_shrunk_newton_step_from_the_earlier_trees(spark, table, tmp_path):
+    preset = replace(SMALL_BOOSTED, trees=12, max_depth=2, row_share=1.0, learning_rate=0.3)
+    _, folder = saved(spark, table, preset, tmp_path)
+    nodes, rows = by_tree(trees.tree_table(spark, folder).collect()), table.collect()
+    labels = np.array([row.label for row in rows])
+    prior = math.log(labels.mean() / (1 - labels.mean()))
+
+    log_odds = np.full(len(rows), prior)
+    for leaves in zip(*([trail[-1] for trail in trails(nodes, row)] for row in rows)):
+        p, reached = 1 / (1 + np.exp(-log_odds)), [leaf.node for leaf in leaves]
+        residuals = np.bincount(reached, labels - p)[reached]
+        curvatures = np.bincount(reached, p * (1 - p))[reached]
+        steps = np.array([leaf.leaf_value - (leaf.tree == 1) * prior for leaf in leaves])
+        assert steps == pytest.approx(0.3 * residuals / curvatures)
+        assert [leaf.n_rows for leaf in leaves] == list(np.bincount(reached)[reached])
+        log_odds += steps
+
+
+def test_the_first_boosted_tree_weighs_no_more_than_the_second(boosted):
+    first, second = (
+        np.ptp([node.leaf_value for node in tree if node.feature is None])
+        for tree in boosted[0].model.trees[:2]
+    )
+    assert first < 2 * second
+
+
+def test_partial_dependence_equals_rescoring_by_hand(spark, table, forest):
+    detector, folder = forest
+    nodes = by_tree(trees.tree_table(spark, folder).collect())
+    rows = [row.asDict() for row in table.collect()]
+    curves = partial_dependence(table, detector).collect()
+
+    def scores(**held) -> np.ndarray:
+        return np.mean([[t[-1].mean_label for t in trails(nodes, row | held)] for row in rows], 1)
+
+    assert len(curves) == 5 * 42 and curves[0].base_score == pytest.approx(scores().mean())
+    for point in (point for point in curves if point.feature in ("dt_std", "a_max")):
+        ranked = sorted(row[point.feature] or 0 for row in rows)
+        assert point.feature_value == ranked[math.ceil(len(rows) * point.pct / 100) - 1]
+        expected = scores(**{point.feature: point.feature_value})
+        assert point.mean_score == pytest.approx(expected.mean())
+        assert point.flag_share == pytest.approx((expected < 0.87).mean())
+
+
 def test_contributions_equal_those_of_a_walk_down_the_forest(spark, attempts, table, forest):
     detector, folder = forest
     nodes = by_tree(trees.tree_table(spark, folder).collect())
     assert_sound_trees(nodes, SMALL_FOREST)
     explained = explain_verdicts(attempts, detector, trees.read_nodes(spark, folder))
+    assert "Exchange" not in plan_of(explained) and "posexplode" not in plan_of(explained)
 
     for row in explained.join(table, "traj_id").collect():
         expected = dict.fromkeys(explained.columns[1:], 0.0)
