@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from cursorsift.jobs import (
     ingest,
     label_merge,
     profiling,
+    promotion,
     reports,
     training,
 )
@@ -27,11 +29,14 @@ _JOBS = {
     "detect-tuned": detection.detect_with_tuned_threshold,
     "detect-self-trained": detection.detect_with_self_training,
     "detect-files": detection.detect_in_files,
+    "select-model": detection.select_model,
     "predict": detection.predict,
     "score-deliveries": batch_scoring.score_deliveries,
+    "check": ingest.check_records,
     "ingest": ingest.ingest_files,
     "upsert": ingest.upsert_deliveries,
     "merge-reviews": label_merge.merge_reviews,
+    "retrain": promotion.retrain_and_promote,
     "train": training.train_model,
     "validate": training.validate_model,
     "compare": training.compare_models,
@@ -41,12 +46,15 @@ _JOBS = {
     "eliminate-features": training.eliminate_features,
     "tune-boosting": training.tune_boosting,
     "explain": training.explain_verdicts,
+    "partial-dependence": training.partial_dependence,
     "explore": reports.explore_training_set,
     "project": profiling.project_features,
     "score-novelty": profiling.score_novelty,
     "cluster-styles": profiling.cluster_styles,
     "blend": reports.blend_scores,
     "score-submissions": reports.score_submissions,
+    "score-flagged": reports.score_flagged_file,
+    "vote": reports.vote_submissions,
     "export-verdicts": reports.export_detector_verdicts,
     "export-lines": reports.export_attempt_lines,
 }
@@ -60,6 +68,16 @@ _OPTIONS = {
 }
 
 
+class _NamedPaths(argparse.Action):
+    """Names each of several paths after its file or folder."""
+
+    def __call__(self, parser, namespace, paths, option_string=None):
+        named = {PurePosixPath(path).stem: path for path in paths}
+        if len(named) < len(paths):
+            parser.error("the inputs need different names")
+        setattr(namespace, self.dest, named)
+
+
 def _run_query(spark: SparkSession, name: str, input_folder: str, output_folder: str) -> DataFrame:
     """Run one of the ready-made queries on a folder of tables, and write its ``result``."""
     return write_table(all_queries()[name](spark, input_folder), f"{output_folder}/result")
@@ -76,9 +94,11 @@ def _add_command(commands, command: str, job: Callable, names: Sequence[str] = (
     description = inspect.getdoc(job).replace("``", "")
     parser = commands.add_parser(command, help=description.splitlines()[0], description=description)
     parser.set_defaults(job=job)
-    for argument in list(inspect.signature(job).parameters)[1:]:
+    for argument in inspect.getfullargspec(job).args[1:]:
         if argument in _OPTIONS:
             parser.add_argument(f"--{argument.replace('_', '-')}", **_OPTIONS[argument])
+        elif argument == "unlabeled_paths":
+            parser.add_argument(argument, nargs="+", action=_NamedPaths)
         elif argument == "name":
             parser.add_argument(argument, choices=names, metavar="name", help=", ".join(names))
         else:

@@ -11,6 +11,15 @@ from cursorsift.sources.storage import materialize
 from cursorsift.sources.tables import read_table
 
 _REVIEW_STATE = "old_label int, n_reviews bigint, reviewed_at timestamp_ntz"
+_WINNING_REVIEW = "max(struct(reviewed_at, review_id, label))"
+
+
+def with_reviewed_labels(attempts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Rows with the ``label`` that their reviews give them, and their ``old_label``."""
+    accepted = reviews.where(f"label IS NULL OR {IS_LABELED}")
+    rulings = summarize(accepted, ["traj_id"], ruling=_WINNING_REVIEW)
+    ruled = attempts.withColumnRenamed("label", "old_label").join(rulings, "traj_id", "left")
+    return derive(ruled, label="if(ruling IS NULL, old_label, ruling.label)").drop("ruling")
 
 
 class ReviewedAttempts:
@@ -55,7 +64,7 @@ class ReviewedAttempts:
             self._ledger.read().where("reason IS NULL"),
             ["traj_id"],
             n_reviews="count(*)",
-            winner="max(struct(reviewed_at, review_id, label))",
+            winner=_WINNING_REVIEW,
         ).select("traj_id", "n_reviews", "winner.reviewed_at", "winner.label")
         rulings = materialize(history.join(batch.select("traj_id").distinct(), "traj_id"))
         self._attempts.revise(

@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.functions.records import RECORD_ID
+from cursorsift.jobs.ingest import quarantine
 from cursorsift.models.blend import fit_score_blend
+from cursorsift.models.voting import ballots, grow_committee, votes
+from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.evaluation import (
     audit_submissions,
     current_scores,
+    listing_outcomes,
     rank_submissions,
+    score_listing,
     threshold_classify,
 )
 from cursorsift.operators.feature_statistics import REPORT_FEATURES, class_report
 from cursorsift.operators.features import extract_features
-from cursorsift.operators.records import encode_records, latest_records, validate_records
+from cursorsift.operators.records import (
+    encode_records,
+    latest_records,
+    validate_flagged_ids,
+    validate_records,
+)
 from cursorsift.schema import TRAINING_SET
-from cursorsift.sources.tables import read_table, write_table
-from cursorsift.sources.text import read_deliveries, write_record_files
+from cursorsift.sources.storage import materialize, vacate
+from cursorsift.sources.tables import read_table, small_table, write_table
+from cursorsift.sources.text import read_lines, read_plain, read_records, write_record_files
 from cursorsift.sources.verdicts import export_predictions, read_flagged_ids
 
 
-def explore_training_set(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Write ``report``: how the humans and machines in a delivery folder's training set differ."""
-    records = latest_records(validate_records(read_deliveries(spark, input_folder, TRAINING_SET)))
+def explore_training_set(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Write ``report``: how the humans and machines in the labelled records differ."""
+    records = read_records(spark, input_path, TRAINING_SET)
     report = class_report(extract_features(records, REPORT_FEATURES))
     return write_table(report, f"{output_folder}/report")
 
@@ -34,6 +45,48 @@ def score_submissions(spark: SparkSession, input_folder: str, output_folder: str
     return write_table(ranking, f"{output_folder}/ranking")
 
 
+def score_flagged_file(
+    spark: SparkSession, flagged_path: str, labeled_path: str, output_folder: str
+) -> DataFrame:
+    """Write the ``score`` of a file or folder of flagged ids against one of labelled records.
+
+    Also writes the ids behind it as ``mistakes``, by kind, and both inputs' ``quarantine``.
+    """
+    flagged = validate_flagged_ids(read_lines(spark, flagged_path))
+    labeled = validate_records(read_plain(spark, labeled_path, TRAINING_SET))
+    listed = derive(flagged, dataset="'flagged'", delivery="1").select(labeled.columns)
+    quarantine(labeled.union(listed), output_folder)
+
+    entries = summarize(flagged, ["traj_id", "error"], n_lines="count(*)")
+    outcomes = materialize(listing_outcomes(entries, latest_records(labeled)))
+    mistakes = outcomes.where("outcome IN ('false_alarm', 'miss', 'unknown')")
+    write_table(mistakes.select("traj_id", "outcome"), f"{output_folder}/mistakes", "outcome")
+    return write_table(score_listing(outcomes), f"{output_folder}/score")
+
+
+def vote_submissions(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Write the ``steps`` of a growing committee of lists, and the best one's ``flagged`` ids."""
+    submissions = read_table(spark, input_folder, "submissions")
+    cast = materialize(ballots(submissions, read_table(spark, input_folder, "attempts")))
+    names = [name for (name,) in submissions.select("submission").distinct().collect()]
+    steps = grow_committee(cast, names)
+
+    best = max(steps, key=lambda step: step.score, default=None)
+    members = [step.submission for step in steps[: steps.index(best) + 1]] if best else []
+    flagged = cast.where(votes(members) >= (best.quorum if best else 1))
+    flagged.selectExpr("string(traj_id)").write.text(vacate(spark, f"{output_folder}/flagged"))
+
+    rows = [
+        (no, s.submission, s.quorum, float(s.score), float(s.holdout_score), s.flagged, s is best)
+        for no, s in enumerate(steps, 1)
+    ]
+    schema = (
+        "step int, submission string, quorum int, score double, holdout_score double, "
+        "flagged bigint, is_best boolean"
+    )
+    return write_table(small_table(spark, rows, schema), f"{output_folder}/steps")
+
+
 def blend_scores(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write the ``weights`` of a logistic blend of the detectors, and all attempts' ``scores``."""
     log, attempts, detectors = (
@@ -50,7 +103,7 @@ def export_detector_verdicts(
 ) -> DataFrame:
     """Write each detector's final ``verdicts`` and ``flagged`` ids; return the ids as read back."""
     scores = current_scores(read_table(spark, input_folder, "detector_scores"))
-    export_predictions(threshold_classify(scores), output_folder, table_format, per_detector=True)
+    export_predictions(threshold_classify(scores), output_folder, table_format, per="detector_id")
     return read_flagged_ids(spark, output_folder, per_detector=True)
 
 

@@ -21,15 +21,34 @@ DECODED_FIELDS = (
 )
 
 
-def validate_records(lines: DataFrame, labeled: bool | None = None) -> DataFrame:
+def validate_records(
+    lines: DataFrame, labeled: bool | None = None, keep_blank: bool = False
+) -> DataFrame:
     """The non-blank lines without their final CR, plus ``error``: their first fault, or null.
 
     ``labeled`` says whether lines must end in a label. By default those of the training set must,
-    which takes a ``dataset`` column.
+    which takes a ``dataset`` column. With ``keep_blank``, blank lines stay, as null and faultless.
     """
     needs_label = _IN_TRAINING_SET if labeled is None else str(labeled)
+    fault = text.first_fault(needs_label)
+    if keep_blank:
+        line = F.expr(f"if({text.IS_BLANK}, NULL, {text.WITHOUT_FINAL_CR})")
+        return derive(lines.withColumn("line", line), error=f"if(line IS NULL, NULL, {fault})")
     filled = lines.where(f"NOT {text.IS_BLANK}").withColumn("line", F.expr(text.WITHOUT_FINAL_CR))
-    return derive(filled, error=text.first_fault(needs_label))
+    return derive(filled, error=fault)
+
+
+def validate_flagged_ids(lines: DataFrame) -> DataFrame:
+    """Lines of one id each, without their final CR, plus the ``traj_id`` or else the ``error``.
+
+    An empty line has neither.
+    """
+    is_id = text.matches("line", text.ID_PATTERN)
+    return derive(
+        lines.selectExpr(f"{text.WITHOUT_FINAL_CR} AS line"),
+        traj_id=f"if({is_id}, try_cast(line AS bigint), NULL)",
+        error=f"if({is_id} OR line = '', NULL, 'bad_id')",
+    )
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:

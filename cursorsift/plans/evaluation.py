@@ -91,3 +91,8 @@ def fit_score_blend(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score and rank the handed-in lists of flagged ids."""
     return reports.score_submissions(spark, sf_dir, scratch_folder(spark, "submissions"))
+
+
+def vote_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Grow a voting committee of the handed-in lists; writes the best one's flagged ids."""
+    return reports.vote_submissions(spark, sf_dir, scratch_folder(spark, "vote"))

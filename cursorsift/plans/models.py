@@ -48,6 +48,11 @@ def family_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.weigh_families(spark, sf_dir, scratch_folder(spark, "families"), FOREST)
 
 
+def partial_dependence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The forest's mean score and flag rate with each feature held at five of its percentiles."""
+    return training.partial_dependence(spark, sf_dir, scratch_folder(spark, "dependence"), FOREST)
+
+
 def eliminate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From 61 features to 42 by refitting the forest, with the held-out cost of each cut."""
     return training.eliminate_features(spark, sf_dir, scratch_folder(spark, "elimination"))

@@ -3,11 +3,13 @@
 A *delivery folder* holds the files of several data sets, a higher delivery having come later::
 
     <folder>/dataset=train/delivery=1/records.txt
+
+Any other file or folder of records is a *plain input*: one data set in a single delivery.
 """
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cursorsift.operators.records import (
@@ -16,10 +18,12 @@ from cursorsift.operators.records import (
     latest_records,
     validate_records,
 )
+from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.storage import Folder, vacate
 from cursorsift.sources.tables import MAX_BYTES_PER_TRIGGER, empty_table, read_archived_lines
 
 _DELIVERY_PARTITIONS = "dataset string, delivery int"
+_ARCHIVE = "train_lines.parquet"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A folder name cannot tell an empty data set name from a missing one; names are never missing.
@@ -42,19 +46,54 @@ def read_deliveries(spark: SparkSession, folder: str, *datasets: str) -> DataFra
     return lines.where(lines.dataset.isin(*datasets)) if datasets else lines
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """The (dataset, delivery) pairs present, told from the folder names without reading a file."""
+def read_plain(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """The lines (dataset, delivery, line) of a plain input."""
+    about = F.lit(dataset).alias("dataset"), F.lit(1).alias("delivery")
+    return read_lines(spark, path).select(*about, "line")
+
+
+def is_plain(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is neither a delivery folder nor a folder of tables with archived lines."""
+    names = Folder(spark, path).names()
+    return not any(name == _ARCHIVE or name.startswith("dataset=") for name in names)
+
+
+def read_input(
+    spark: SparkSession, path: str, *datasets: str, plain_as: str = TRAINING_SET
+) -> DataFrame:
+    """The lines (dataset, delivery, line) of the named data sets, or of all, from any input.
+
+    That is a delivery folder, a folder of tables with archived lines, or a plain input, which is
+    taken as the data set ``plain_as``.
+    """
+    if is_plain(spark, path):
+        if set(datasets) - {plain_as}:
+            raise ValueError(f"{path} holds only one data set, so it cannot supply {datasets}")
+        return read_plain(spark, path, plain_as)
+    is_archive = Folder(spark, path).has(_ARCHIVE)
+    return (read_archived_lines if is_archive else read_deliveries)(spark, path, *datasets)
+
+
+def delivery_paths(spark: SparkSession, folder: str) -> dict[tuple[str, int], str]:
+    """The folder of each (dataset, delivery), told from the names without reading a file."""
     files = Folder(spark, folder)
 
     def values(parent: str, prefix: str) -> list[str]:
         names = files.names(parent)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    return sorted(
-        ("" if dataset == _UNNAMED else unquote(dataset), int(delivery))
+    return {
+        ("" if dataset == _UNNAMED else unquote(dataset), int(delivery)): (
+            f"{files.path}/dataset={dataset}/delivery={delivery}"
+        )
         for dataset in values("", "dataset=")
         for delivery in values(f"dataset={dataset}", "delivery=")
-    )
+    }
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The (dataset, delivery) pairs present, in order."""
+    return sorted(delivery_paths(spark, folder))
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,15 +105,21 @@ def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_deliveries(lines: DataFrame, folder: str) -> None:
     """Restore archived lines (dataset, delivery, line) to a new delivery folder."""
-    marked = F.col("line").startswith(_BYTE_ORDER_MARK)
-    plain = lines.fillna("", "line").where(~marked)
-    plain.write.partitionBy("dataset", "delivery").text(folder)
-
-    # Readers swallow a byte order mark that opens a file. The rare line that starts with one gets
-    # a file of its own, behind a second mark.
-    guarded = lines.where(marked).withColumn("line", F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
-    writer = guarded.write.mode("append").option("maxRecordsPerFile", 1)
-    writer.partitionBy("dataset", "delivery").text(folder)
+    marked, seen = F.col("line").startswith(_BYTE_ORDER_MARK), Observation()
+    counted = lines.fillna("", "line").observe(seen, F.count_if(marked).alias("marked"))
+    counted.where(~marked).write.partitionBy("dataset", "delivery").text(folder)
+    if not seen.get.get("marked"):
+        return
+
+    # Readers swallow a byte order mark that opens a file. A delivery's rare lines that start with
+    # one share a file of their own, which opens with a second mark.
+    opens_file = F.expr("row_number() OVER (PARTITION BY dataset, delivery ORDER BY line) = 1")
+    ordered = lines.where(marked).withColumn("opens", opens_file)
+    guard = F.when(ordered.opens, _BYTE_ORDER_MARK).otherwise("")
+    guarded = ordered.sortWithinPartitions("dataset", "delivery", ~ordered.opens).select(
+        "dataset", "delivery", F.concat(guard, "line")
+    )
+    guarded.write.mode("append").partitionBy("dataset", "delivery").text(folder)
 
 
 def write_record_files(lines: DataFrame, folder: str) -> DataFrame:
@@ -93,11 +138,9 @@ def read_text_partitions(spark: SparkSession, folder: str, partition_schema: str
     return spark.read.schema(schema).text(folder, lineSep="\n")
 
 
-def read_records(spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
-    """One attempt per data set and id, from a delivery folder or from tables of archived lines."""
-    is_archive = Folder(spark, folder).has("train_lines.parquet")
-    lines = (read_archived_lines if is_archive else read_deliveries)(spark, folder, *datasets)
-    return latest_records(validate_records(lines))
+def read_records(spark: SparkSession, path: str, *datasets: str) -> DataFrame:
+    """One attempt per data set and id, from any input that ``read_input`` takes."""
+    return latest_records(validate_records(read_input(spark, path, *datasets)))
 
 
 def scan_records(lines: DataFrame, labeled: bool, strict: bool = False) -> DataFrame:

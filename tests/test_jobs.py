@@ -146,7 +146,7 @@ def test_exported_verdicts_read_back_and_a_rerun_replaces_them(spark, tmp_path,
     runs = [(1, 10, 1 / 3, 0), (1, 11, 0.9, 1), (2, 10, 1.0, 1)], [(3, 5, 1.0, 1)]
     for rows in runs:
         verdicts = small_table(spark, rows, schema)
-        written = export_predictions(verdicts, str(tmp_path), table_format, per_detector=True)
+        written = export_predictions(verdicts, str(tmp_path), table_format, per="detector_id")
         flagged = read_flagged_ids(spark, str(tmp_path), per_detector=True)
         assert sorted(tuples(written)) == rows
         assert tuples(flagged) == [row[:2] for row in rows if row[3] == 0]

@@ -94,3 +94,10 @@ def test_restored_deliveries_read_back_as_they_were(spark, tmp_path):
 
     assert sorted(tuples(text.read_deliveries(spark, folder))) == sorted([*rows, ("A", 1, marked)])
     assert text.list_deliveries(spark, folder) == [("", 10), ("007", 2), ("A", 1), ("a/b=c %41", 3)]
+
+
+def test_many_lines_with_a_byte_order_mark_share_one_file(spark, tmp_path):
+    rows = [("a", 1, f"\N{BYTE ORDER MARK}{n % 250}") for n in range(300)]
+    text.write_deliveries(frame(spark, "test_lines", rows).repartition(4), str(tmp_path / "files"))
+    assert sorted(tuples(text.read_deliveries(spark, str(tmp_path / "files")))) == sorted(rows)
+    assert len(list(tmp_path.rglob("part-*"))) == 1
