@@ -11,17 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cursorsift.schema import TABLE_SCHEMAS
-
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
