@@ -11,8 +11,10 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,8 @@ from cursorsift.sources.storage import Folder, materialize
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**22
+_LINES_PER_FILE = 64
+_CONCURRENT_RENAMES = 32
 
 # The columns that come straight from a record's fields. The page id is this library's extension.
 _TEXT_FIELDS = {
@@ -66,7 +70,7 @@ class ArchiveLayout:
 
     segment_bytes: int = 2**15
     chunk_bytes: int = 2**12
-    records_per_file: int = 2**13
+    file_bytes: int = 2**26
     min_revisit_bytes: int = 0
 
 
@@ -114,13 +118,19 @@ def _page_records(page: dict, date: str, layout: ArchiveLayout) -> Iterator[byte
         yield format_record(fields, block[start : start + size])
 
 
-def _gzip_line(record: bytes) -> bytes:
-    """A gzip member for Spark's text writer, which will supply the final NUL as its line end.
+def _gzip_lines(records: Iterable[bytes], line_bytes: int) -> Iterator[dict]:
+    """Runs of gzip members for Spark's text writer, which supplies each run's final NUL byte.
 
     A member ends with the high byte of its length. Where that is not 0, an empty member follows.
     """
-    member = gzip.compress(record, 6, mtime=0)
-    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
+    members = (gzip.compress(record, 6, mtime=0) for record in records)
+    for first in members:
+        line = bytearray(first)
+        while len(line) < line_bytes and (member := next(members, None)):
+            line += member
+        if line[-1]:
+            line += gzip.compress(b"", mtime=0)
+        yield {"line": bytes(line[:-1])}
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -160,21 +170,19 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (
-            {"line": _gzip_line(record)}
-            for page in _rows(batches, "payload")
-            for record in _page_records(page, date, layout)
-        )
+        by_page = (_page_records(page, date, layout) for page in _rows(batches, "payload"))
+        lines = _gzip_lines(chain.from_iterable(by_page), layout.file_bytes // _LINES_PER_FILE)
         return _batches(lines, pa.schema({"line": pa.binary()}), "line")
 
     lines = _with_originals(pages, layout.min_revisit_bytes).mapInArrow(encode, "line binary")
-    writer = lines.selectExpr("string(line)").write
-    writer.option("maxRecordsPerFile", layout.records_per_file).text(path, "none", lineSep="\0")
+    writer = lines.selectExpr("string(line)").write.option("maxRecordsPerFile", _LINES_PER_FILE)
+    writer.text(path, compression="none", lineSep="\0")
 
     folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    written = [name for name in folder.names() if name.endswith(".txt")]
+    proper = [f"{name.removesuffix('.txt')}.warc.gz" for name in written]
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(folder.rename, written, proper))
 
 
 def _stored_records(archive: dict) -> Iterator[dict]:

@@ -58,10 +58,11 @@ def test_odd_pages_come_back_from_segments_in_many_files(spark, many_partitions,
         (None, "http://a.example/no-id", "nameless"),
     ]
     revisits = [(2, "", ""), (None, "u", "other"), *((n, "hot", "other") for n in range(10, 99))]
-    layout = ArchiveLayout(segment_bytes=3000, chunk_bytes=700, records_per_file=20)
+    layout = ArchiveLayout(segment_bytes=3000, chunk_bytes=700, file_bytes=2**15)
     path = str(tmp_path / "archives")
     write_archives(pages(spark, responses + revisits + responses[1:3]), path, layout)
     records = read_archives(spark, path)
+    assert len(records.inputFiles()) > 10
 
     payloads = records.where("record_type = 'response'").select("page_id", "url", "payload")
     assert_same_rows(tuples(payloads), [(*row[:2], (row[2] or "").encode()) for row in responses])
