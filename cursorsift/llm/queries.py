@@ -54,9 +54,9 @@ def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
 
-def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+def token_file_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
-    path = scratch_folder(spark, "token-files")
+    path = path or scratch_folder(spark, "token-files")
     tokenizer = Tokenizer(tokenizer_path(TRAINING_VOCABULARY))
     write_token_files(read_corpus_table(spark, folder, "documents"), path, tokenizer, end_id=1)
     columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -104,9 +104,9 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+def archived_pages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write all pages as web archives, and list each one's record as read back."""
-    path = scratch_folder(spark, "archives")
+    path = path or scratch_folder(spark, "archives")
     write_archives(read_corpus_table(spark, folder, "pages"), path)
     return index_pages(read_archives(spark, path))
 
