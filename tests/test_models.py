@@ -237,3 +237,16 @@ def test_self_training_catches_more_of_a_style_that_training_lacks(spark):
 
     assert after[:200].mean() >= before[:200].mean() + 0.05
     assert after[200:].mean() <= 0.05
+
+
+def test_self_training_fits_on_a_bounded_draw_and_scores_everything(attempts, table, monkeypatch):
+    sizes = []
+
+    def watched(rows, *settings, **options):
+        sizes.append(rows.count())
+        return train(rows, *settings, **options)
+
+    monkeypatch.setattr("cursorsift.models.self_training.train", watched)
+    preset = replace(SMALL_FOREST, max_depth=2)
+    _, verdicts = self_train(attempts, attempts, preset, refits=1, max_pseudo_labeled=30)
+    assert max(sizes) == table.count() + 30 and verdicts.count() == attempts.count()
