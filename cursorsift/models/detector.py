@@ -19,6 +19,9 @@ from cursorsift.sources.storage import cached, vacate
 
 MAX_ROWS_PER_TASK = 500_000
 
+# A boosted tree is grown alone, and counting fewer rows for it is not worth starting a task.
+MIN_ROWS_PER_BOOSTING_TASK = 5000
+
 _VALUES, _VECTOR, _PREDICTION = "_values", "_vector", "_prediction"
 
 
@@ -155,6 +158,8 @@ def train(features: DataFrame, preset: Preset, require_both_labels: bool = True)
         if not size or (require_both_labels and not has_both):
             raise ValueError("training needs attempts of both labels")
         tasks = _training_tasks(size)
+        if preset.learner == "boosting":
+            tasks = min(tasks, math.ceil(size / MIN_ROWS_PER_BOOSTING_TASK))
         laid_out = rows.repartition(tasks, "traj_id").sortWithinPartitions(*rows.columns)
         learner = _tree_learner(preset, tasks)
         if preset.learner == "boosting":
