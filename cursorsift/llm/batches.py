@@ -27,11 +27,17 @@ def text_slices(texts: pa.Array, max_bytes: int = 2**19) -> Iterator[slice]:
     return slices_of(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker outlives its tasks, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of their column ``text``."""
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+    release_memory()
 
 
 def groups_of(
@@ -47,6 +53,7 @@ def groups_of(
 
     for value, parts in groupby(runs(), itemgetter(0)):
         yield value, map(itemgetter(1), parts)
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

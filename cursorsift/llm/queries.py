@@ -36,9 +36,17 @@ MAX_DIFFERING_BITS = 2
 # The quarter of the documents whose labels no classifier sees, so that it can be judged on them.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` with all its columns."""
+    """The table ``<folder>/<name>.parquet`` with all its columns.
+
+    Its rows are long, and both the JVM and Python buffer whole batches of them. So unless the
+    session has chosen a size for those batches, it is given a small one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -5,7 +5,7 @@ order, so the slow subword search runs once per distinct pre-token instead of on
 """
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from cursorsift.llm.batches import list_array, offsets_of, run_sums
+from cursorsift.llm.batches import list_array, offsets_of, release_memory, run_sums
 
 # Unicode's white space beyond ASCII, and the mark that SentencePiece writes for a space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -72,7 +72,7 @@ class Tokenizer:
             raise ValueError(f"{path} does not encode a text word by word")
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
+        self._known = pa.chunked_array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def _load(self) -> Callable[[list[str]], list[list[int]]]:
@@ -99,9 +99,10 @@ class Tokenizer:
         lead = len(library(["\n"])[0])
         return [ids[lead:] for ids in library([f"\n{pretoken}" for pretoken in pretokens])]
 
-    def _ids_of(self, pretokens: pa.Array) -> Iterable[list[int]]:
-        for some in batched(pretokens.to_pylist(), 2048):
-            yield from self._encode_inner(self._library, some)
+    def _ids_of(self, pretokens: pa.Array) -> Iterator[list[list[int]]]:
+        """The ids of the pre-tokens, a few hundred at a time."""
+        strings = pretokens.to_numpy(zero_copy_only=False)
+        return (self._encode_inner(self._library, some) for some in batched(strings, 256))
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens of non-null texts, and the offsets at which each text's begin."""
@@ -112,7 +113,7 @@ class Tokenizer:
 
     def count_pieces(self, pretokens: pa.Array) -> np.ndarray:
         """The number of ids of each pre-token."""
-        return np.fromiter(map(len, self._ids_of(pretokens)), np.int64, len(pretokens))
+        return np.fromiter(map(len, chain.from_iterable(self._ids_of(pretokens))), np.int64)
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """The place in the cache of each pre-token, after encoding those that it lacks."""
@@ -127,13 +128,14 @@ class Tokenizer:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._known) + np.arange(len(missing))
         new = distinct.take(missing)
-        new_ids = pa.array(self._ids_of(new), self._known_ids.type, size=len(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        self._known = pa.concat_arrays([self._known, new])
+        new_ids = (pa.array(ids, self._known_ids.type) for ids in self._ids_of(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known = pa.chunked_array([*self._known.chunks, new])
         return places
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each non-null text, followed by ``end_id``."""
+        release_memory()
         pretokens, offsets = self.split(texts)
         coded = pretokens.dictionary_encode()
         places = self._remember(coded.dictionary)
