@@ -192,8 +192,11 @@ def near_duplicate_classes(
     """
     fingerprints = materialize(fingerprint_documents(docs, shingle_words))
     named = fingerprints.where("doc_id IS NOT NULL")
-    distinct = materialize(summarize(named, ["fingerprint"], node="min(doc_id)"))
-    members = materialize(salted_join(fingerprints, distinct, ["fingerprint"], "doc_id", "left"))
+    # Neither table outgrows the fingerprints, so neither needs more files than they have.
+    files = max(fingerprints.rdd.getNumPartitions(), 1)
+    distinct = materialize(summarize(named, ["fingerprint"], node="min(doc_id)").coalesce(files))
+    joined = salted_join(fingerprints, distinct, ["fingerprint"], "doc_id", "left")
+    members = materialize(joined.coalesce(files))
 
     copies = members.where("doc_id != node").selectExpr("doc_id AS node", "node AS other")
     links = spanning_links(distinct, max_distance, max_shard_size).union(copies)

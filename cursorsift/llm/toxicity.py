@@ -28,6 +28,7 @@ from cursorsift.sources.tables import stage_table
 _FOLDS = 8
 _CALIBRATION_FOLDS = 2
 _FITTING_TASKS = 4
+_EXAMPLES_PER_FILE = 2000
 # Abuse recurs within a text and chance words do not, but no single text should decide a weight.
 _MAX_USES_PER_TEXT = 4
 # Calibration flattens whole ranges of scores. This much of the trees' own keeps their order.
@@ -98,12 +99,12 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = docs.selectExpr("doc_id", f"{WHOLE_TEXT} AS text").where("text != ''")
     examples = lookup_join(texts, drawn, ["doc_id"], "text").select("text", "label").distinct()
     hashed = derive(examples, draw="xxhash64(text)", fold=f"int(pmod(xxhash64(text), {_FOLDS}))")
-    return stage_table(hashed, "toxicity-examples")
+    return stage_table(hashed.coalesce(limit // _EXAMPLES_PER_FILE + 1), "toxicity-examples")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and term, the number of its uses, by fold and label."""
-    for batch in bounded_batches(batches, 2**21):
+    for batch in bounded_batches(batches, 2**19):
         reading = Reading(batch["text"].to_pylist())
         owners = np.repeat(np.arange(len(batch)), np.diff(reading.words.offsets))
         columns = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
