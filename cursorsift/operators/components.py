@@ -11,6 +11,8 @@ from cursorsift.operators.columns import summarize
 from cursorsift.operators.skew import with_group_totals
 from cursorsift.sources.storage import materialize
 
+_EDGES_PER_FILE = 2_000_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
@@ -45,6 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
     edges = materialize(downward.distinct())
+    # The edges never grow in number, so no pass needs more files than these.
+    files = edges.count() // _EDGES_PER_FILE + 1
     while not _are_stars(edges):
-        edges = materialize(_attach_lesser_neighbours(_attach_greater_neighbours(edges)))
+        contracted = _attach_lesser_neighbours(_attach_greater_neighbours(edges))
+        edges = materialize(contracted.coalesce(files))
     return edges.selectExpr("explode(array(node, other)) AS node", "other AS component").distinct()
