@@ -90,6 +90,7 @@ def pack_documents(
     pad_id: int = 0,
     attention_scale: float = 12 * 2048,
     pool_bytes: int = 2**22,
+    pad_powers_of_two: bool = True,
 ) -> DataFrame:
     """One row per sequence: (sequence_id, n_tokens, cost, ids, pieces).
 
@@ -98,7 +99,9 @@ def pack_documents(
     ``pad_id``. A pool's padding adds up to less than one sequence. ``pieces`` lists, in order,
     (doc_id, start within the document, length, doc_tokens, offset within the sequence). Sequence
     ids are unique but not consecutive. ``attention_scale`` is the length at which attention costs
-    as much as everything else, about twelve times a causal model's width.
+    as much as everything else, about twelve times a causal model's width. Without
+    ``pad_powers_of_two``, a sequence whose ``n_tokens`` is a power of two keeps that length, for
+    trainers that batch such lengths on their own.
 
     A null or empty text is just the end id, and a long one spans several sequences. Every row is
     packed, repeated rows and null ids too. Equal lengths go in id order, and equal costs to the
@@ -112,6 +115,8 @@ def pack_documents(
             ids[offset : offset + length] = documents[document][start : start + length]
             listed.append((doc_ids[document], start, length, len(documents[document]), offset))
             offset += length
+        if not pad_powers_of_two and offset.bit_count() == 1:
+            ids = ids[:offset]
         cost = sum(piece_cost(piece.length, attention_scale) for piece in pieces)
         return {"n_tokens": offset, "cost": cost, "ids": ids.tobytes(), "pieces": listed}
 

@@ -129,7 +129,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into contexts, and list every piece with its place, checksum and ids."""
     tokenizer = Tokenizer(tokenizer_path(TRAINING_VOCABULARY))
-    sequences = pack_documents(docs, tokenizer, end_id=2, capacity=CONTEXT_TOKENS)
+    sequences = pack_documents(
+        docs, tokenizer, end_id=2, capacity=CONTEXT_TOKENS, pad_powers_of_two=False
+    )
     pieces = sequences.selectExpr("sequence_id", "ids AS sequence_ids", "inline(pieces)")
     return derive(pieces, ids="substring(sequence_ids, 4 * offset + 1, 4 * length)").selectExpr(
         "doc_id",
