@@ -86,6 +86,23 @@ def latest_records(checked: DataFrame, per_delivery: bool = False) -> DataFrame:
     return winners.selectExpr(*key, "delivery", *DECODED_FIELDS)
 
 
+def records_and_faults(checked: DataFrame) -> DataFrame:
+    """``latest_records`` with a null ``fault``, and a pathless row for each distinct faulty line.
+
+    The ``fault`` of such a row is (dataset, delivery, line, error, copies).
+    """
+    keyed = checked.selectExpr(
+        "dataset",
+        f"if(error IS NULL, {text.RECORD_ID}, NULL) AS traj_id",
+        "if(error IS NULL, struct(delivery, line), NULL) AS valid",
+        "if(error IS NULL, NULL, struct(dataset, delivery, line, error)) AS fault",
+    )
+    merged = summarize(keyed, ["dataset", "traj_id", "fault"], won="max(valid)", copies="count(*)")
+    fault = merged.fault.withField("copies", merged.copies).alias("fault")
+    winners = merged.select("dataset", "traj_id", "won.*", fault)
+    return winners.selectExpr("dataset", "traj_id", "delivery", *DECODED_FIELDS, "fault")
+
+
 def parse_points(rows: DataFrame, column: str) -> DataFrame:
     """Add ``points`` decoded from a column of ``x,y,t;`` lists; null where it is malformed."""
     well_formed = text.matches(column, text.POINTS_PATTERN)

@@ -5,13 +5,15 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cursorsift import cli
 from cursorsift.jobs import batch_scoring, detection, ingest, reports
 from cursorsift.jobs.label_merge import ReviewedAttempts
 from cursorsift.models.detector import Detector
+from cursorsift.operators.records import faulty_lines, latest_records, validate_records
 from cursorsift.plans import records_sql
-from cursorsift.sources.tables import read_table, small_table
+from cursorsift.sources.tables import read_archived_lines, read_table, small_table
 from cursorsift.sources.verdicts import export_predictions, read_flagged_ids
 from tests.builders import deliver, labeled_paths, read_rows, record
 from tests.comparison import assert_same_rows, f_score, run_sql, tuples
@@ -50,6 +52,32 @@ def test_detection_writes_its_outputs_and_a_rerun_replaces_them(spark, files, tm
     assert Detector.load(spark, str(tmp_path / "model")).preset == SMALL_FOREST
 
 
+def test_one_pass_gives_the_latest_records_and_every_copy_of_a_faulty_line(spark, odd_tables):
+    lines = read_archived_lines(spark, odd_tables)
+    lines = lines.union(lines)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        reads.add(1)
+        return line
+
+    watched = lines.withColumn("line", counted.asNondeterministic()("line"))
+    records, faulty = ingest.read_once(watched)
+    checked = validate_records(lines)
+    for actual, expected in ((records, latest_records(checked)), (faulty, faulty_lines(checked))):
+        assert actual.columns == expected.columns and actual.count() == expected.count() > 0
+        assert actual.exceptAll(expected).isEmpty()
+    assert reads.value == lines.count()
+
+
+def test_faulty_training_lines_are_quarantined_even_if_the_fit_fails(spark, tmp_path):
+    delivered = deliver(tmp_path / "in", "train", 1, ["junk", "junk"])
+    with pytest.raises(ValueError, match="both labels"):
+        detection.detect(spark, delivered, str(tmp_path), "fresh", SMALL_FOREST)
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
+
+
 def test_the_tuned_threshold_is_the_best_one_tried_and_is_saved(spark, files, tmp_path):
     rows = detection.detect_with_tuned_threshold(spark, files, str(tmp_path), "fresh", SMALL_FOREST)
     training = rows.where("dataset = 'train'").toPandas()
