@@ -185,6 +185,13 @@ def write_archives(
         list(pool.map(folder.rename, written, proper))
 
 
+def _long(text: str) -> int:
+    number = int(text)
+    if not -(2**63) <= number < 2**63:
+        raise ValueError(f"{text} does not fit a long")
+    return number
+
+
 def _stored_records(archive: dict) -> Iterator[dict]:
     stream = io.BytesIO(archive["content"])
     if archive["content"].startswith(b"\x1f\x8b"):
@@ -193,7 +200,7 @@ def _stored_records(archive: dict) -> Iterator[dict]:
         for fields, block in parse_records(stream):
             row = {column: fields.get(name) for column, name in _TEXT_FIELDS.items()}
             numbers = {column: fields.get(name) for column, name in _NUMBER_FIELDS.items()}
-            row |= {column: int(value) for column, value in numbers.items() if value}
+            row |= {column: _long(value) for column, value in numbers.items() if value}
             yield row | {"block": block}
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield {"url": archive["path"], "error": "damaged_archive"}

@@ -9,6 +9,7 @@ from typing import BinaryIO
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$", re.I | re.M)
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_BYTES_AT_ONCE = 2**22
 
 
 def payload_digest(payload: bytes) -> str:
@@ -26,6 +27,17 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"%b\r\n\r\n%b\r\n\r\n" % ("\r\n".join(lines).encode(), block)
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Exactly ``length`` bytes, read in steps so that a false length cannot exhaust memory."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, _BYTES_AT_ONCE))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("the record is cut off")
+    return b"".join(parts)
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, by lower-case name, and its block. Damage raises ``ValueError``."""
     for version in stream:
@@ -41,11 +53,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = line.partition(":")
                 name = name.lower()
                 fields[name] = value.strip(" \t")
-        length = int(fields.get("content-length", ""))
-        block = stream.read(max(length, 0))
-        if len(block) != length:
-            raise ValueError("the record is cut off")
-        yield fields, block
+        yield fields, _read_block(stream, int(fields.get("content-length", "")))
 
 
 def format_response(payload: bytes | None, chunk_bytes: int) -> bytes:

@@ -128,6 +128,20 @@ def test_scattered_segments_are_verified_and_damage_is_reported(spark, tmp_path)
     assert index_pages(read).where("page_id = 5").first().error == "dangling_revisit"
 
 
+def test_absurd_numbers_count_as_damage_and_spare_the_records_before_them(spark, tmp_path):
+    sound = format_record({"WARC-Type": "resource"}, b"kept")
+    damaged = [
+        *(b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % size for size in (10**15, 10**30)),
+        format_record({"WARC-Type": "resource", "Page-ID": 2**63}, b""),
+        format_record({"WARC-Type": "continuation", "WARC-Segment-Number": 10**30}, b""),
+    ]
+    for number, record in enumerate(damaged):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(sound + record))
+
+    found = read_archives(spark, str(tmp_path)).groupBy("payload", "error").count()
+    assert_same_rows(tuples(found), [(b"kept", None, 4), (None, "damaged_archive", 4)])
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path / "out"))
     assert index_pages(read_archives(spark, str(tmp_path / "out"))).isEmpty()
