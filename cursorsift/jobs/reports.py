@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.functions.records import RECORD_ID
-from cursorsift.jobs.ingest import quarantine
+from cursorsift.jobs.ingest import quarantine, read_once
 from cursorsift.models.blend import fit_score_blend
 from cursorsift.models.voting import ballots, grow_committee, votes
 from cursorsift.operators.columns import derive, summarize
@@ -17,12 +17,7 @@ from cursorsift.operators.evaluation import (
 )
 from cursorsift.operators.feature_statistics import REPORT_FEATURES, class_report
 from cursorsift.operators.features import extract_features
-from cursorsift.operators.records import (
-    encode_records,
-    latest_records,
-    validate_flagged_ids,
-    validate_records,
-)
+from cursorsift.operators.records import encode_records, validate_flagged_ids
 from cursorsift.schema import TRAINING_SET
 from cursorsift.sources.storage import materialize, vacate
 from cursorsift.sources.tables import read_table, small_table, write_table
@@ -53,12 +48,13 @@ def score_flagged_file(
     Also writes the ids behind it as ``mistakes``, by kind, and both inputs' ``quarantine``.
     """
     flagged = validate_flagged_ids(read_lines(spark, flagged_path))
-    labeled = validate_records(read_plain(spark, labeled_path, TRAINING_SET))
-    listed = derive(flagged, dataset="'flagged'", delivery="1").select(labeled.columns)
-    quarantine(labeled.union(listed), output_folder)
+    labeled = read_plain(spark, labeled_path, TRAINING_SET)
+    labels, faulty = read_once(labeled, lambda records: records.select("traj_id", "label", "fault"))
+    listed = derive(flagged, dataset="'flagged'", delivery="1").select(faulty.columns)
+    quarantine(faulty.union(listed), output_folder)
 
     entries = summarize(flagged, ["traj_id", "error"], n_lines="count(*)")
-    outcomes = materialize(listing_outcomes(entries, latest_records(labeled)))
+    outcomes = materialize(listing_outcomes(entries, labels))
     mistakes = outcomes.where("outcome IN ('false_alarm', 'miss', 'unknown')")
     write_table(mistakes.select("traj_id", "outcome"), f"{output_folder}/mistakes", "outcome")
     return write_table(score_listing(outcomes), f"{output_folder}/score")

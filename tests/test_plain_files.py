@@ -5,6 +5,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cursorsift import cli
 from cursorsift.jobs import detection, ingest, reports, training
@@ -12,7 +13,7 @@ from cursorsift.models.detector import Detector
 from cursorsift.models.stacking import stack_models
 from cursorsift.models.validation import training_table
 from cursorsift.operators.features import extract_features
-from cursorsift.sources.text import scan_labeled, scan_unlabeled
+from cursorsift.sources.text import read_lines, scan_labeled, scan_unlabeled
 from tests.builders import deliver, labeled_paths, record
 from tests.comparison import assert_same_rows, f_score, tuples
 from tests.small_models import SMALL_BOOSTED, SMALL_FOREST
@@ -52,6 +53,23 @@ def test_every_line_of_a_flagged_file_is_accounted_for(spark, tmp_path):
     assert dict(tuples(quarantine)) == {"flagged": 3, "train": 1}
 
 
+def test_checking_and_scoring_read_each_record_once(spark, tmp_path, monkeypatch):
+    truth, ids = tmp_path / "truth.txt", tmp_path / "ids.txt"
+    truth.write_text("\n".join([record(1, [(1, 1, 1)], 0), "", "junk", "junk"]))
+    ids.write_text("1")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    watched = read_lines(spark, str(truth)).withColumn("line", counted("line"))
+    monkeypatch.setattr("cursorsift.sources.text.read_lines", lambda spark, path: watched)
+
+    counts = ingest.check_records(spark, str(truth), str(tmp_path))
+    assert dict(tuples(counts.select("error", "n_lines"))) == {None: 1, "field_count": 2}
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2
+    assert reads.value == 4
+    assert reports.score_flagged_file(spark, str(ids), str(truth), str(tmp_path)).first().tp == 1
+    assert reads.value == 8
+
+
 def test_the_command_line_goes_from_two_files_to_a_score(spark, files, tmp_path):
     cli.main(["detect-files", files["train"], files["may"], str(tmp_path)])
     cli.main(["score-flagged", str(tmp_path / "flagged"), files["answers"], str(tmp_path / "out")])
