@@ -1,6 +1,6 @@
 """Parquet tables, read in one go or as a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cursorsift.schema import TABLE_SCHEMAS, TRAINING_SET
-from cursorsift.sources.storage import scratch_folder, vacate
+from cursorsift.sources.storage import Folder, scratch_folder, vacate
 
 # Splits a backlog of files into micro-batches, so a failure repeats a bounded amount of work.
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
@@ -67,6 +67,24 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return written.select(rows.columns) if partition_by else written
 
 
+def write_once(
+    spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame], source: str
+) -> DataFrame:
+    """The table ``<folder>/<name>``, built and written unless an earlier run finished it.
+
+    ``<name>.json`` marks a finished table, with its number of ``rows`` and the ``source`` that it
+    was made from. A table of another source is refused, and an unfinished one is set aside.
+    """
+    files, receipt = Folder(spark, folder), f"{name}.json"
+    if not files.has(receipt):
+        written = write_table(build(), f"{files.path}/{name}")
+        files.publish_json(receipt, {"source": source, "rows": written.count()})
+        return written
+    if (earlier := files.read_json(receipt)["source"]) != source:
+        raise ValueError(f"{files.path}/{name} was made from {earlier}, not from {source}")
+    return spark.read.parquet(f"{files.path}/{name}")
+
+
 def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of bulky rows with a table in the shared folder.
 
