@@ -2,8 +2,7 @@
 
 Pieces are counted once per distinct pre-token of the corpus and joined to each document's
 pre-token frequencies. Word frequencies are as skewed as keys get, so the join has two halves: the
-commonest pre-tokens are broadcast and joined where the text is read, and only the rare ones, none
-of which is a hot key, are shuffled.
+commonest pre-tokens are broadcast and joined where the text is read, and the rest are shuffled.
 """
 
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from cursorsift.llm.batches import WHOLE_TEXT, bounded_batches, list_array, share
 from cursorsift.llm.tokenizing import Tokenizer
 from cursorsift.operators.columns import summarize
+from cursorsift.operators.skew import salted_join
 from cursorsift.sources.storage import materialize
 from cursorsift.sources.tables import stage_table
 
@@ -83,6 +83,21 @@ def _tally(batch: pa.RecordBatch, tokenizer: Tokenizer, common: pa.Table) -> pa.
     return known.append_column("rare", rare_lists)
 
 
+def _join_pieces(uses: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """Add ``pieces`` to the uses (row, pretoken, frequency) that the broadcast did not cover.
+
+    The short pre-tokens among them are rare. A long one, such as the address in a common footer,
+    can be a hot key, so long ones are salted.
+    """
+    is_short = f"octet_length(pretoken) <= {_MAX_COMMON_BYTES}"
+    short, long = uses.where(is_short), uses.where(f"NOT {is_short}")
+    short_pieces, long_pieces = (
+        _with_pieces(some.select("pretoken").distinct(), tokenizer) for some in (short, long)
+    )
+    salted = salted_join(long, long_pieces, ["pretoken"], "row")
+    return short.join(short_pieces, "pretoken").unionByName(salted)
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 500_000) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row, as the tokenizer counts its whole text.
 
@@ -105,8 +120,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 500_00
     # Staging also fixes the row numbers, which a retried task might otherwise deal differently.
     tallies = stage_table(numbered.mapInArrow(tally, _TALLIES), "pretoken-tallies")
 
-    rare = tallies.selectExpr("row", "inline(rare)")
-    counted = rare.join(_with_pieces(rare.select("pretoken").distinct(), shared), "pretoken")
+    counted = _join_pieces(tallies.selectExpr("row", "inline(rare)"), shared)
     rare_tokens = summarize(counted, ["row"], n="sum(frequency * pieces)")
     return tallies.join(rare_tokens, "row", "left").selectExpr(
         "doc_id", "n_bytes", "common_tokens + coalesce(n, 0) AS n_tokens"

@@ -10,7 +10,8 @@ import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cursorsift.llm.token_counts import count_tokens
+from cursorsift.llm.batches import share
+from cursorsift.llm.token_counts import _join_pieces, count_tokens
 from cursorsift.llm.token_files import (
     TokenLayout,
     read_token_files,
@@ -26,6 +27,8 @@ FRAGMENTS = [
     *("  ", "    ", "the", "ing", "'s", "<s>", "<|endoftext|>", "<0x0A>"),
 ]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=100)
+# Made up for the tests, and too long to be broadcast.
+LONG_ADDRESS = "https://example.org/" + prose(0, 20).replace(" ", "/")
 
 
 def library_encoder(name: str):
@@ -57,6 +60,7 @@ def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
 @pytest.mark.parametrize("max_common", [0, 40, 500_000])
 def test_counts_equal_the_librarys_however_the_join_is_split(spark, many_partitions, max_common):
     rows = ODD_DOCUMENTS + [(100 + n, f"the the {prose(n % 7, 3 * n)}") for n in range(30)]
+    rows += [(200 + n, f"{LONG_ADDRESS} {'x' * (50 + n)} {LONG_ADDRESS}") for n in range(30)]
     docs = with_clashing_columns(documents(spark, rows))
     counts = count_tokens(docs, Tokenizer(tokenizer_path("piece_bpe_32k.model")), max_common)
 
@@ -65,6 +69,13 @@ def test_counts_equal_the_librarys_however_the_join_is_split(spark, many_partiti
     assert_same_rows(tuples(counts), expected)
 
 
+def test_a_long_pretoken_in_every_text_is_spread_over_tasks(spark, many_partitions, word_tokenizer):
+    uses = documents(spark, [(n, LONG_ADDRESS) for n in range(800)]).toDF("row", "pretoken")
+    counted = _join_pieces(uses, share(spark, word_tokenizer))
+    sizes = counted.selectExpr("*", "spark_partition_id() AS task").toPandas().task.value_counts()
+    assert sizes.sum() == 800 and sizes.max() < 400
+
+
 def test_odd_rows_come_back_from_token_files(spark, tmp_path, word_tokenizer, word_ids):
     docs = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
     write_token_files(docs, str(tmp_path), word_tokenizer, end_id=1)
