@@ -14,14 +14,15 @@ from itertools import batched, chain, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursorsift.llm.batches import WHOLE_TEXT, bounded_batches, share
 from cursorsift.llm.words import code_points
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.skew import lookup_join
-from cursorsift.sources.storage import materialize
+from cursorsift.sources.storage import Folder, materialize
+from cursorsift.sources.tables import small_table, write_table
 
 UNDETERMINED = "und"
 
@@ -30,6 +31,8 @@ _CHARACTERS_AT_ONCE = 2**18
 _TEXTS_AT_ONCE = 128
 _GRAMS_AT_ONCE = 2**13
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_DESCRIPTION = "language.json"
+_LANDMARKS = "number int, grams binary, weights array<double>"
 
 
 def present_grams(text: str, max_gram: int) -> np.ndarray:
@@ -51,7 +54,7 @@ class Landmarks:
     """The n-grams of the landmark texts, as one bit per gram and landmark."""
 
     def __init__(self, gram_sets: Sequence[np.ndarray], max_gram: int):
-        self._max_gram = max_gram
+        self.max_gram = max_gram
         self._norms = np.sqrt([len(grams) for grams in gram_sets])
         vocabulary = np.unique(np.concatenate(gram_sets))
         # Row 0 stands for the grams that no landmark has.
@@ -61,6 +64,12 @@ class Landmarks:
         for number, grams in enumerate(gram_sets):
             self._bits[self._row_of_gram[grams], number // 8] |= 128 >> number % 8
 
+    def gram_sets(self) -> list[np.ndarray]:
+        """The grams of each landmark, as they were given."""
+        vocabulary = np.flatnonzero(self._row_of_gram).astype(np.uint32)
+        numbers = range(len(self._norms))
+        return [vocabulary[(self._bits[1:, n // 8] & 128 >> n % 8) > 0] for n in numbers]
+
     def _block(self, gram_sets: Sequence[np.ndarray]) -> np.ndarray:
         sizes = [len(grams) for grams in gram_sets]
         rows = self._row_of_gram[np.concatenate(gram_sets)]
@@ -83,7 +92,7 @@ class Landmarks:
 
     def kernel(self, texts: Iterable[str]) -> np.ndarray:
         """The kernel of each text with each landmark."""
-        return self.kernel_of_grams(present_grams(text, self._max_gram) for text in texts)
+        return self.kernel_of_grams(present_grams(text, self.max_gram) for text in texts)
 
 
 @dataclass(frozen=True)
@@ -122,6 +131,29 @@ class LanguageModel:
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{WHOLE_TEXT} AS text")
         return texts.mapInArrow(classify, "doc_id long, lang_pred string, score double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, so that later runs predict without the labelled texts."""
+        folder = Folder(spark, path)
+        # The description is written last, so a save that was stopped cannot be loaded.
+        folder.set_aside(_DESCRIPTION)
+        description = {"languages": self.languages}
+        if self.languages:
+            landmarks = enumerate(zip(self.landmarks.gram_sets(), self.weights.tolist()))
+            rows = [(n, grams.astype("<u4").tobytes(), own) for n, (grams, own) in landmarks]
+            write_table(small_table(spark, rows, _LANDMARKS).coalesce(1), f"{path}/landmarks")
+            description["max_gram"] = self.landmarks.max_gram
+        folder.publish_json(_DESCRIPTION, description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        description = Folder(spark, path).read_json(_DESCRIPTION)
+        if not description["languages"]:
+            return cls()
+        _, grams, weights = zip(*sorted(spark.read.parquet(f"{path}/landmarks").collect()))
+        landmarks = Landmarks([np.frombuffer(own, "<u4") for own in grams], description["max_gram"])
+        return cls(tuple(description["languages"]), landmarks, np.array(weights))
+
 
 def _draw_examples(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, text, draw): a little over ``per_language`` distinct texts of each language."""

@@ -15,16 +15,17 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursorsift.llm.batches import WHOLE_TEXT, bounded_batches, list_array, share, text_slices
 from cursorsift.llm.toxicity_features import FEATURES, Lexicon, Reading, dense_features
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.skew import lookup_join
-from cursorsift.sources.storage import materialize
-from cursorsift.sources.tables import stage_table
+from cursorsift.sources.storage import Folder, materialize, vacate
+from cursorsift.sources.tables import small_table, stage_table, write_table
 
+_DESCRIPTION = "toxicity.json"
 _FOLDS = 8
 _CALIBRATION_FOLDS = 2
 _FITTING_TASKS = 4
@@ -68,6 +69,36 @@ class ToxicityModel:
         """The whole rows that ``score`` puts below ``threshold``."""
         return self._scored(docs).where(F.col("score") < threshold).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, so that later runs score without the labelled texts."""
+        folder = Folder(spark, path)
+        # The description is written last, so a save that was stopped cannot be loaded.
+        folder.set_aside(_DESCRIPTION)
+        has_trees = self.trees is not None
+        if has_trees:
+            terms = small_table(spark, self.lexicon.entries(), "term long, weight double")
+            write_table(terms.coalesce(1), f"{path}/lexicon")
+            self.trees.save(vacate(spark, f"{path}/trees"))
+            self.calibration.save(vacate(spark, f"{path}/calibration"))
+        description = {"prior": self.prior, "features": FEATURES, "has_trees": has_trees}
+        folder.publish_json(_DESCRIPTION, description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` wrote. One that was fitted on other features is refused."""
+        description = Folder(spark, path).read_json(_DESCRIPTION)
+        if tuple(description["features"]) != FEATURES:
+            raise ValueError(f"the model in {path} was fitted on other features")
+        if not description["has_trees"]:
+            return cls(description["prior"])
+        terms = spark.read.parquet(f"{path}/lexicon").toArrow()
+        return cls(
+            description["prior"],
+            Lexicon(terms["term"].to_numpy(), terms["weight"].to_numpy()),
+            GBTClassificationModel.load(f"{path}/trees"),
+            IsotonicRegressionModel.load(f"{path}/calibration"),
+        )
+
 
 def _with_features(rows: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     """Turn ``text`` into the vector ``features``, with the lexicon of each row's ``fold``."""

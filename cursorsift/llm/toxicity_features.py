@@ -70,6 +70,10 @@ class Lexicon:
         self._terms = pd.Index(terms[weights > 0])
         self._weights = np.append(weights[weights > 0], 0.0)
 
+    def entries(self) -> list[tuple[int, float]]:
+        """Each term with its weight."""
+        return list(zip(self._terms.tolist(), self._weights.tolist()))
+
     def weigh(self, terms: np.ndarray) -> np.ndarray:
         """The weight of each term; 0 for one that is not listed."""
         return self._weights[self._terms.get_indexer(terms)]

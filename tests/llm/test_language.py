@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cursorsift.llm.language import Landmarks, fit_language_model, present_grams
+from cursorsift.llm.language import Landmarks, LanguageModel, fit_language_model, present_grams
 from cursorsift.sources.tables import small_table
 from tests.comparison import assert_same_rows, plan_of, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -48,6 +48,14 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(0.5 < score <= 1 for *_, score in predicted)
 
 
+def test_a_saved_model_predicts_as_before_and_replaces_an_earlier_one(spark, model, tmp_path):
+    docs = documents(spark, enumerate([None, *(prose(7, 9, own) for own in ALPHABETS.values())]))
+    for saved in (model, LanguageModel()):
+        saved.save(spark, str(tmp_path))
+        loaded = LanguageModel.load(spark, str(tmp_path))
+        assert_same_rows(tuples(loaded.predict(docs)), tuples(saved.predict(docs)))
+
+
 def test_prediction_needs_no_shuffle(spark, model):
     assert "Exchange" not in plan_of(model.predict(spark.sql("SELECT 1 AS doc_id, 'a' AS text")))
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cursorsift.llm.toxicity import fit_toxicity_model
+from cursorsift.llm.toxicity import ToxicityModel, fit_toxicity_model
 from cursorsift.llm.toxicity_features import FEATURES, Lexicon, Reading, dense_features
 from cursorsift.sources.tables import small_table
 from tests.comparison import assert_same_rows, plan_of, tuples
@@ -60,6 +60,21 @@ def test_unseen_forms_of_a_learned_stem_are_caught(spark, model):
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+def test_a_saved_model_scores_as_before_and_replaces_an_earlier_one(spark, model, tmp_path):
+    docs = documents(spark, enumerate([None, *map(example, range(1000, 1020))]))
+    for saved in (model, ToxicityModel(prior=1.0)):
+        saved.save(spark, str(tmp_path))
+        loaded = ToxicityModel.load(spark, str(tmp_path))
+        assert_same_rows(tuples(loaded.score(docs)), tuples(saved.score(docs)))
+
+
+def test_a_model_of_other_features_is_refused(spark, tmp_path, monkeypatch):
+    ToxicityModel(prior=0.0).save(spark, str(tmp_path))
+    monkeypatch.setattr("cursorsift.llm.toxicity.FEATURES", FEATURES[::-1])
+    with pytest.raises(ValueError, match="other features"):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
 def test_filtering_is_one_pass_without_a_shuffle(spark, model):
     plan = plan_of(model.drop_toxic(spark.range(1).selectExpr("string(id) AS text"), 0.3))
     assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1
