@@ -6,13 +6,16 @@ one stage. All stages but the last return the columns that they were given, what
 Every stage turns an empty table into an empty one and works on whole texts of any length.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cursorsift.llm import queries
 from cursorsift.llm.decontamination import drop_contaminated
 from cursorsift.llm.line_dedup import drop_repeated_lines
 from cursorsift.llm.simhash import drop_near_duplicates
-from cursorsift.sources.tables import stage_table
+from cursorsift.sources.storage import scratch_folder
+from cursorsift.sources.tables import write_once
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +68,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the packed pieces.
+
+    Each stage leaves its table and its count of rows in ``work_folder``, by default a new one in
+    the shared folder. Given that of a stopped run over the same, unchanged tables, the pipeline
+    goes on after the last stage that was finished.
+    """
+    work_folder = work_folder or scratch_folder(spark, "pipeline")
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir), name)
+        build = partial(stage, spark, docs, sf_dir)
+        docs = write_once(spark, work_folder, name, build, source=sf_dir)
     return docs
