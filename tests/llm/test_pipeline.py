@@ -1,5 +1,7 @@
 """The five stages, on planted cases and on odd rows. All text is made up."""
 
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
@@ -42,6 +44,18 @@ def test_every_stages_decisions_reach_the_packed_sequences(spark, folder, word_i
     assert dict(tuples(pieces.groupBy("doc_id").sum("length"))) == expected
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    first = mock.Mock(side_effect=lambda spark, docs, sf_dir: docs.where("doc_id >= 300"))
+    second = mock.Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    second.side_effect = lambda spark, docs, sf_dir: docs.where("doc_id < 302")
+    assert sorted(tuples(corpus_pipeline.run(spark, folder, str(tmp_path)))) == PLANTED[:2]
+    assert (first.call_count, second.call_count) == (1, 2)
+
+
 @pytest.mark.parametrize(
     ("rows", "survivors"), [(ODD_DOCUMENTS, {None, -9, 1, 4, 5, 6, 8}), ([], set())]
 )
