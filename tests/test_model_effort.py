@@ -33,3 +33,8 @@ def walked(monkeypatch):
 def test_boosting_walks_each_tree_once(table, walked):
     detector.train(table, replace(SMALL_BOOSTED, max_depth=2))
     assert len(walked) == SMALL_BOOSTED.trees
+
+
+@pytest.mark.parametrize("rows", [240_000, 400_000, 2_400_000, 10**9])
+def test_every_task_of_a_large_fit_has_rows_enough_to_pay_for_its_histograms(rows):
+    assert 20_000 <= rows / detector._training_tasks(rows) <= detector.MAX_ROWS_PER_TASK
