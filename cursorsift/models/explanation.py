@@ -1,5 +1,7 @@
 """What features do for a model: in each single score, on average, and in its overall accuracy."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from cursorsift.functions.arrays import pairwise, total
 from cursorsift.functions.metrics import f_score
 from cursorsift.models.detector import Detector
+from cursorsift.models.routing import FlatTree, matrix_of
 from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.evaluation import CLASS_SIZES, FLAGGED
 from cursorsift.operators.features import (
@@ -25,6 +28,10 @@ PERCENTILES = (5, 25, 50, 75, 95)
 # Rows swap features within random circles of about this size, so no task sees them all.
 _CIRCLE_SIZE = 1000
 
+# Scores are added up as whole numbers, so equal scores give equal means in any order.
+_UNITS_PER_SCORE = 10**15
+_ROWS_VARIED_AT_ONCE = 1024
+
 
 def _families_of(detector: Detector) -> list[str]:
     return list(dict.fromkeys(FAMILY_OF[name] for name in detector.preset.features))
@@ -83,6 +90,65 @@ def _values_at(features: DataFrame, names: tuple[str, ...], percentiles: tuple[i
     return sorted(wanted.where(holds_rank).select("feature", "pct", "value").collect())
 
 
+def _varied_leaf_values(tree: FlatTree, matrix: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Each row's leaf value with feature ``f`` at each value of ``held[f]``, and last unchanged.
+
+    A variant follows its row until a split on its feature sends it the other way. Only those that
+    leave the row's way are walked, and only from there.
+    """
+    choices = held.shape[1]
+    children = tree.step(np.arange(len(tree.cut))[:, None], held[tree.feature])
+    rows, nodes = np.arange(len(matrix)), np.zeros(len(matrix), np.int64)
+    cells, gone = matrix.ravel(), np.zeros((matrix.size, choices), bool)
+    departures = [np.empty((3, 0), np.int64)]
+    for _ in range(tree.depth):
+        features, taken = tree.feature[nodes], children.take(nodes, axis=0)
+        cell = rows * len(held) + features
+        nodes = tree.step(nodes, cells[cell])
+        row, choice = np.nonzero((taken != nodes[:, None]) & ~gone.take(cell, axis=0))
+        gone[cell[row], choice] = True
+        departures.append(np.array([row, features[row] * choices + choice, taken[row, choice]]))
+
+    values = np.repeat(tree.value[nodes], held.size + 1).reshape(len(matrix), -1)
+    row, variant, nodes = np.concatenate(departures, axis=1)
+    start, changed, forced = row * len(held), variant // choices, held.ravel()[variant]
+    # Those that left earlier come first, and have more steps to go.
+    for end in np.cumsum([level.shape[1] for level in departures[1:-1]])[::-1]:
+        features = tree.feature[nodes[:end]]
+        seen = np.where(features == changed[:end], forced[:end], cells[start[:end] + features])
+        nodes[:end] = tree.step(nodes[:end], seen)
+    values[row, variant] = tree.value[nodes]
+    return values
+
+
+def _variant_totals(features: DataFrame, detector: Detector, held: np.ndarray) -> DataFrame:
+    """Subtotals per variant of ``_varied_leaf_values``: rows, units of score and flagged rows."""
+    trees = features.sparkSession.sparkContext.broadcast(detector.flat_trees())
+    is_forest, threshold = detector.preset.learner == "forest", detector.preset.threshold
+
+    def subtotals(matrix: np.ndarray) -> pa.RecordBatch:
+        sums = np.zeros((len(matrix), held.size + 1))
+        for tree in trees.value:
+            sums += _varied_leaf_values(tree, matrix, held)
+        scores = sums / len(trees.value) if is_forest else 1 / (1 + np.exp(-sums))
+        return pa.record_batch(
+            {
+                "variant": np.arange(held.size + 1),
+                "n": np.full(held.size + 1, len(matrix)),
+                "units": np.rint(scores * _UNITS_PER_SCORE).astype(np.int64).sum(axis=0),
+                "flagged": (scores < threshold).sum(axis=0),
+            }
+        )
+
+    def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_VARIED_AT_ONCE):
+                yield subtotals(matrix_of(batch["own"].slice(start, _ROWS_VARIED_AT_ONCE)))
+
+    rows = features.selectExpr(f"{filled_array(detector.preset.features)} AS own")
+    return rows.mapInArrow(vary, "variant bigint, n bigint, units bigint, flagged bigint")
+
+
 def partial_dependence(
     features: DataFrame, detector: Detector, percentiles: tuple[int, ...] = PERCENTILES
 ) -> DataFrame:
@@ -93,23 +159,20 @@ def partial_dependence(
     """
     names = detector.preset.features
     grid = _values_at(features, names, percentiles)
-    settings = sorted({("", 0.0)} | {(name, value) for name, _, value in grid})
-    listed = ", ".join(f"struct('{name}' AS feature, {x!r}D AS value)" for name, x in settings)
-    varied = features.selectExpr(*names, f"inline(array({listed}))").selectExpr(
-        "feature", "value", *(f"if(feature = '{name}', value, {name}) AS {name}" for name in names)
-    )
+    value_at = {(name, pct): value for name, pct, value in grid}
+    variants = [(name, pct) for name in names for pct in percentiles]
+    held = np.reshape([value_at[variant] for variant in variants], (len(names), -1))
     means = summarize(
-        detector.add_score(varied),
-        ["feature", "value"],
-        # Decimals add up exactly, so equal scores give equal means in any order.
-        mean_score="double(sum(CAST(human_score AS decimal(18, 15)))) / count(*)",
-        flag_share=f"count_if(human_score < {detector.preset.threshold!r}D) / count(*)",
+        _variant_totals(features, detector, held),
+        ["variant"],
+        mean_score=f"double(sum(CAST(units AS decimal(19, 0)))) / {_UNITS_PER_SCORE}D / sum(n)",
+        flag_share="sum(flagged) / sum(n)",
     )
-    effects = {(name, value): effect for name, value, *effect in means.collect()}
-    base_score, _ = effects["", 0.0]
+    *varied, (base_score, _) = (effect for _, *effect in sorted(means.collect()))
+    effects = dict(zip(variants, varied))
     return small_table(
         features.sparkSession,
-        [(name, pct, value, *effects[name, value], base_score) for name, pct, value in grid],
+        [(name, pct, value, *effects[name, pct], base_score) for name, pct, value in grid],
         "feature string, pct int, feature_value double, mean_score double, flag_share double, "
         "base_score double",
     )

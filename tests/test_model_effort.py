@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from cursorsift.models import boosting, detector
+from cursorsift.models import boosting, detector, explanation
 from cursorsift.models.validation import training_table
 from tests.builders import attempts_of, labeled_paths
-from tests.small_models import SMALL_BOOSTED
+from tests.small_models import SMALL_BOOSTED, SMALL_FOREST
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +39,19 @@ def test_boosting_walks_each_tree_once(table, walked):
 @pytest.mark.parametrize("rows", [240_000, 400_000, 2_400_000, 10**9])
 def test_every_task_of_a_large_fit_has_rows_enough_to_pay_for_its_histograms(rows):
     assert 20_000 <= rows / detector._training_tasks(rows) <= detector.MAX_ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("preset", [SMALL_BOOSTED, SMALL_FOREST], ids=lambda preset: preset.name)
+def test_dependence_curves_are_exact_without_scoring_a_row_per_variant(table, preset, monkeypatch):
+    names = ("dt_std", "a_max", "v_mean")
+    fitted = detector.train(table, replace(preset, features=names, features_per_split=2, trees=3))
+    with monkeypatch.context() as patch:
+        patch.delattr(detector.Detector, "add_score")
+        curves = explanation.partial_dependence(table, fitted, (25, 95)).collect()
+
+    assert len(curves) == 6
+    for point in curves:
+        held = table.drop(point.feature).selectExpr("*", f"{point.feature_value}D {point.feature}")
+        scores = np.array([row.human_score for row in fitted.add_score(held).collect()])
+        assert point.mean_score == pytest.approx(scores.mean(), abs=1e-12)
+        assert point.flag_share == (scores < preset.threshold).mean()
