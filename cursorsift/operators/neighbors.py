@@ -29,17 +29,27 @@ from cursorsift.sources.tables import empty_table
 NEIGHBORS = 5
 
 _MIN_PIVOTS = 32
-_DISTANCES_AT_ONCE = 2**22
+_DISTANCES_AT_ONCE = 2**19
 _MATCHES = "id bigint, neighbor_id bigint, distance double"
 
 
+def _distances(asked: np.ndarray, known: np.ndarray, rows: np.ndarray, columns: np.ndarray):
+    """The distance of each pair, a few at a time, since ties can put every pair in the running."""
+    exact = np.empty(len(rows))
+    step = max(_DISTANCES_AT_ONCE // known.shape[1], 1)
+    for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+        exact[some] = np.linalg.norm(known[columns[some]] - asked[rows[some]], axis=1)
+    return exact
+
+
 def _closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest items, query by query, by distance and then by id.
 
     A matrix product finds those that may be among them, given its rounding; their distances are
     then measured without its cancellation.
     """
-    asked, known, ids = vectors_of(queries), vectors_of(items), items["id"].to_numpy()
+    known, ids = vectors_of(items), items["id"].to_numpy()
+    asked = vectors_of(queries, width=known.shape[1])
     k = min(k, len(known))
     centre = np.median(known, axis=0)
     centred = known - centre
@@ -53,7 +63,7 @@ def _closest(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
         rounding = 1e-12 * (norms + (own**2).sum(axis=1, keepdims=True))
         bound = np.partition(rough + rounding, k - 1, axis=1)[:, k - 1, None]
         rows, columns = np.nonzero(rough - rounding <= bound)
-        exact = np.linalg.norm(known[columns] - asked[some][rows], axis=1)
+        exact = _distances(asked[some], known, rows, columns)
         order = np.lexsort((ids[columns], exact, rows))
         chosen = order[np.searchsorted(rows, np.arange(len(own)))[:, None] + np.arange(k)]
         picks[some], distances[some] = ids[columns[chosen]], exact[chosen]

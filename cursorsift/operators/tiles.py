@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
+from cursorsift.operators.columns import derive, summarize
 from cursorsift.operators.ordering import split_into_ranges
 from cursorsift.sources.storage import materialize
 
+QUERIES_PER_TILE = 10_000
+
 
 def vectors_of(rows: pa.Table, width: int = -1) -> np.ndarray:
     """The equally long arrays of the column ``vector`` as the rows of a matrix."""
@@ -28,19 +31,24 @@ def search_tiles(
 ) -> DataFrame:
     """Call ``search`` on each part of a bucket's queries with each part of its items.
 
-    Both sides come from ``into_parts``, and ``search`` gets their ``id`` and ``vector``.
+    Both sides come from ``into_parts``, and ``search`` gets their ``id`` and ``vector``. A part is
+    as large as a shuffle partition, so its queries come in slices of about ``QUERIES_PER_TILE``.
     """
-
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("bucket", f"part AS {name}").distinct()
-
-    tiles = materialize(parts(queries, "query_part").join(parts(items, "item_part"), "bucket"))
-
-    def tiled(rows: DataFrame, name: str) -> GroupedData:
+    query_parts = summarize(
+        queries.withColumnRenamed("part", "query_part"),
+        ["bucket", "query_part"],
+        slices=f"ceil(count(*) / {QUERIES_PER_TILE})",
+    )
+    item_parts = items.selectExpr("bucket", "part AS item_part").distinct()
+    tiles = materialize(query_parts.join(item_parts, "bucket"))
+
+    def tiled(rows: DataFrame, name: str, slice_no: str) -> GroupedData:
         joined = rows.withColumnRenamed("part", name).join(tiles, ["bucket", name])
+        sliced = derive(joined, slice_no=slice_no)
         # Both sides may stem from one table; the aliases tell their columns apart.
-        tile = "struct(bucket, query_part, item_part) AS tile"
-        return joined.selectExpr(tile, "id AS id", "vector AS vector").groupBy("tile")
+        tile = "struct(bucket, query_part, slice_no, item_part) AS tile"
+        return sliced.selectExpr(tile, "id AS id", "vector AS vector").groupBy("tile")
 
-    paired = tiled(queries, "query_part").cogroup(tiled(items, "item_part"))
+    asking = tiled(queries, "query_part", "pmod(xxhash64(id), slices)")
+    paired = asking.cogroup(tiled(items, "item_part", "explode(sequence(0L, slices - 1))"))
     return paired.applyInArrow(search, schema)

@@ -1,13 +1,16 @@
 """Near copies and nearest shapes, against comparing all pairs."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cursorsift.operators.near_copies import near_replays
-from cursorsift.operators.neighbors import PivotSearch, nearest_labeled_paths
+from cursorsift.operators.neighbors import PivotSearch, _closest, nearest_labeled_paths
+from cursorsift.operators.tiles import search_tiles
 from cursorsift.plans import similarity
 from tests.builders import BIG, attempts_of, human_path, read_paths, read_rows
 from tests.comparison import tuples
@@ -126,3 +129,26 @@ def test_nearest_paths_with_few_labelled_attempts(spark, labels):
     paths = [[(0, 0, 0)], [(0, 0, 0), (3, 4, 5)], [(7, 7, 7)]]
     found = tuples(nearest_labeled_paths(attempts_of(spark, paths, labels)))
     assert sorted(row[:3] for row in found) == ([(0, 1, 2), (0, 2, 1)] if 1 in labels else [])
+
+
+def test_equally_near_shapes_are_searched_in_bounded_memory():
+    queries = pa.table({"id": range(300), "vector": [[1.0] * 64] * 300})
+    items = pa.table({"id": range(1000), "vector": [[0.0] * 64] * 1000})
+    tracemalloc.start()
+    found = _closest(queries, items, 2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["neighbor_id"].to_pylist() == [0, 1] * 300
+    assert peak < 64 * 2**20
+
+
+def test_a_crowded_buckets_queries_meet_all_its_items_in_bounded_slices(spark):
+    def rows(count: int):
+        return spark.range(count).selectExpr("id", "array(0D) AS vector", "0 bucket", "0 part")
+
+    def sizes(queries: pa.Table, items: pa.Table) -> pa.Table:
+        return pa.table({"queries": [len(queries)], "items": [len(items)]})
+
+    tiles = search_tiles(rows(35_000), rows(7), sizes, "queries long, items long").collect()
+    assert sum(tile.queries for tile in tiles) == 35_000
+    assert all(tile.queries < 11_000 and tile.items == 7 for tile in tiles)
