@@ -55,3 +55,15 @@ def test_dependence_curves_are_exact_without_scoring_a_row_per_variant(table, pr
         scores = np.array([row.human_score for row in fitted.add_score(held).collect()])
         assert point.mean_score == pytest.approx(scores.mean(), abs=1e-12)
         assert point.flag_share == (scores < preset.threshold).mean()
+
+
+def test_the_loss_curve_is_that_of_each_shorter_model_without_walking_row_by_row(table, walked):
+    fitted = detector.train(table, replace(SMALL_BOOSTED, trees=3, learning_rate=0.5))
+    walked.clear()
+    curve = fitted.loss_curve(table)
+
+    assert len(curve) == 3 and not walked
+    for count, loss in enumerate(curve, 1):
+        scored = fitted.first_trees(count).add_score(table).toPandas()
+        given = np.where(scored.label == 1, scored.human_score, 1 - scored.human_score)
+        assert loss == pytest.approx(-np.log(given).mean(), abs=1e-12)
