@@ -5,9 +5,10 @@ order, so the slow subword search runs once per distinct pre-token instead of on
 """
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import batched, chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,14 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 _SPACE_MARK = 0x2581
 _WIDE_SPACE_CODES = [int.from_bytes(chr(c).encode()) for c in (*_WIDE_SPACES, _SPACE_MARK)]
 
+# Short pre-tokens that open with a gap and do not end in one stay apart in any order.
+_GAPS = r"\x00-\x20" + "".join(map(chr, (*_WIDE_SPACES, _SPACE_MARK)))
+_JOINABLE = rf"(?s)\A[ \n].*[^{_GAPS}]\z"
+_MAX_JOINABLE_BYTES = 64
+_PRETOKENS_PER_CALL = 256
+
+_Library = tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor
+
 # Made-up text with every kind of gap, which shows whether a tokenizer merges across pre-tokens.
 _PROBE = "  One of the  best,  isn't it?\n\n    x = 12;\r\n\tÉté ▁ ﬁn 日本。\nend \n "
 
@@ -68,41 +77,62 @@ class Tokenizer:
         library = self._load()
         pretokens, _ = self.split(pa.array([_PROBE]))
         by_parts = chain.from_iterable(self._encode_inner(library, pretokens.to_pylist()))
-        if list(by_parts) != library([_PROBE])[0]:
+        if list(by_parts) != self._encode_whole(library, [_PROBE])[0]:
             raise ValueError(f"{path} does not encode a text word by word")
+        self._joins = not self._is_sentencepiece and not any(
+            added.rstrip for added in library.get_added_tokens_decoder().values()
+        )
 
     def _forget(self) -> None:
         self._known = pa.chunked_array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
-    def _load(self) -> Callable[[list[str]], list[list[int]]]:
+    def _load(self) -> _Library:
         if self._is_sentencepiece:
-            model = sentencepiece.SentencePieceProcessor(model_proto=self._model)
-            return lambda texts: model.encode(texts, num_threads=1)
+            return sentencepiece.SentencePieceProcessor(model_proto=self._model)
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model = tokenizers.Tokenizer.from_buffer(self._model)
         model.no_truncation()
         model.no_padding()
-        return lambda texts: [
-            encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        return model
 
     @cached_property
-    def _library(self) -> Callable[[list[str]], list[list[int]]]:
+    def _library(self) -> _Library:
         return self._load()
 
-    def _encode_inner(self, library: Callable, pretokens: Sequence[str]) -> list[list[int]]:
+    def _encode_whole(self, library: _Library, texts: list[str]) -> list[list[int]]:
+        if self._is_sentencepiece:
+            return library.encode(texts, num_threads=1)
+        return [each.ids for each in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_inner(self, library: _Library, pretokens: Sequence[str]) -> list[list[int]]:
         if not self._is_sentencepiece:
-            return library(list(pretokens))
+            return self._encode_whole(library, list(pretokens))
         # A line break merges with nothing, and absorbs the space that is put before every input.
-        lead = len(library(["\n"])[0])
-        return [ids[lead:] for ids in library([f"\n{pretoken}" for pretoken in pretokens])]
+        lead, *led = self._encode_whole(library, [f"\n{pretoken}" for pretoken in ("", *pretokens)])
+        return [ids[len(lead) :] for ids in led]
 
     def _ids_of(self, pretokens: pa.Array) -> Iterator[list[list[int]]]:
         """The ids of the pre-tokens, a few hundred at a time."""
-        strings = pretokens.to_numpy(zero_copy_only=False)
-        return (self._encode_inner(self._library, some) for some in batched(strings, 256))
+        strings = batched(pretokens.to_numpy(zero_copy_only=False), _PRETOKENS_PER_CALL)
+        return (self._encode_inner(self._library, some) for some in strings)
+
+    def _are_joinable(self, pretokens: pa.Array) -> np.ndarray:
+        is_short = pc.binary_length(pretokens).to_numpy() <= _MAX_JOINABLE_BYTES
+        stays_apart = pc.match_substring_regex(pretokens, _JOINABLE).to_numpy(zero_copy_only=False)
+        return is_short & stays_apart & self._joins
+
+    def _ids_of_joined(self, pretokens: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of joinable pre-tokens, encoded as one text and told apart by their offsets.
+
+        The library takes about as long to set up a text as to encode a word.
+        """
+        for some in batched(pretokens.to_numpy(zero_copy_only=False), _PRETOKENS_PER_CALL):
+            encoding = self._library.encode("".join(some), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            bounds = np.searchsorted(starts, offsets_of(list(map(len, some))))
+            yield list_array(np.array(encoding.ids, np.int32), bounds)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens of non-null texts, and the offsets at which each text's begin."""
@@ -126,10 +156,13 @@ class Tokenizer:
         places[wanted_as[wanted]] = wanted
 
         missing = np.flatnonzero(places < 0)
+        joinable = self._are_joinable(distinct.take(missing))
+        missing, joined = np.concatenate([missing[joinable], missing[~joinable]]), joinable.sum()
         places[missing] = len(self._known) + np.arange(len(missing))
         new = distinct.take(missing)
-        new_ids = (pa.array(ids, self._known_ids.type) for ids in self._ids_of(new))
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        together = self._ids_of_joined(new[:joined])
+        alone = (pa.array(ids, self._known_ids.type) for ids in self._ids_of(new[joined:]))
+        self._known_ids = pa.concat_arrays([self._known_ids, *together, *alone])
         self._known = pa.chunked_array([*self._known.chunks, new])
         return places
 

@@ -1,6 +1,7 @@
 """Pre-tokens, token counts and token files, against the tokenizers' own libraries."""
 
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +50,16 @@ def test_encoding_by_pretokens_equals_encoding_whole_texts(name):
     given(TRICKY_TEXTS)(check)()
 
 
+def test_new_words_reach_the_library_in_few_texts():
+    name, text = "word_bpe_49k.json", " ".join(f"Wört{n}," for n in range(1000))
+    tokenizer = Tokenizer(tokenizer_path(name))
+    library = tokenizer._library = Mock(wraps=tokenizer._library)
+
+    assert tokenizer.encode(pa.array([text]), 1).to_pylist() == [[*library_encoder(name)(text), 1]]
+    alone = sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list)
+    assert alone + library.encode.call_count < 10
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     vocabulary = {"f": 0, " ": 1, "f ": 2}
     model = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, [("f", " ")]))
