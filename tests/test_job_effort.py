@@ -48,3 +48,15 @@ def test_batched_features_agree_to_the_last_bit(spark):
 
 def test_a_training_table_is_measured_in_batches(spark, batched_only):
     assert training_table(attempts_of(spark, PATHS, LABELS), TINY_FOREST).count() == len(PATHS)
+
+
+def test_boosted_scores_take_no_interpreted_walk(table):
+    scored = train(table, replace(SMALL_BOOSTED, trees=2, max_depth=2)).add_score(table)
+    assert "lambdafunction" not in plan_of(scored)
+    assert scored.where("human_score BETWEEN 0.4 AND 0.6").count() == len(PATHS)
+
+
+def test_routing_keeps_the_tree_out_of_the_plan(spark):
+    tree = [Node(0, 0, 1.234567, 1, 2), Node(1), Node(1)]
+    routed = spark.range(3).select(boosting._leaves([tree], F.expr("array(double(id))"))[0])
+    assert "1.234567" not in plan_of(routed) and tuples(routed) == [(1,), (1,), (2,)]
