@@ -60,3 +60,7 @@ def test_routing_keeps_the_tree_out_of_the_plan(spark):
     tree = [Node(0, 0, 1.234567, 1, 2), Node(1), Node(1)]
     routed = spark.range(3).select(boosting._leaves([tree], F.expr("array(double(id))"))[0])
     assert "1.234567" not in plan_of(routed) and tuples(routed) == [(1,), (1,), (2,)]
+
+
+def test_rows_keep_their_nodes_while_a_forest_grows(table):
+    assert train(table, TINY_FOREST).model.getCacheNodeIds()
