@@ -64,3 +64,16 @@ def test_routing_keeps_the_tree_out_of_the_plan(spark):
 
 def test_rows_keep_their_nodes_while_a_forest_grows(table):
     assert train(table, TINY_FOREST).model.getCacheNodeIds()
+
+
+@pytest.fixture
+def files(tmp_path):
+    deliver(tmp_path / "in", "train", 1, list(map(record, range(len(PATHS)), PATHS, LABELS)))
+    return deliver(tmp_path / "in", "later", 1, list(map(record, range(len(PATHS)), PATHS)))
+
+
+def test_the_selected_model_judges_files_in_batches(spark, files, tmp_path, batched_only):
+    labeled, later = (f"{files}/dataset={name}/delivery=1" for name in ("train", "later"))
+    output = str(tmp_path / "out")
+    rows = detection.select_model(spark, labeled, {"later": later}, output, presets=(TINY_FOREST,))
+    assert rows.count() == 2 * len(PATHS)
