@@ -43,7 +43,8 @@ def retrain_and_promote(
     registry = ModelRegistry(spark, f"{output_folder}/models")
     old = registry.serving() if registry.serving_version else None
     names = features_needed([preset, old.preset] if old else [preset])
-    features = assign_folds(extract_features(read_attempts(spark, input_folder), names))
+    attempts = read_attempts(spark, input_folder)
+    features = assign_folds(extract_features(attempts, names, batched=True))
     reviews = read_table(spark, input_folder, "label_reviews")
     table = materialize(with_reviewed_labels(features, reviews))
 

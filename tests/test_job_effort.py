@@ -77,3 +77,10 @@ def test_the_selected_model_judges_files_in_batches(spark, files, tmp_path, batc
     output = str(tmp_path / "out")
     rows = detection.select_model(spark, labeled, {"later": later}, output, presets=(TINY_FOREST,))
     assert rows.count() == 2 * len(PATHS)
+
+
+def test_promotion_measures_attempts_in_batches(spark, tmp_path, batched_only):
+    attempts = [(i, "train", path, 9.0, 16.0, LABELS[i]) for i, path in enumerate(PATHS)]
+    tables = write_tables(tmp_path / "in", attempts=attempts, label_reviews=[])
+    result = promotion.retrain_and_promote(spark, tables, str(tmp_path / "out"), TINY_FOREST)
+    assert result.count() == len(PATHS)
