@@ -68,4 +68,4 @@ class LiveVerdicts(_LiveAttempts):
         self._detector = Detector.load(spark, model_folder)
 
     def describe(self, attempts: DataFrame, keep: list[str]) -> DataFrame:
-        return derive(self._detector.classify(attempts, keep), n_points="size(log)")
+        return derive(self._detector.classify(attempts, keep, batched=True), n_points="size(log)")

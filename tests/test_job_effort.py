@@ -84,3 +84,12 @@ def test_promotion_measures_attempts_in_batches(spark, tmp_path, batched_only):
     tables = write_tables(tmp_path / "in", attempts=attempts, label_reviews=[])
     result = promotion.retrain_and_promote(spark, tables, str(tmp_path / "out"), TINY_FOREST)
     assert result.count() == len(PATHS)
+
+
+def test_live_attempts_are_measured_in_batches(spark, table, tmp_path, batched_only):
+    forest = train(table, TINY_FOREST)
+    forest.save(spark, str(tmp_path / "model"))
+    live = LiveVerdicts(spark, str(tmp_path / "live"), str(tmp_path / "model"))
+    logged = attempts_of(spark, PATHS).selectExpr("*", "points AS log")
+    scores = live.describe(logged, ["traj_id", "log"]).select("traj_id", "human_score")
+    assert tuples(scores) == tuples(forest.add_score(table).select(scores.columns))
