@@ -76,7 +76,7 @@ def explain_verdicts(attempts: DataFrame, forest: Detector, nodes: DataFrame) ->
         means = sum(credits.value[of_tree] for of_tree in places.T) / len(first_leaves)
         return pa.StructArray.from_arrays(list(means.T), columns)
 
-    features = extract_features(attempts, forest.preset.features, ["traj_id"])
+    features = extract_features(attempts, forest.preset.features, ["traj_id"], batched=True)
     credited = forest.add_leaves(features, "leaves").withColumn("credits", mean_credits("leaves"))
     return credited.select("traj_id", "credits.*")
 

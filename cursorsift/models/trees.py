@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cursorsift.functions.arrays import last
 from cursorsift.models.boosting import BoostedTrees
 from cursorsift.models.presets import Preset
-from cursorsift.operators.columns import derive, summarize
+from cursorsift.operators.columns import summarize
 from cursorsift.sources.tables import small_table
 
 STRUCTURE = ("tree", "node", "depth", "feature", "split_value", "left_node", "right_node", "n_rows")
@@ -46,13 +46,15 @@ def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
     )
     # In pre-order, a node lies to the right of a split if it is not before the right child.
     here = last("so_far")
-    onward = f"nodes[if(node < {here}.right_node, {here}.left_node, {here}.right_node)]"
+    onward = f"nodes[if(goal.node < {here}.right_node, {here}.left_node, {here}.right_node)]"
     trail = f"""aggregate(
         sequence(0, {preset.max_depth}),
         array(nodes[0]),
-        (so_far, level) -> if({here}.node = node, so_far, so_far || array({onward}))
+        (so_far, level) -> if({here}.node = goal.node, so_far, so_far || array({onward}))
     )"""
-    return derive(trees.selectExpr("*", "inline(nodes)"), trail=trail).selectExpr(
+    # Trails are made before a tree is taken apart, or each node's row would copy the whole tree.
+    trails = trees.selectExpr("tree", f"explode(transform(nodes, goal -> {trail})) AS trail")
+    return trails.selectExpr("*", f"inline(array({last('trail')}))").selectExpr(
         "tree",
         "bigint(node) AS node",
         "size(trail) - 1 AS depth",

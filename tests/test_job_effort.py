@@ -93,3 +93,10 @@ def test_live_attempts_are_measured_in_batches(spark, table, tmp_path, batched_o
     logged = attempts_of(spark, PATHS).selectExpr("*", "points AS log")
     scores = live.describe(logged, ["traj_id", "log"]).select("traj_id", "human_score")
     assert tuples(scores) == tuples(forest.add_score(table).select(scores.columns))
+
+
+def test_a_nodes_row_never_holds_its_whole_tree(spark, table, tmp_path):
+    train(table, TINY_FOREST).save(spark, str(tmp_path))
+    steps = plan_of(trees.read_nodes(spark, str(tmp_path))).splitlines()
+    holding_trees = [step for step in steps if step.startswith("Input") and "nodes#" in step]
+    assert holding_trees and all(step.startswith("Input [2]") for step in holding_trees)
