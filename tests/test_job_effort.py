@@ -100,3 +100,9 @@ def test_a_nodes_row_never_holds_its_whole_tree(spark, table, tmp_path):
     steps = plan_of(trees.read_nodes(spark, str(tmp_path))).splitlines()
     holding_trees = [step for step in steps if step.startswith("Input") and "nodes#" in step]
     assert holding_trees and all(step.startswith("Input [2]") for step in holding_trees)
+
+
+def test_every_core_gets_a_share_of_the_records_to_decode(spark, files):
+    records = read_records(spark, files, "train")
+    assert records.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert records.count() == len(PATHS)
