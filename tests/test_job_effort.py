@@ -106,3 +106,13 @@ def test_every_core_gets_a_share_of_the_records_to_decode(spark, files):
     records = read_records(spark, files, "train")
     assert records.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert records.count() == len(PATHS)
+
+
+def test_detection_stores_no_decoded_paths(spark, files, tmp_path, monkeypatch, batched_only):
+    def without_paths(rows, purpose):
+        assert "points" not in rows.columns
+        return rows.localCheckpoint()
+
+    monkeypatch.setattr("cursorsift.jobs.ingest.stage_table", without_paths)
+    verdicts = detection.detect(spark, files, str(tmp_path / "out"), "later", TINY_FOREST)
+    assert verdicts.count() == len(PATHS)
