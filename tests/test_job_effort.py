@@ -116,3 +116,9 @@ def test_detection_stores_no_decoded_paths(spark, files, tmp_path, monkeypatch,
     monkeypatch.setattr("cursorsift.jobs.ingest.stage_table", without_paths)
     verdicts = detection.detect(spark, files, str(tmp_path / "out"), "later", TINY_FOREST)
     assert verdicts.count() == len(PATHS)
+
+
+def test_deliveries_are_measured_in_batches(spark, files, tmp_path, batched_only):
+    output = str(tmp_path / "out")
+    verdicts = batch_scoring.score_deliveries(spark, files, output, "later", TINY_FOREST)
+    assert verdicts.count() == len(PATHS)
