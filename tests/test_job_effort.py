@@ -122,3 +122,10 @@ def test_deliveries_are_measured_in_batches(spark, files, tmp_path, batched_only
     output = str(tmp_path / "out")
     verdicts = batch_scoring.score_deliveries(spark, files, output, "later", TINY_FOREST)
     assert verdicts.count() == len(PATHS)
+
+
+def test_points_are_decoded_without_trimming_the_line(spark, tmp_path):
+    lines = ["1 1,2,3;4,5,6; 9,9 1", "2 1,2,3;4,5,6 9,9 1", "  \r"]
+    records = read_records(spark, deliver(tmp_path, "train", 1, lines))
+    assert "trim(" not in plan_of(records).replace("ltrim(", "")
+    assert [row.points for row in records.collect()] == [[(1, 2, 3), (4, 5, 6)]] * 2
