@@ -74,8 +74,8 @@ def files(tmp_path):
 
 def test_the_selected_model_judges_files_in_batches(spark, files, tmp_path, batched_only):
     labeled, later = (f"{files}/dataset={name}/delivery=1" for name in ("train", "later"))
-    output = str(tmp_path / "out")
-    rows = detection.select_model(spark, labeled, {"later": later}, output, presets=(TINY_FOREST,))
+    output, forest = str(tmp_path / "out"), replace(TINY_FOREST, features=SMALL_BOOSTED.features)
+    rows = detection.select_model(spark, labeled, {"later": later}, output, presets=(forest,))
     assert rows.count() == 2 * len(PATHS)
 
 
