@@ -1,12 +1,13 @@
 """How much work fitting and inspecting models takes, on paths that the tests make up."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
 
-from cursorsift.models import boosting, detector, explanation
-from cursorsift.models.validation import training_table
+from cursorsift.models import boosting, detector, explanation, selection
+from cursorsift.models.validation import holdout_split, roc_area, training_table
 from tests.builders import attempts_of, labeled_paths
 from tests.small_models import SMALL_BOOSTED, SMALL_FOREST
 
@@ -67,3 +68,31 @@ def test_the_loss_curve_is_that_of_each_shorter_model_without_walking_row_by_row
         scored = fitted.first_trees(count).add_score(table).toPandas()
         given = np.where(scored.label == 1, scored.human_score, 1 - scored.human_score)
         assert loss == pytest.approx(-np.log(given).mean(), abs=1e-12)
+
+
+def test_elimination_judges_a_forest_while_the_next_grows_with_the_same_results(table, monkeypatch):
+    preset = replace(SMALL_FOREST, features=SMALL_BOOSTED.features, trees=3, max_depth=3)
+    fitting, holdout = holdout_split(table)
+    expected, ranking = [], preset.features
+    for size in (61, 42):
+        kept = tuple(name for name in preset.features if name in ranking[:size])
+        fitted = detector.train(fitting, replace(preset, features=kept))
+        area, ranking = roc_area(fitted.add_score(holdout)), tuple(fitted.importances())
+        expected += [(size, name, share, area) for name, share in fitted.importances().items()]
+
+    both_running, add_score = Barrier(2, timeout=20), detector.Detector.add_score
+
+    def train(rows, settings):
+        if len(settings.features) == 42:
+            both_running.wait()
+        return detector.train(rows, settings)
+
+    def score(model, rows):
+        if len(model.preset.features) == 61:
+            both_running.wait()
+        return add_score(model, rows)
+
+    monkeypatch.setattr(selection, "train", train)
+    monkeypatch.setattr(detector.Detector, "add_score", score)
+    steps, chosen = selection.eliminate_features(table, preset, (61, 42))
+    assert steps.collect() == expected and chosen == kept
